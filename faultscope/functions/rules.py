@@ -35,6 +35,27 @@ def signature_struct(sig: Signature, order: int) -> Column:
     )
 
 
+def signature_index(
+    match_text: Column,
+    signatures: Sequence[Signature] = catalogs.SIGNATURES,
+) -> Column:
+    """Catalog position (1-based) of the first signature occurring in ``match_text``, else 0."""
+    expr = None
+    for order, sig in enumerate(signatures, start=1):
+        cond = F.contains(match_text, F.lit(sig.pattern.lower()))
+        expr = F.when(cond, F.lit(order)) if expr is None else expr.when(cond, F.lit(order))
+    return F.lit(0) if expr is None else expr.otherwise(F.lit(0))
+
+
+def signature_table(
+    signatures: Sequence[Signature] = catalogs.SIGNATURES,
+    unknown: Signature = catalogs.UNKNOWN_SIGNATURE,
+) -> Column:
+    """Literal array of signature structs: the unknown signature first, then the catalog."""
+    return F.array(signature_struct(unknown, 0),
+                   *[signature_struct(s, i) for i, s in enumerate(signatures, start=1)])
+
+
 def first_signature(
     match_text: Column,
     signatures: Sequence[Signature] = catalogs.SIGNATURES,
@@ -43,15 +64,11 @@ def first_signature(
     """The first signature whose lower-cased pattern occurs in ``match_text``.
 
     ``match_text`` must already be lower-cased.  Matching is literal, slash
-    included; no match gives the unknown signature with rule order 0.
+    included; no match gives the unknown signature with rule order 0.  The
+    match yields a small integer and the signature is one lookup in a
+    literal table, which keeps the generated code small.
     """
-    expr = None
-    for order, sig in enumerate(signatures, start=1):
-        cond = F.contains(match_text, F.lit(sig.pattern.lower()))
-        value = signature_struct(sig, order)
-        expr = F.when(cond, value) if expr is None else expr.when(cond, value)
-    fallback = signature_struct(unknown, 0)
-    return fallback if expr is None else expr.otherwise(fallback)
+    return F.get(signature_table(signatures, unknown), signature_index(match_text, signatures))
 
 
 def all_signatures(

@@ -15,7 +15,7 @@ SIDECARS = "sidecars"
 
 def parsed_transcripts(spark: SparkSession, folder: str) -> DataFrame:
     """Every transcript with its parsed fields."""
-    return cores.parse_transcripts(read_table(spark, folder, TRANSCRIPTS))
+    return cores.parse_transcripts(read_table(spark, folder, TRANSCRIPTS, spread=True))
 
 
 def parse_transcripts(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from faultscope.operators import ingest, investigate, triage
 from faultscope.operators.ids import assign_ids as number_rows
+from faultscope.sources.store import stored_rows
 from faultscope.sources.tables import read_table
 
 CRASH_LOG = "crash_log"
@@ -18,7 +19,7 @@ CRASH_LOG = "crash_log"
 
 def crash_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Typed, normalized crash rows of the uploaded crash log."""
-    return ingest.normalize_crashes(read_table(spark, folder, CRASH_LOG))
+    return ingest.normalize_crashes(read_table(spark, folder, CRASH_LOG, spread=True))
 
 
 def analysed_crashes(spark: SparkSession, folder: str) -> DataFrame:
@@ -184,3 +185,10 @@ def assign_ids(spark: SparkSession, folder: str) -> DataFrame:
     raw = read_table(spark, folder, CRASH_LOG).select("record_seq")
     return number_rows(raw, "record_seq").select("record_seq", "id")
 
+
+
+def store_crashes(spark: SparkSession, folder: str, start_after: int = 0) -> DataFrame:
+    """Rows as the crash store keeps them, with ids continuing after ``start_after``."""
+    rows = stored_rows(analysed_crashes(spark, folder), start_after)
+    return rows.select("id", "record_seq", "event_date", "fault_type", "severity", "confidence",
+                       "proposed_solution")
