@@ -1,10 +1,316 @@
 """DuckDB reference SQL for queries whose result SQL can state exactly.
 
-Each constant computes the same rows as the job of the same name, written
+Each entry computes the same rows as the job of the same name, written
 independently in DuckDB SQL over the raw tables registered as views under
-their table names.  Tests compare every job with its reference.
+their table names.  Catalog texts are spliced in from the same catalogs the
+jobs use, so the SQL checks the logic, not the wording.  Tests compare every
+job with its reference.
 """
 
 from __future__ import annotations
 
-REFERENCE_SQL: dict[str, str] = {}
+from faultscope import catalogs
+
+
+def _q(text: str) -> str:
+    return "'" + text.replace("'", "''") + "'"
+
+
+# Lenient number parsing and event-time shape, as DuckDB expressions over a column.
+def _int_prefix(col: str) -> str:
+    return f"COALESCE(TRY_CAST(regexp_extract({col}, '^\\s*([+-]?\\d+)', 1) AS INTEGER), 0)"
+
+
+def _double_prefix(col: str) -> str:
+    raw = f"TRY_CAST(regexp_extract({col}, '^\\s*([+-]?(?:\\d+\\.?\\d*|\\.\\d+)(?:[eE][+-]?\\d+)?)', 1) AS DOUBLE)"
+    return f"(CASE WHEN {raw} IS NULL OR isnan({raw}) OR isinf({raw}) THEN 0.0 ELSE {raw} END)"
+
+
+def _event_time(col: str) -> str:
+    shape = "'^\\d{4}-\\d{2}-\\d{2}[ T]\\d{2}:\\d{2}:\\d{2}(\\.\\d+)?$'"
+    return (f"(CASE WHEN regexp_matches(trim({col}), {shape}) "
+            f"THEN TRY_CAST(replace(trim({col}), 'T', ' ') AS TIMESTAMP) END)")
+
+
+CRASH_ROWS_SQL = f"""
+SELECT record_seq, host, received_at,
+       COALESCE(timestamp, '') AS timestamp,
+       {_event_time('timestamp')} AS event_time,
+       COALESCE(fault_type, '') AS fault_type,
+       COALESCE(file, '') AS file,
+       {_int_prefix('line')} AS line,
+       {_double_prefix('cpu_usage')} AS cpu_usage,
+       {_double_prefix('mem_usage')} AS mem_usage,
+       COALESCE(probable_cause, '') AS probable_cause,
+       COALESCE(severity, '') AS severity,
+       COALESCE(solution_hint, '') AS solution_hint,
+       {_double_prefix('confidence')} AS confidence,
+       COALESCE(backtrace, '') AS backtrace,
+       COALESCE(solution, '') AS solution,
+       COALESCE(ml_prediction, '') AS ml_prediction
+FROM crash_log
+WHERE NOT (COALESCE(fault_type, '') = '' AND COALESCE(timestamp, '') = '')
+"""
+
+
+def _signature_case(field: str) -> str:
+    """CASE over lower(fault_type || ' ') giving one signature attribute."""
+    parts = []
+    for order, sig in enumerate(catalogs.SIGNATURES, start=1):
+        value = {"order": str(order), "pattern": _q(sig.pattern), "severity": str(sig.severity),
+                 "confidence": f"{sig.confidence!r}::DOUBLE", "category": _q(sig.category), "cause": _q(sig.cause),
+                 "hint": _q(sig.hint)}[field]
+        parts.append(f"WHEN contains(lower(fault_type || ' '), {_q(sig.pattern.lower())}) THEN {value}")
+    u = catalogs.UNKNOWN_SIGNATURE
+    default = {"order": "0", "pattern": _q(u.pattern), "severity": str(u.severity),
+               "confidence": f"{u.confidence!r}::DOUBLE", "category": _q(u.category), "cause": _q(u.cause),
+               "hint": _q(u.hint)}[field]
+    return "CASE " + " ".join(parts) + f" ELSE {default} END"
+
+
+GRADED_SQL = f"""
+WITH rows AS ({CRASH_ROWS_SQL}),
+sig AS (
+  SELECT *, {_signature_case('pattern')} AS signature, {_signature_case('severity')} AS sig_severity,
+         {_signature_case('confidence')} AS base_conf, {_signature_case('category')} AS category,
+         {_signature_case('cause')} AS sig_cause, {_signature_case('hint')} AS sig_hint
+  FROM rows
+),
+boosted AS (
+  SELECT *,
+    (category = 'Memory' AND mem_usage > 90.0) AS mem_boost,
+    (category = 'System' AND cpu_usage > 85.0) AS cpu_boost
+  FROM sig
+)
+SELECT *,
+  CASE WHEN cpu_boost THEN least(1.0::DOUBLE, (CASE WHEN mem_boost THEN least(1.0::DOUBLE, base_conf + 0.08::DOUBLE) ELSE base_conf END) + 0.05::DOUBLE)
+       ELSE (CASE WHEN mem_boost THEN least(1.0::DOUBLE, base_conf + 0.08::DOUBLE) ELSE base_conf END) END AS rule_confidence,
+  CASE sig_severity WHEN 4 THEN 'CRITICAL' WHEN 3 THEN 'HIGH' WHEN 2 THEN 'MEDIUM' ELSE 'LOW' END AS rule_severity
+FROM boosted
+"""
+
+_FIRST_ACTION = "CASE fault_type " + " ".join(
+    f"WHEN {_q(e.key)} THEN {_q(e.immediate[0])}" for e in catalogs.PLAYBOOK
+) + f" ELSE {_q(catalogs.PLAYBOOK_DEFAULT.immediate[0])} END"
+
+ANALYSED_SQL = f"""
+SELECT record_seq, host, received_at, timestamp, event_time, fault_type, file, line, cpu_usage, mem_usage,
+       signature,
+       sig_cause || CASE WHEN mem_boost THEN {_q(catalogs.MEMORY_BOOST[4])} ELSE '' END
+                 || CASE WHEN cpu_boost THEN {_q(catalogs.SYSTEM_BOOST[4])} ELSE '' END AS probable_cause,
+       rule_severity AS severity, sig_hint AS solution_hint, rule_confidence AS confidence, backtrace,
+       {_FIRST_ACTION} AS solution,
+       'ML Analysis: ' || printf('%.6f', rule_confidence * 100.0) || '% confidence' AS ml_prediction
+FROM ({GRADED_SQL})
+"""
+
+INGEST_CRASH_LOG_SQL = CRASH_ROWS_SQL
+
+COERCE_FIELDS_SQL = f"""
+SELECT record_seq, {_int_prefix('line')} AS line_value, {_double_prefix('cpu_usage')} AS cpu_value,
+       {_double_prefix('mem_usage')} AS mem_value, {_double_prefix('confidence')} AS confidence_value,
+       COALESCE(fault_type, '') AS fault_type_text
+FROM crash_log
+"""
+
+LOAD_RISK_LEVEL_SQL = f"""
+SELECT record_seq, greatest(cpu_usage, mem_usage) AS load,
+  CASE WHEN greatest(cpu_usage, mem_usage) > 90 THEN 'CRITICAL' WHEN greatest(cpu_usage, mem_usage) > 70 THEN 'HIGH'
+       WHEN greatest(cpu_usage, mem_usage) > 50 THEN 'MEDIUM' ELSE 'LOW' END AS risk
+FROM ({CRASH_ROWS_SQL})
+"""
+
+ANALYZE_CRASHES_SQL = f"""
+SELECT record_seq, signature, probable_cause, severity, solution_hint, confidence, backtrace, solution, ml_prediction
+FROM ({ANALYSED_SQL})
+"""
+
+FLEET_TRIAGE_SUMMARY_SQL = f"""
+SELECT fault_type, signature, severity, solution, count(*)::BIGINT AS n, avg(confidence) AS mean_confidence
+FROM ({ANALYSED_SQL}) GROUP BY ALL
+"""
+
+OVERVIEW_KPIS_SQL = f"""
+SELECT count(*)::BIGINT AS total,
+       count(*) FILTER (WHERE rule_severity = 'CRITICAL')::BIGINT AS critical,
+       count(*) FILTER (WHERE rule_severity = 'HIGH')::BIGINT AS high,
+       count(DISTINCT NULLIF(fault_type, ''))::BIGINT AS fault_types
+FROM ({GRADED_SQL})
+"""
+
+FAULT_DISTRIBUTION_SQL = f"""
+SELECT (row_number() OVER (ORDER BY n DESC, fault_type ASC))::INTEGER AS rank, fault_type, n
+FROM (SELECT fault_type, count(*)::BIGINT AS n FROM ({CRASH_ROWS_SQL}) GROUP BY fault_type)
+"""
+
+SEVERITY_DISTRIBUTION_SQL = f"""
+SELECT rule_severity AS severity, count(*)::BIGINT AS n, count(*) / sum(count(*)) OVER () AS share
+FROM ({GRADED_SQL}) GROUP BY rule_severity
+"""
+
+SUMMARY_STATS_SQL = f"""
+SELECT count(*)::BIGINT AS total, COALESCE(avg(rule_confidence), 0.0) AS mean_confidence FROM ({GRADED_SQL})
+"""
+
+CONFIDENCE_HISTOGRAM_SQL = f"""
+SELECT bin, bin / 20.0::DOUBLE AS lower, count(*)::BIGINT AS n
+FROM (SELECT least(floor(round(rule_confidence * 20.0::DOUBLE, 6)), 19)::INTEGER AS bin FROM ({GRADED_SQL}))
+GROUP BY bin
+"""
+
+HOURLY_CRASH_RATE_SQL = f"""
+SELECT date_trunc('hour', event_time) AS hour, count(*)::BIGINT AS n
+FROM ({CRASH_ROWS_SQL}) WHERE event_time IS NOT NULL GROUP BY 1
+"""
+
+HOURLY_RATE_BY_SIGNATURE_SQL = f"""
+SELECT hour, signature, n, n / sum(n) OVER (PARTITION BY hour) AS share
+FROM (SELECT date_trunc('hour', event_time) AS hour, signature, count(*)::BIGINT AS n
+      FROM ({GRADED_SQL}) WHERE event_time IS NOT NULL GROUP BY 1, 2)
+"""
+
+CRASH_TIMELINE_SQL = f"""
+SELECT row_number() OVER (ORDER BY event_time, record_seq)::BIGINT AS position, record_seq, event_time,
+       fault_type, rule_severity AS severity, probable_cause
+FROM ({GRADED_SQL}) WHERE event_time IS NOT NULL
+"""
+
+LATEST_CRASHES_SQL = f"""
+SELECT (row_number() OVER (ORDER BY event_time DESC NULLS LAST, record_seq DESC))::INTEGER AS position,
+       record_seq, event_time, fault_type, rule_severity AS severity
+FROM ({GRADED_SQL})
+ORDER BY event_time DESC NULLS LAST, record_seq DESC LIMIT 100
+"""
+
+FILTER_OPTIONS_SQL = f"""
+SELECT field, (row_number() OVER (PARTITION BY field ORDER BY value) - 1)::INTEGER AS pos, value
+FROM (SELECT DISTINCT 'fault_type' AS field, fault_type AS value FROM ({GRADED_SQL}) WHERE fault_type <> ''
+      UNION
+      SELECT DISTINCT 'severity', rule_severity FROM ({GRADED_SQL}) WHERE rule_severity <> '')
+"""
+
+ASSIGN_IDS_SQL = """
+SELECT record_seq, row_number() OVER (ORDER BY record_seq)::BIGINT AS id FROM crash_log
+"""
+
+VALID_SNAPSHOTS_SQL = f"""
+SELECT snapshot_id, host, unix_timestamp, ({catalogs.SNAPSHOT_DEFAULT_AS_OF} - unix_timestamp)::BIGINT AS age_seconds,
+       stack_depth
+FROM snapshots
+WHERE is_valid AND key = {catalogs.SNAPSHOT_KEY} AND not_key = {catalogs.SNAPSHOT_NOT_KEY}
+  AND unix_timestamp <> 0 AND stack_depth BETWEEN 0 AND {catalogs.SNAPSHOT_MAX_DEPTH}
+  AND {catalogs.SNAPSHOT_DEFAULT_AS_OF} - unix_timestamp <= {catalogs.SNAPSHOT_MAX_AGE_SECONDS}
+"""
+
+
+def _snapshot_case(field: str) -> str:
+    parts = []
+    for r in catalogs.SNAPSHOT_RULES:
+        value = {"label": _q(r.label), "cause": _q(r.cause), "severity": _q(r.severity),
+                 "recommendation": _q(r.recommendation), "score": str(r.score)}[field]
+        parts.append(f"WHEN {r.code} THEN {value}")
+    u = catalogs.SNAPSHOT_UNKNOWN
+    default = {"label": _q(u.label), "cause": _q(u.cause), "severity": _q(u.severity),
+               "recommendation": _q(u.recommendation), "score": str(u.score)}[field]
+    return "CASE fault_type " + " ".join(parts) + f" ELSE {default} END"
+
+
+CLASSIFY_SNAPSHOTS_SQL = f"""
+WITH f AS (
+  SELECT *,
+    COALESCE(system_metrics.memory_total_kb > 0
+             AND 100.0 * system_metrics.memory_used_kb / system_metrics.memory_total_kb > 90.0, false) AS memory_flag,
+    COALESCE(system_metrics.cpu_usage_percent > 90.0, false) AS cpu_flag
+  FROM snapshots)
+SELECT snapshot_id, {_snapshot_case('label')} AS fault_label,
+       {_snapshot_case('cause')} || CASE WHEN memory_flag THEN {_q(catalogs.SNAPSHOT_MEMORY_SUFFIX)} ELSE '' END
+         || CASE WHEN cpu_flag THEN {_q(catalogs.SNAPSHOT_CPU_SUFFIX)} ELSE '' END AS probable_cause,
+       {_snapshot_case('severity')} AS severity, {_snapshot_case('recommendation')} AS recommendation,
+       least({_snapshot_case('score')} + CASE WHEN memory_flag THEN 10 ELSE 0 END
+             + CASE WHEN cpu_flag THEN 5 ELSE 0 END, 100)::INTEGER AS confidence_score,
+       memory_flag, cpu_flag
+FROM f
+"""
+
+
+def _category_case(index: int) -> str:
+    parts = []
+    for cid, (name, sev, sig) in enumerate(catalogs.FAULT_CATEGORIES):
+        text = (catalogs.FAULT_CATEGORY_TEXT[cid] if cid < len(catalogs.FAULT_CATEGORY_TEXT)
+                else catalogs.FAULT_CATEGORY_DEFAULT_TEXT)
+        value = [_q(name), str(sev), str(sig), _q(text[0]), _q(text[1])][index]
+        parts.append(f"WHEN {cid} THEN {value}")
+    name, sev, sig = catalogs.FAULT_CATEGORY_UNKNOWN
+    text = catalogs.FAULT_CATEGORY_DEFAULT_TEXT
+    default = [_q(name), str(sev), str(sig), _q(text[0]), _q(text[1])][index]
+    return "CASE category " + " ".join(parts) + f" ELSE {default} END"
+
+
+FAULT_LOG_TO_CRASHES_SQL = f"""
+SELECT log_seq, timestamp, {_category_case(0)} AS fault_type, ({_category_case(1)})::INTEGER AS severity,
+       ({_category_case(2)})::INTEGER AS signal, {_category_case(3)} AS description, {_category_case(4)} AS hint
+FROM fault_log
+"""
+
+SCAN_CORE_FILES_SQL = """
+WITH f AS (SELECT *, regexp_extract(path, '([^/]*)$', 1) AS basename FROM core_files)
+SELECT path, regexp_extract(path, '^(.*)/[^/]*$', 1) AS directory, basename, length, modified_at
+FROM f
+WHERE (basename = 'core' OR starts_with(basename, 'core.') OR (suffix(basename, '.core') AND length(basename) > 5))
+  AND NOT suffix(basename, '.json')
+"""
+
+CAUSE_PROBABILITIES_SQL = """
+SELECT cause, count(*)::BIGINT AS n, count(*) / sum(count(*)) OVER () AS probability
+FROM training_examples GROUP BY cause
+"""
+
+COMMON_CAUSES_SQL = """
+SELECT (row_number() OVER (ORDER BY n DESC, cause))::INTEGER AS rank, cause, n
+FROM (SELECT cause, count(*)::BIGINT AS n FROM training_examples GROUP BY cause)
+"""
+
+DETECT_EXECUTABLE_SQL = """
+SELECT core_path, COALESCE(regexp_extract(file_description, 'from ''([^'']*)''', 1), '') AS executable
+FROM transcripts
+"""
+
+CPU_FROM_COUNTERS_SQL = """
+WITH w AS (
+  SELECT sample_id, host, sampled_at, idle, kernel, "user",
+    lag(idle) OVER h AS p_idle, lag(kernel) OVER h AS p_kernel, lag("user") OVER h AS p_user
+  FROM cpu_counters WINDOW h AS (PARTITION BY host ORDER BY sampled_at, sample_id))
+SELECT sample_id, host, sampled_at,
+  CASE WHEN p_idle IS NOT NULL AND p_idle <> 0 AND (kernel - p_kernel) + ("user" - p_user) <> 0
+       THEN 100.0 * (1.0 - (idle - p_idle)::DOUBLE / ((kernel - p_kernel) + ("user" - p_user))::DOUBLE)
+       ELSE 0.0 END AS cpu_percent
+FROM w
+"""
+
+# Reference SQL by query name.
+REFERENCE_SQL: dict[str, str] = {
+    "ingest_crash_log": INGEST_CRASH_LOG_SQL,
+    "coerce_fields": COERCE_FIELDS_SQL,
+    "load_risk_level": LOAD_RISK_LEVEL_SQL,
+    "analyze_crashes": ANALYZE_CRASHES_SQL,
+    "fleet_triage_summary": FLEET_TRIAGE_SUMMARY_SQL,
+    "overview_kpis": OVERVIEW_KPIS_SQL,
+    "fault_distribution": FAULT_DISTRIBUTION_SQL,
+    "severity_distribution": SEVERITY_DISTRIBUTION_SQL,
+    "summary_stats": SUMMARY_STATS_SQL,
+    "confidence_histogram": CONFIDENCE_HISTOGRAM_SQL,
+    "hourly_crash_rate": HOURLY_CRASH_RATE_SQL,
+    "hourly_rate_by_signature": HOURLY_RATE_BY_SIGNATURE_SQL,
+    "crash_timeline": CRASH_TIMELINE_SQL,
+    "latest_crashes": LATEST_CRASHES_SQL,
+    "filter_options": FILTER_OPTIONS_SQL,
+    "assign_ids": ASSIGN_IDS_SQL,
+    "valid_snapshots": VALID_SNAPSHOTS_SQL,
+    "classify_snapshots": CLASSIFY_SNAPSHOTS_SQL,
+    "fault_log_to_crashes": FAULT_LOG_TO_CRASHES_SQL,
+    "scan_core_files": SCAN_CORE_FILES_SQL,
+    "cause_probabilities": CAUSE_PROBABILITIES_SQL,
+    "common_causes": COMMON_CAUSES_SQL,
+    "detect_executable": DETECT_EXECUTABLE_SQL,
+    "cpu_from_counters": CPU_FROM_COUNTERS_SQL,
+}
