@@ -3,11 +3,15 @@
 The rule catalogs are small and fixed, so a lookup is a ``when`` chain or a
 literal map instead of a join: no shuffle, no broadcast, and the whole
 lookup stays inside whole-stage codegen and works unchanged on streams.
+The literal tables are built once per process and reused by every plan
+(a column expression is not bound to a session), which keeps plan building
+fast.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -47,6 +51,7 @@ def signature_index(
     return F.lit(0) if expr is None else expr.otherwise(F.lit(0))
 
 
+@cache
 def signature_table(
     signatures: Sequence[Signature] = catalogs.SIGNATURES,
     unknown: Signature = catalogs.UNKNOWN_SIGNATURE,
@@ -71,6 +76,7 @@ def first_signature(
     return F.get(signature_table(signatures, unknown), signature_index(match_text, signatures))
 
 
+@cache
 def all_signatures(
     signatures: Sequence[Signature] = catalogs.SIGNATURES,
 ) -> Column:
@@ -125,16 +131,24 @@ def _literal_map(mapping: dict, value_of) -> Column:
     return F.create_map(*pairs)
 
 
+@cache
+def _impact_notes() -> Column:
+    return _literal_map(catalogs.IMPACT_NOTES, F.lit)
+
+
+@cache
+def _recommendation_lists() -> Column:
+    return _literal_map(catalogs.EMBEDDED_RECOMMENDATIONS, lambda v: F.array(*[F.lit(x) for x in v]))
+
+
 def impact_note(cls: Column) -> Column:
     """Fixed impact note of an impact class."""
-    return F.element_at(_literal_map(catalogs.IMPACT_NOTES, F.lit), cls)
+    return F.element_at(_impact_notes(), cls)
 
 
 def embedded_recommendations(cls: Column) -> Column:
     """The four embedded recommendations of an impact class."""
-    return F.element_at(
-        _literal_map(catalogs.EMBEDDED_RECOMMENDATIONS, lambda v: F.array(*[F.lit(x) for x in v])), cls
-    )
+    return F.element_at(_recommendation_lists(), cls)
 
 
 def playbook_struct(entry: Playbook, matched: bool) -> Column:
@@ -149,40 +163,67 @@ def playbook_struct(entry: Playbook, matched: bool) -> Column:
     )
 
 
+@cache
+def _playbook_tables(playbook: Sequence[Playbook], default: Playbook) -> tuple[Column, Column]:
+    book = F.create_map(*[x for e in playbook for x in (F.lit(e.key), playbook_struct(e, True))])
+    return book, playbook_struct(default, False)
+
+
 def playbook_entry(
     fault_type: Column,
     playbook: Sequence[Playbook] = catalogs.PLAYBOOK,
     default: Playbook = catalogs.PLAYBOOK_DEFAULT,
 ) -> Column:
     """Playbook proposal for an exact, case-sensitive crash type, else the default."""
-    book = F.create_map(*[x for e in playbook for x in (F.lit(e.key), playbook_struct(e, True))])
-    return F.coalesce(F.try_element_at(book, fault_type), playbook_struct(default, False))
+    book, fallback = _playbook_tables(tuple(playbook), default)
+    return F.coalesce(F.try_element_at(book, fault_type), fallback)
 
 
-def quick_fix_actions(fault_type: Column, playbook: Sequence[Playbook] = catalogs.PLAYBOOK) -> Column:
-    """Immediate actions of a playbook key, else the quick-fix default list."""
+@cache
+def _quick_fix_tables(playbook: Sequence[Playbook]) -> tuple[Column, Column]:
     book = F.create_map(
         *[x for e in playbook for x in (F.lit(e.key), F.array(*[F.lit(a) for a in e.immediate]))]
     )
-    default = F.array(*[F.lit(a) for a in catalogs.QUICK_FIX_DEFAULT])
+    return book, F.array(*[F.lit(a) for a in catalogs.QUICK_FIX_DEFAULT])
+
+
+def quick_fix_actions(fault_type: Column, playbook: Sequence[Playbook] = catalogs.PLAYBOOK) -> Column:
+    """Immediate actions of a playbook key, else the quick-fix default list."""
+    book, default = _quick_fix_tables(tuple(playbook))
     return F.coalesce(F.try_element_at(book, fault_type), default)
 
 
+@cache
+def _signal_names() -> Column:
+    return F.array(*[F.lit(n) for n in catalogs.LINUX_SIGNAL_NAMES])
+
+
 def signal_name(number: Column) -> Column:
     """Linux signal name of numbers 1 to 31, else UNKNOWN."""
-    names = F.array(*[F.lit(n) for n in catalogs.LINUX_SIGNAL_NAMES])
+    names = _signal_names()
     in_range = (number >= F.lit(1)) & (number <= F.lit(len(catalogs.LINUX_SIGNAL_NAMES)))
     return F.when(in_range, F.get(names, number - F.lit(1))).otherwise(F.lit(catalogs.SIGNAL_NAME_UNKNOWN))
 
 
+@cache
+def _signal_numbers(items: tuple[tuple[str, int], ...]) -> Column:
+    return _literal_map(dict(items), lambda v: F.lit(v).cast("int"))
+
+
 def signal_number(name: Column, table: dict[str, int]) -> Column:
     """Signal number of a name in ``table``, else 0."""
-    lookup = _literal_map(table, lambda v: F.lit(v).cast("int"))
+    lookup = _signal_numbers(tuple(table.items()))
     return F.coalesce(F.try_element_at(lookup, name), F.lit(0))
 
 
 def first_signal_pattern(number: Column) -> Column:
     """The first signal pattern with this number (11 is always SIGSEGV), else Unknown."""
+    lookup, unknown = _signal_pattern_tables()
+    return F.coalesce(F.try_element_at(lookup, number), unknown)
+
+
+@cache
+def _signal_pattern_tables() -> tuple[Column, Column]:
     first: dict[int, catalogs.SignalPattern] = {}
     for p in catalogs.SIGNAL_PATTERNS:
         first.setdefault(p.number, p)
@@ -195,12 +236,17 @@ def first_signal_pattern(number: Column) -> Column:
             F.lit(p.hint).alias("hint"),
         )
 
-    lookup = _literal_map(first, as_struct)
-    return F.coalesce(F.try_element_at(lookup, number), as_struct(catalogs.SIGNAL_UNKNOWN))
+    return _literal_map(first, as_struct), as_struct(catalogs.SIGNAL_UNKNOWN)
 
 
 def fault_category(category: Column) -> Column:
     """Name, severity, signal, description and hint of a fault-injection category id."""
+    lookup, unknown = _fault_category_tables()
+    return F.coalesce(F.try_element_at(lookup, category), unknown)
+
+
+@cache
+def _fault_category_tables() -> tuple[Column, Column]:
 
     def as_struct(name: str, sev: int, sig: int, text: tuple[str, str]) -> Column:
         return F.struct(
@@ -218,12 +264,17 @@ def fault_category(category: Column) -> Column:
         table[cid] = as_struct(name, sev, sig, text)
     lookup = F.create_map(*[x for k, v in table.items() for x in (F.lit(k), v)])
     name, sev, sig = catalogs.FAULT_CATEGORY_UNKNOWN
-    return F.coalesce(F.try_element_at(lookup, category),
-                      as_struct(name, sev, sig, catalogs.FAULT_CATEGORY_DEFAULT_TEXT))
+    return lookup, as_struct(name, sev, sig, catalogs.FAULT_CATEGORY_DEFAULT_TEXT)
 
 
 def snapshot_rule(code: Column) -> Column:
     """Cause label, cause text, severity, advice and score of a snapshot fault code."""
+    lookup, unknown = _snapshot_tables()
+    return F.coalesce(F.try_element_at(lookup, code), unknown)
+
+
+@cache
+def _snapshot_tables() -> tuple[Column, Column]:
 
     def as_struct(r: catalogs.SnapshotRule) -> Column:
         return F.struct(
@@ -235,4 +286,4 @@ def snapshot_rule(code: Column) -> Column:
         )
 
     lookup = F.create_map(*[x for r in catalogs.SNAPSHOT_RULES for x in (F.lit(r.code), as_struct(r))])
-    return F.coalesce(F.try_element_at(lookup, code), as_struct(catalogs.SNAPSHOT_UNKNOWN))
+    return lookup, as_struct(catalogs.SNAPSHOT_UNKNOWN)

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from faultscope.operators.ordering import positions
+from faultscope.operators.ordering import positions, running_max_before
 
 ALL = "All"
 
@@ -84,6 +84,37 @@ def hourly_crash_rate(crashes: DataFrame) -> DataFrame:
     return timed.groupBy(event_hour(F.col("event_time")).alias("hour")).agg(F.count(F.lit(1)).alias("n"))
 
 
+# Default allowed lateness of event time: seven days.
+DEFAULT_LATENESS_SECONDS = 7 * 24 * 3600
+
+
+def drop_late_rows(crashes: DataFrame, lateness_seconds: int = DEFAULT_LATENESS_SECONDS,
+                   seen_before=None, order_col: str = "record_seq") -> DataFrame:
+    """Keep rows with an event time no more than the lateness behind the latest one seen before them.
+
+    "Before" is the arrival order ``order_col`` (unique).  ``seen_before``
+    is the latest event time of rows that came before all of ``crashes``
+    (from earlier micro-batches), or None.  Rows without an event time are
+    dropped.  The running maximum is distributed (see
+    :func:`faultscope.operators.ordering.running_max_before`), so the rule
+    holds row by row whatever the micro-batch boundaries.
+    """
+    timed = crashes.filter(F.col("event_time").isNotNull())
+    seen = running_max_before(timed, [F.col(order_col).asc()], "event_time", "_seen")
+    latest = F.col("_seen")
+    if seen_before is not None:
+        latest = F.greatest(latest, F.lit(seen_before).cast("timestamp_ntz"))
+    limit = latest - F.make_dt_interval(secs=F.lit(int(lateness_seconds)))
+    on_time = latest.isNull() | (F.col("event_time") >= limit)
+    return seen.filter(on_time).drop("_seen")
+
+
+def hourly_rate_within_lateness(crashes: DataFrame,
+                                lateness_seconds: int = DEFAULT_LATENESS_SECONDS) -> DataFrame:
+    """Crashes per event hour, leaving out rows later than the allowed lateness (batch form)."""
+    return hourly_crash_rate(drop_late_rows(crashes.select("record_seq", "event_time"), lateness_seconds))
+
+
 def hourly_rate_by_signature(analysed: DataFrame) -> DataFrame:
     """Crashes per event hour and signature, with the share of the hour."""
     timed = analysed.filter(F.col("event_time").isNotNull())

@@ -49,3 +49,30 @@ def positions(
             name, (F.col(name) - F.col("_start") + F.lit(1)).cast("long")
         ).drop("_start")
     return out.drop("_mid", "_part", "_local", "_offset")
+
+
+def running_max_before(
+    df: DataFrame,
+    order: Sequence[Column],
+    value: str,
+    name: str = "max_before",
+) -> DataFrame:
+    """Add ``name`` = the largest ``value`` over all rows strictly before each row in ``order``.
+
+    ``order`` must be a total order.  The first row (and rows after only
+    nulls) get null.  Like :func:`positions`, the prefix is computed from a
+    range-partitioned sort: each task takes the running maximum inside its
+    slice, and the maxima of earlier slices come from a table with one row
+    per slice, so no task ever holds more than one slice of the input.
+    """
+    tagged = materialize(df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()))
+    tagged = tagged.withColumn("_part", F.shiftright(F.col("_mid"), _ROW_BITS))
+    slices = tagged.groupBy("_part").agg(F.max(value).alias("_slice_max"))
+    # One row per slice of the sort, so this window is small by construction.
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = slices.select("_part", F.max("_slice_max").over(earlier).alias("_earlier_max"))
+    inside = Window.partitionBy("_part").orderBy("_mid").rowsBetween(Window.unboundedPreceding, -1)
+    out = tagged.join(F.broadcast(carried), "_part").withColumn(
+        name, F.greatest(F.col("_earlier_max"), F.max(value).over(inside))
+    )
+    return out.drop("_mid", "_part", "_earlier_max")

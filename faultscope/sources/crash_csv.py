@@ -29,6 +29,12 @@ CSV_OPTIONS = {
     "mode": "PERMISSIVE",
 }
 
+# Reading keeps empty text apart from missing values: the writer quotes an
+# empty string ("") and leaves a null unquoted and empty, and the reader
+# maps only the unquoted empty field to null (through a marker that no
+# crash text contains).
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000"}
+
 
 def normalize_columns(raw: DataFrame, keep: Iterable[str] = ("record_seq",)) -> DataFrame:
     """Map a CSV read with any known header layout onto the 13 standard crash columns.
@@ -47,7 +53,7 @@ def normalize_columns(raw: DataFrame, keep: Iterable[str] = ("record_seq",)) ->
 
 def read_layout(spark: SparkSession, path: str) -> DataFrame:
     """Read one folder (or file) of crash CSV sharing one header, all values as text."""
-    return spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").csv(path)
+    return spark.read.options(**CSV_READ_OPTIONS).option("inferSchema", "false").csv(path)
 
 
 def read_crash_csv(spark: SparkSession, paths: Iterable[str],

@@ -1,13 +1,18 @@
 """The crash store: analysed crash history as a Parquet table partitioned by event date.
 
 Appends continue the ids of the stored history and skip record sequences
-already stored, so a restarted append never stores a crash twice.  A reset
-overwrites the table and restarts ids at 1.  Readers fall back to the CSV
+already stored, so a restarted append never stores a crash twice.  Each
+append also records the largest id so far in a small progress log inside
+the store, so the next append learns where ids continue without reading
+the history.  A reset overwrites the table (and the log) and restarts ids
+at 1.  Readers fall back to the CSV
 report when the store is absent or empty.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,10 +21,11 @@ from faultscope import catalogs
 from faultscope.functions import text as TX
 from faultscope.operators.ids import assign_ids
 from faultscope.sources.reports import read_report_csv
+from faultscope.session import materialize
 
 STORE_COLUMNS = (
     "id", "record_seq", "event_date", "timestamp", "event_time", "fault_type", "file", "line",
-    "cpu_usage", "mem_usage", "probable_cause", "severity", "solution_hint", "confidence",
+    "cpu_usage", "mem_usage", "signature", "probable_cause", "severity", "solution_hint", "confidence",
     "backtrace", "proposed_solution", "ml_prediction",
 )
 
@@ -27,16 +33,19 @@ STORE_COLUMNS = (
 def stored_rows(analysed: DataFrame, start_after: int = 0) -> DataFrame:
     """Rows as the store keeps them: consecutive ids after ``start_after`` in record order.
 
-    ``event_date`` is the date of the event time (null when undated) and
-    ``solution`` is named ``proposed_solution``.
+    ``event_date`` is the date of the event time (null when undated),
+    ``solution`` is named ``proposed_solution`` and ``signature`` (the
+    matched rule, null when the rows carry none) is kept for later triage
+    queries.
     """
     rows = analysed
     if "event_time" not in rows.columns:
         rows = rows.withColumn("event_time", TX.event_time(F.col("timestamp")))
     numbered = assign_ids(rows, "record_seq", start_after)
+    signature = F.col("signature") if "signature" in rows.columns else F.lit(None).cast("string")
     return numbered.select(
         "id", "record_seq", F.to_date("event_time").alias("event_date"), "timestamp", "event_time",
-        "fault_type", "file", "line", "cpu_usage", "mem_usage", "probable_cause", "severity",
+        "fault_type", "file", "line", "cpu_usage", "mem_usage", signature.alias("signature"), "probable_cause", "severity",
         "solution_hint", "confidence", "backtrace", F.col("solution").alias("proposed_solution"),
         "ml_prediction",
     )
@@ -50,27 +59,82 @@ def read_store(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def store_crashes(analysed: DataFrame, path: str, mode: str = "append") -> DataFrame:
-    """Add analysed crashes to the store at ``path`` and return the rows written.
+# Folder inside the store holding one row per append: its key, the largest
+# id stored so far and the record sequence range it covered.  Spark's file
+# listing skips names starting with "_", so readers of the store never see it.
+PROGRESS_FOLDER = "_appends"
+
+
+def _progress_path(path: str, key: str) -> str:
+    return f"{path.rstrip('/')}/{PROGRESS_FOLDER}/key={key}"
+
+
+def last_stored_id(spark: SparkSession, path: str, exclude_key: str | None = None) -> int:
+    """Largest id recorded by the appends to the store (0 for none), from the small progress log."""
+    try:
+        log = spark.read.parquet(f"{path.rstrip('/')}/{PROGRESS_FOLDER}")
+    except AnalysisException:
+        return 0
+    if exclude_key is not None:
+        log = log.filter(F.col("key") != F.lit(exclude_key))
+    value = log.agg(F.max("last_id")).first()[0]
+    return int(value or 0)
+
+
+def append_batch(analysed: DataFrame, path: str, key: str) -> int:
+    """Append one batch of analysed crashes to the store; return the number of rows stored.
+
+    Ids continue after the largest id in the progress log.  Record
+    sequences already in the store are skipped: only stored rows inside the
+    batch's record sequence range are read (a filter pushed down to the
+    Parquet scan), so a replayed batch after a failure stores nothing
+    twice without scanning the whole history.  ``key`` names the append in
+    the progress log; replaying the same key overwrites its entry.
+    """
+    spark = analysed.sparkSession
+    batch = materialize(analysed)
+    lo, hi = batch.agg(F.min("record_seq"), F.max("record_seq")).first()
+    last_id = last_stored_id(spark, path, exclude_key=key)
+    fresh = batch
+    existing = read_store(spark, path)
+    if lo is not None and existing is not None:
+        stored = existing.filter(F.col("record_seq").between(lo, hi)).select("record_seq", "id")
+        last_id = max(last_id, int(stored.agg(F.max("id")).first()[0] or 0))
+        fresh = batch.join(stored.select("record_seq"), "record_seq", "left_anti")
+    # Ids come from a checkpointed sort inside stored_rows, so counting and
+    # writing see the same numbering.
+    rows = stored_rows(fresh, last_id)
+    added = rows.count()
+    if added:
+        rows.write.mode("append").partitionBy("event_date").parquet(path)
+    progress = spark.createDataFrame(
+        [(last_id + added, lo, hi)], "last_id long, first_record_seq long, last_record_seq long"
+    )
+    progress.write.mode("overwrite").parquet(_progress_path(path, key))
+    return added
+
+
+def store_crashes(analysed: DataFrame, path: str, mode: str = "append", key: str | None = None) -> DataFrame:
+    """Add analysed crashes to the store at ``path`` and return the stored table.
 
     ``mode='append'`` continues ids after the largest stored id and skips
     record sequences already present; ``mode='reset'`` overwrites the store
-    and numbers from 1.
+    and numbers from 1.  ``key`` names the append in the progress log (a
+    new one per call by default); repeating a key after a failure makes the
+    append idempotent.
     """
     spark = analysed.sparkSession
     if mode not in ("append", "reset"):
         raise ValueError(f"unknown store mode {mode!r}")
-    existing = read_store(spark, path) if mode == "append" else None
-    start_after = 0
-    fresh = analysed
-    if existing is not None:
-        start_after = existing.select(F.coalesce(F.max("id"), F.lit(0))).first()[0]
-        # Only the record sequence column of the store is read for this check.
-        fresh = analysed.join(existing.select("record_seq"), "record_seq", "left_anti")
-    rows = stored_rows(fresh, int(start_after))
-    write_mode = "append" if mode == "append" else "overwrite"
-    rows.write.mode(write_mode).partitionBy("event_date").parquet(path)
-    return rows
+    if mode == "reset":
+        rows = materialize(stored_rows(analysed, 0))
+        rows.write.mode("overwrite").partitionBy("event_date").parquet(path)
+        progress = rows.agg(F.count(F.lit(1)).alias("last_id"), F.min("record_seq").alias("first_record_seq"),
+                            F.max("record_seq").alias("last_record_seq"))
+        progress.write.mode("overwrite").parquet(_progress_path(path, "reset"))
+    else:
+        append_batch(analysed, path, key or f"append-{uuid.uuid4().hex}")
+    return spark.read.parquet(path)
 
 
 def read_crash_table(spark: SparkSession, store_path: str, report_csv_path: str) -> DataFrame:
