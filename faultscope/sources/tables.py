@@ -10,6 +10,8 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
 
 
 def table_path(folder: str, name: str) -> str:
@@ -20,14 +22,26 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
     """Lazy DataFrame over table ``name`` in ``folder``.
 
+    Zoneless times in the table are UTC wall-clock times; they are read as
+    Spark timestamps (instants) under the UTC session time zone every job
+    sets (see :mod:`faultscope.session`).
+
     With ``spread``, a table stored in fewer files than the cluster has
     cores is redistributed round-robin before the per-row parsing that
     follows, so every core takes part.  Tables stored in many files (the
     normal case for large tables) are left as they are and need no shuffle.
     """
-    df = spark.read.parquet(table_path(folder, name))
+    df = as_instants(spark.read.parquet(table_path(folder, name)))
     if spread:
         cores = spark.sparkContext.defaultParallelism
         if len(df.inputFiles()) < cores:
             df = df.repartition(cores)
     return df
+
+
+def as_instants(df: DataFrame) -> DataFrame:
+    """Zoneless timestamp columns of ``df`` as timestamps, read in the (UTC) session time zone."""
+    zoneless = {f.name for f in df.schema.fields if isinstance(f.dataType, TimestampNTZType)}
+    if not zoneless:
+        return df
+    return df.select(*[F.col(c).cast("timestamp").alias(c) if c in zoneless else F.col(c) for c in df.columns])
