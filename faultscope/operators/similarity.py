@@ -7,7 +7,9 @@ examples, the latest example of a key setting its cause.
 Scoring is exact Jaccard similarity between keyword sets, computed without
 comparing every crash with every key: both sides are exploded into
 (token, set) rows and equi-joined on the token, so only pairs that share a
-token are counted; a pair sharing none scores 0 and can never win.  Model
+token are counted; a pair sharing none scores 0 and can never win.  The
+best match scores each distinct set of known words once and keeps only the
+keys that can still win (see :func:`best_match`).  Model
 keys with identical word sets are scored once, through the smallest key of
 the set, which is also the tie-break winner.  The token table of the model
 is broadcast when its row count is below a checked bound and shuffled
@@ -110,16 +112,54 @@ def shared_token_pairs(queries: DataFrame, id_col: str, words: Column, tokens: D
     return pairs.withColumn("score", score.cast("double"))
 
 
+def _maybe_broadcast_rows(df: DataFrame, bound: int = BROADCAST_TOKEN_ROWS) -> DataFrame:
+    """Broadcast ``df`` only when its row count is checked to be at most ``bound``."""
+    if df.count() <= bound:
+        return F.broadcast(df)
+    return df
+
+
 def best_match(queries: DataFrame, id_col: str, words: Column, model: DataFrame) -> DataFrame:
     """Best model key per query: highest score above 0, ties to the smallest key.
 
     Returns ``id_col``, ``model_key``, ``cause`` and ``score`` for queries with
     any shared token; other queries are absent (score 0).
+
+    A query's score against a key depends only on its word count ``a`` and
+    on ``m``, the query words that occur in the model at all.  So the
+    token join runs once per distinct ``m`` (far fewer than queries: words
+    such as addresses in a backtrace never occur in the model), giving each
+    key's shared count ``i``.  For one ``m`` and one ``i`` the score
+    ``i / (a + b - i)`` falls as the key size ``b`` grows, so only the
+    smallest key of each (``m``, ``i``) can win, whatever ``a`` is: at most
+    ``|m|`` candidates per query remain, scored exactly per query.
     """
     sets = materialize(key_sets(model))
-    tokens = _maybe_broadcast(_token_table(sets))
-    pairs = shared_token_pairs(queries, id_col, words, tokens)
-    best = pairs.groupBy("qid").agg(
+    tokens = _token_table(sets)
+    vocab = tokens.select("token").distinct()
+    q = queries.select(F.col(id_col).alias("qid"), F.array_distinct(words).alias("qw"))
+    q = q.select("qid", F.size("qw").alias("a"), F.explode("qw").alias("token"))
+    known = q.join(_maybe_broadcast_rows(vocab), "token")
+    per_query = materialize(
+        known.groupBy("qid", "a").agg(F.array_sort(F.collect_list("token")).alias("m"))
+    )
+    shapes = per_query.select("m").distinct()
+    shared = (
+        shapes.select("m", F.explode("m").alias("token"))
+        .join(_maybe_broadcast(tokens), "token")
+        .groupBy("m", "model_key", "cause", "b")
+        .agg(F.count(F.lit(1)).alias("i"))
+    )
+    candidates = materialize(
+        shared.groupBy("m", "i")
+        .agg(F.min(F.struct("b", "model_key", "cause")).alias("c"))
+        .select("m", "i", "c.b", "c.model_key", "c.cause")
+    )
+    scored = per_query.join(_maybe_broadcast_rows(candidates), "m").select(
+        "qid", "model_key", "cause",
+        (F.col("i") / (F.col("a") + F.col("b") - F.col("i"))).cast("double").alias("score"),
+    )
+    best = scored.groupBy("qid").agg(
         F.min(F.struct((-F.col("score")).alias("neg"), "model_key", "cause")).alias("best")
     )
     return best.select(
