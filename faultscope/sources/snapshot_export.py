@@ -6,7 +6,7 @@ repeated exports of new snapshots accumulate in one folder per format.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from faultscope.operators.snapshots import snapshot_flat
 
@@ -19,3 +19,21 @@ def write_snapshot_json(export: DataFrame, path: str) -> None:
 def write_snapshot_csv(export: DataFrame, path: str) -> None:
     """Append flat snapshot rows (no call stack) to a headed CSV folder."""
     snapshot_flat(export).write.mode("append").option("header", "true").csv(path)
+
+
+def export_snapshots(export: DataFrame, json_path: str, csv_path: str) -> None:
+    """Append the exported snapshots to both the JSON Lines and the CSV folder.
+
+    ``export`` is evaluated once for both writers.
+    """
+    kept = export.persist()
+    try:
+        write_snapshot_json(kept, json_path)
+        write_snapshot_csv(kept, csv_path)
+    finally:
+        kept.unpersist()
+
+
+def read_snapshot_json(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Snapshots read back from a JSON Lines export folder with the export's schema."""
+    return spark.read.schema(schema).json(path)

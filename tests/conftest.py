@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from faultscope.session import configure  # noqa: E402
+from faultscope.session import configure
 
 
 def data_dir() -> str:
