@@ -69,6 +69,16 @@ def train_cause_model(examples: DataFrame, text_col: str = "description", label_
     return seed_model(examples.sparkSession).unionByName(trained)
 
 
+def save_model(model: DataFrame, path: str) -> None:
+    """Keep a trained model as a Parquet table at ``path`` (replacing any earlier model)."""
+    model.select("model_key", "cause", "trained", "examples").write.mode("overwrite").parquet(path)
+
+
+def load_model(spark: SparkSession, path: str) -> DataFrame:
+    """A model kept by :func:`save_model`."""
+    return spark.read.schema(MODEL_SCHEMA).parquet(path)
+
+
 def model_solution(cause: Column) -> Column:
     """First model solution of the exact cause text, else the generic advice."""
     book = F.create_map(*[x for k, v in catalogs.MODEL_SOLUTIONS.items() for x in (F.lit(k), F.lit(v[0]))])

@@ -12,6 +12,11 @@ paths the caller chooses:
   appends them to a core crash table (a rerun adds no core path twice),
   keeps unparsed transcripts with their parse error in a side table, and
   returns logged and core crashes together.
+* :func:`fault_log_to_store` stores fault-injection log lines as crash rows.
+* :func:`ingest_crash_csv` reads crash CSV files by header name, with the
+  fallback header names, and appends the typed rows to a store.
+* :func:`train_and_save` keeps the trained cause model as a table for later
+  scoring.
 
 Input tables are never modified.
 """
@@ -22,12 +27,14 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultscope.functions import text
-from faultscope.operators import cores, ingest, triage
+from faultscope.functions import risk, text
+from faultscope.operators import cores, ingest, similarity, triage
+from faultscope.operators import snapshots as devices_op
 from faultscope.plans.core_dumps import parsed_transcripts
 from faultscope.plans.crash_log import crash_rows
 from faultscope.session import materialize
-from faultscope.sources import reports, store
+from faultscope.sources import crash_csv, reports, store
+from faultscope.sources.tables import read_table
 
 
 def ingest_to_store(spark: SparkSession, folder: str, store_path: str, key: str = "ingest") -> DataFrame:
@@ -78,3 +85,58 @@ def ingest_cores(spark: SparkSession, folder: str, core_store: str, failures_pat
     _append_new_paths(dated, core_store, partition_by="event_date")
     _append_new_paths(cores.parse_failures(parsed), failures_path)
     return cores.union_crash_sources(crash_rows(spark, folder), core_rows)
+
+
+def fault_log_crash_rows(faults: DataFrame) -> DataFrame:
+    """Fault-injection log lines as crash rows with the standard crash columns.
+
+    ``record_seq`` is the log sequence; the category gives fault type,
+    severity label, cause (its description) and hint.  Fields the log does
+    not carry take the crash row defaults: empty text and zero numbers.
+    """
+    crashes = devices_op.fault_log_to_crashes(faults)
+    return crashes.select(
+        F.col("log_seq").alias("record_seq"), "host", "timestamp",
+        text.event_time(F.col("timestamp")).alias("event_time"),
+        "fault_type", F.lit("").alias("file"), F.lit(0).alias("line"),
+        F.lit(0.0).alias("cpu_usage"), F.lit(0.0).alias("mem_usage"),
+        F.col("description").alias("probable_cause"), risk.severity_label(F.col("severity")).alias("severity"),
+        F.col("hint").alias("solution_hint"), F.lit(0.0).alias("confidence"), F.lit("").alias("backtrace"),
+        F.lit("").alias("solution"), F.lit("").alias("ml_prediction"),
+    )
+
+
+def fault_log_to_store(spark: SparkSession, folder: str, store_path: str, key: str = "fault-log") -> DataFrame:
+    """Crash rows of the fault-injection log, appended to the store at ``store_path`` (once per log line)."""
+    rows = fault_log_crash_rows(read_table(spark, folder, "fault_log"))
+    store.append_batch(rows, store_path, key)
+    return rows
+
+
+# Upload columns a crash CSV may lack; they are empty when the files do not carry them.
+_UPLOAD_COLUMNS = {"host": "string", "received_at": "timestamp"}
+
+
+def ingest_crash_csv(spark: SparkSession, paths: list[str], store_path: str, key: str = "csv") -> DataFrame:
+    """Typed crash rows of crash CSV files (one header layout per path), appended to the store.
+
+    Columns bind by header name with the known fallback names; blank
+    records are dropped.  The files must carry ``record_seq``, which makes
+    a rerun store no line twice.
+    """
+    raw = crash_csv.read_crash_csv(spark, paths, keep=("record_seq", *_UPLOAD_COLUMNS))
+    for name, kind in _UPLOAD_COLUMNS.items():
+        if name not in raw.columns:
+            raw = raw.withColumn(name, F.lit(None).cast(kind))
+    raw = raw.withColumn("record_seq", F.col("record_seq").cast("long")).withColumn(
+        "received_at", F.col("received_at").cast("timestamp"))
+    rows = ingest.normalize_crashes(raw).select(*ingest.CRASH_ROW_COLUMNS)
+    store.append_batch(rows, store_path, key)
+    return rows
+
+
+def train_and_save(spark: SparkSession, folder: str, model_path: str) -> DataFrame:
+    """Train the cause model from the labelled examples and keep it as a table at ``model_path``."""
+    model = similarity.train_cause_model(read_table(spark, folder, "training_examples"))
+    similarity.save_model(model, model_path)
+    return similarity.load_model(spark, model_path)

@@ -47,3 +47,57 @@ def test_ingest_cores_once_per_path_with_failures(spark, small_tables, scratch_d
     assert failed.count() == parsed.count() - n_ok
     assert failed.filter("parse_error IS NULL OR parse_error = ''").count() == 0
     assert union.count() == crash_log.ingest_crash_log(spark, small_tables).count() + n_ok
+
+
+def test_fault_log_rows_stored_once_with_crash_columns(spark, small_tables, scratch_dir):
+    from faultscope.plans import devices
+
+    path = os.path.join(scratch_dir, "faults")
+    pipeline.fault_log_to_store(spark, small_tables, path)
+    pipeline.fault_log_to_store(spark, small_tables, path)
+    stored = spark.read.parquet(path)
+    faults = devices.fault_log_to_crashes(spark, small_tables)
+    assert stored.count() == faults.count() == stored.select("record_seq").distinct().count()
+    pairs = {(r.record_seq, r.fault_type) for r in stored.select("record_seq", "fault_type").collect()}
+    assert pairs == {(r.log_seq, r.fault_type) for r in faults.select("log_seq", "fault_type").collect()}
+
+
+def test_crash_csv_binds_by_header_with_fallbacks(spark, scratch_dir):
+    from faultscope.sources import crash_csv
+
+    # Made-up crash lines for the test, under two header layouts.
+    standard = spark.createDataFrame(
+        [("1", "2026-04-01 10:00:00", "Deadlock", "95", "12.5%", "x")],
+        "record_seq string, timestamp string, fault_type string, cpu_usage string, mem_usage string, "
+        "probable_cause string")
+    fallback = spark.createDataFrame(
+        [("2", "2026-04-01 11:00:00", "Timeout", "Heap Corruption", "50", "", "y"),
+         ("3", "", "", "", "1", "2", "blank record")],
+        "record_seq string, timestamp string, category string, category_name string, cpu string, mem string, "
+        "cause string")
+    paths = [os.path.join(scratch_dir, "a"), os.path.join(scratch_dir, "b")]
+    standard.write.options(**crash_csv.CSV_OPTIONS).csv(paths[0])
+    fallback.write.options(**crash_csv.CSV_OPTIONS).csv(paths[1])
+    store_path = os.path.join(scratch_dir, "store")
+    rows = {r.record_seq: r for r in pipeline.ingest_crash_csv(spark, paths, store_path).collect()}
+    pipeline.ingest_crash_csv(spark, paths, store_path)
+    # category_name comes before category in the fallback order; line 3 is blank and dropped.
+    assert sorted(rows) == [1, 2]
+    assert (rows[1].fault_type, rows[1].cpu_usage, rows[1].mem_usage) == ("Deadlock", 95.0, 12.5)
+    assert (rows[2].fault_type, rows[2].probable_cause, rows[2].mem_usage) == ("Heap Corruption", "y", 0.0)
+    assert spark.read.parquet(store_path).count() == 2
+
+
+def test_saved_model_scores_like_the_trained_one(spark, small_tables, scratch_dir):
+    from faultscope.operators import similarity
+    from faultscope.plans import cause_model
+
+    saved = pipeline.train_and_save(spark, small_tables, os.path.join(scratch_dir, "model"))
+    trained = cause_model.train_cause_model(spark, small_tables)
+    cols = ["model_key", "cause", "trained", "examples"]
+    assert_same_rows([r.asDict() for r in saved.collect()], [r.asDict() for r in trained.collect()], cols)
+    crashes = crash_log.crash_rows(spark, small_tables)
+    a = similarity.predict_cause(crashes, saved).collect()
+    b = similarity.predict_cause(crashes, trained).collect()
+    pcols = ["record_seq", "model_key", "cause", "confidence"]
+    assert_same_rows([r.asDict() for r in a], [r.asDict() for r in b], pcols)
