@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,7 +93,10 @@ def append_batch(analysed: DataFrame, path: str, key: str) -> int:
     the progress log; replaying the same key overwrites its entry.
     """
     spark = analysed.sparkSession
-    batch = materialize(analysed)
+    # Kept for the few passes below; if cached blocks are lost the batch is
+    # recomputed from its input, and the ids come from the checkpointed sort
+    # inside stored_rows either way.
+    batch = analysed.persist(StorageLevel.MEMORY_AND_DISK)
     lo, hi = batch.agg(F.min("record_seq"), F.max("record_seq")).first()
     last_id = last_stored_id(spark, path, exclude_key=key)
     fresh = batch
@@ -111,6 +115,7 @@ def append_batch(analysed: DataFrame, path: str, key: str) -> int:
         [(last_id + added, lo, hi)], "last_id long, first_record_seq long, last_record_seq long"
     )
     progress.write.mode("overwrite").parquet(_progress_path(path, key))
+    batch.unpersist()
     return added
 
 

@@ -17,13 +17,13 @@ gives them.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from faultscope.operators import ingest, investigate, triage
-from faultscope.session import materialize
 from faultscope.sources import store
 from faultscope.streaming.landing import start_batches
 
@@ -64,7 +64,7 @@ def count_batch(uploads: DataFrame, batch_id: int, sink: str,
                 lateness_seconds: int = investigate.DEFAULT_LATENESS_SECONDS) -> None:
     """Add one batch of uploads to the hourly counts in ``sink`` (idempotent per batch id)."""
     spark = uploads.sparkSession
-    rows = materialize(ingest.normalize_crashes(uploads).select("record_seq", "event_time"))
+    rows = ingest.normalize_crashes(uploads).select("record_seq", "event_time").persist(StorageLevel.MEMORY_AND_DISK)
     seen_before = latest_event_time_before(spark, sink, batch_id)
     kept = investigate.drop_late_rows(rows, lateness_seconds, seen_before)
     counts = investigate.hourly_crash_rate(kept)
@@ -74,6 +74,7 @@ def count_batch(uploads: DataFrame, batch_id: int, sink: str,
         latest = seen_before
     progress = spark.createDataFrame([(latest,)], "latest_event_time timestamp_ntz")
     progress.write.mode("overwrite").parquet(_folder(sink, PROGRESS, batch_id))
+    rows.unpersist()
 
 
 def start_crash_rate(uploads: DataFrame, sink: str, checkpoint: str,
