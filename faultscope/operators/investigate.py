@@ -234,3 +234,48 @@ def fleet_triage_summary(analysed: DataFrame) -> DataFrame:
     return analysed.groupBy("fault_type", "signature", "severity", "solution").agg(
         F.count(F.lit(1)).alias("n"), F.avg("confidence").alias("mean_confidence")
     )
+
+
+# Columns whose equal values mark an upload as a re-send of an earlier one.
+UPLOAD_CONTENT = (
+    "timestamp", "fault_type", "file", "line", "cpu_usage", "mem_usage", "probable_cause", "severity",
+    "solution_hint", "confidence", "backtrace", "solution", "ml_prediction",
+)
+
+
+def repeated_uploads(raw: DataFrame, content: tuple[str, ...] = UPLOAD_CONTENT) -> DataFrame:
+    """Per host: uploads, distinct contents and re-sent uploads (same content under a new sequence).
+
+    Every upload after the first of the same host and content counts as a
+    re-send; no row is dropped from the counts.  Grouping on the full
+    content (not a hash) keeps the count exact, and partial aggregation
+    pre-combines a host that sends a large share of all uploads.
+    """
+    per_content = raw.groupBy("host", *content).agg(F.count(F.lit(1)).alias("n"))
+    return per_content.groupBy("host").agg(
+        F.sum("n").cast("long").alias("uploads"),
+        F.count(F.lit(1)).alias("distinct_contents"),
+        F.sum(F.col("n") - F.lit(1)).cast("long").alias("resent"),
+    )
+
+
+def crash_bursts(analysed: DataFrame, hours: int = 24, factor: float = 3.0, min_count: int = 5) -> DataFrame:
+    """Event hours where a signature's crash count is well above its trailing mean.
+
+    The trailing mean covers the ``hours`` clock hours before each hour
+    (hours without crashes count as zero).  A burst has at least
+    ``min_count`` crashes and more than ``factor`` times that mean.  The
+    window runs over hourly counts per signature, which stay small however
+    many crashes a signature has.
+    """
+    counts = analysed.filter(F.col("event_time").isNotNull()).groupBy(
+        "signature", event_hour(F.col("event_time")).alias("hour")
+    ).agg(F.count(F.lit(1)).alias("n"))
+    hour_index = F.floor(F.unix_seconds(F.col("hour").cast("timestamp")) / F.lit(3600)).cast("long")
+    trailing = Window.partitionBy("signature").orderBy(hour_index).rangeBetween(-hours, -1)
+    with_mean = counts.select(
+        "signature", "hour", "n",
+        (F.coalesce(F.sum("n").over(trailing), F.lit(0)) / F.lit(float(hours))).alias("trailing_mean"),
+    )
+    burst = (F.col("n") >= F.lit(min_count)) & (F.col("n") > F.lit(factor) * F.col("trailing_mean"))
+    return with_mean.filter(burst)

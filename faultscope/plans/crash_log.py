@@ -192,3 +192,13 @@ def store_crashes(spark: SparkSession, folder: str, start_after: int = 0) -> Dat
     rows = stored_rows(analysed_crashes(spark, folder), start_after)
     return rows.select("id", "record_seq", "event_date", "fault_type", "severity", "confidence",
                        "proposed_solution")
+
+
+def repeated_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """Per host: uploads, distinct contents and re-sent uploads of the crash log."""
+    return investigate.repeated_uploads(read_table(spark, folder, CRASH_LOG))
+
+
+def crash_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    """Event hours where a signature's crash count is far above its trailing daily mean."""
+    return investigate.crash_bursts(graded_crashes(spark, folder))

@@ -288,7 +288,34 @@ FROM w
 """
 
 # Reference SQL by query name.
+REPEATED_UPLOADS_SQL = """
+WITH per_content AS (
+  SELECT host, count(*) AS n FROM crash_log
+  GROUP BY host, timestamp, fault_type, file, line, cpu_usage, mem_usage, probable_cause, severity,
+           solution_hint, confidence, backtrace, solution, ml_prediction
+)
+SELECT host, sum(n)::BIGINT AS uploads, count(*)::BIGINT AS distinct_contents, sum(n - 1)::BIGINT AS resent
+FROM per_content GROUP BY host
+"""
+
+# Hours with at least 5 crashes of a signature and more than 3 times its mean over the 24 hours before.
+CRASH_BURSTS_SQL = f"""
+WITH counts AS (
+  SELECT signature, date_trunc('hour', event_time) AS hour, count(*)::BIGINT AS n
+  FROM ({GRADED_SQL}) WHERE event_time IS NOT NULL GROUP BY ALL
+),
+with_mean AS (
+  SELECT signature, hour, n,
+         COALESCE(sum(n) OVER (PARTITION BY signature ORDER BY floor(epoch(hour) / 3600)::BIGINT
+                               RANGE BETWEEN 24 PRECEDING AND 1 PRECEDING), 0) / 24.0 AS trailing_mean
+  FROM counts
+)
+SELECT signature, hour, n, trailing_mean FROM with_mean WHERE n >= 5 AND n > 3.0 * trailing_mean
+"""
+
 REFERENCE_SQL: dict[str, str] = {
+    "repeated_uploads": REPEATED_UPLOADS_SQL,
+    "crash_bursts": CRASH_BURSTS_SQL,
     "ingest_crash_log": INGEST_CRASH_LOG_SQL,
     "coerce_fields": COERCE_FIELDS_SQL,
     "load_risk_level": LOAD_RISK_LEVEL_SQL,

@@ -13,7 +13,7 @@ JOBS = {
         "ingest_crash_log", "coerce_fields", "load_risk_level", "analyze_crashes", "fleet_triage_summary",
         "overview_kpis", "fault_distribution", "severity_distribution", "summary_stats", "confidence_histogram",
         "hourly_crash_rate", "hourly_rate_by_signature", "crash_timeline", "latest_crashes", "filter_options",
-        "assign_ids")},
+        "assign_ids", "repeated_uploads", "crash_bursts")},
     **{n: getattr(devices, n) for n in (
         "valid_snapshots", "classify_snapshots", "fault_log_to_crashes", "cpu_from_counters")},
     **{n: getattr(core_dumps, n) for n in ("scan_core_files", "detect_executable")},
