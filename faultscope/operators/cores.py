@@ -248,3 +248,35 @@ def resolve_signal_names(sidecar_rows: DataFrame, parsed: DataFrame) -> DataFram
         F.col("crash_signal").alias("name"),
     )
     return to_name.unionByName(to_number)
+
+
+def core_transcript_gaps(listing: DataFrame, transcripts: DataFrame, sidecars: DataFrame) -> DataFrame:
+    """Per crash-folder host: listed cores, and how many lack a transcript or a sidecar.
+
+    The host is the name of the folder holding the core.  Transcripts
+    whose core is not in the listing are counted for their host as
+    ``orphan_transcripts``.  Every join is on the unique core path, so a
+    host with a large share of all cores does not skew any task.
+    """
+    cores = scan_core_files(listing).select("path", basename(F.col("directory")).alias("host"))
+    have_transcript = transcripts.select(F.col("core_path").alias("path"), F.lit(True).alias("t")).dropDuplicates(
+        ["path"])
+    have_sidecar = sidecars.select(F.regexp_replace(F.col("path"), r"\.json$", "").alias("path"),
+                                   F.lit(True).alias("s")).dropDuplicates(["path"])
+    joined = cores.join(have_transcript, "path", "left").join(have_sidecar, "path", "left")
+    per_host = joined.groupBy("host").agg(
+        F.count(F.lit(1)).alias("cores"),
+        F.count_if(F.col("t").isNull()).alias("missing_transcript"),
+        F.count_if(F.col("s").isNull()).alias("missing_sidecar"),
+    )
+    orphans = (
+        transcripts.select(F.col("core_path").alias("path"), "host")
+        .join(cores.select("path"), "path", "left_anti")
+        .groupBy("host").agg(F.count(F.lit(1)).alias("orphan_transcripts"))
+    )
+    out = per_host.join(orphans, "host", "full")
+    return out.select(
+        "host",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
+          for c in ("cores", "missing_transcript", "missing_sidecar", "orphan_transcripts")],
+    )

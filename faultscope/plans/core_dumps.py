@@ -91,3 +91,9 @@ def enrich_signals(spark: SparkSession, folder: str) -> DataFrame:
 def resolve_signal_names(spark: SparkSession, folder: str) -> DataFrame:
     """Signal numbers to names and names to numbers."""
     return cores.resolve_signal_names(sidecar_rows(spark, folder), parsed_transcripts(spark, folder))
+
+
+def core_transcript_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Per host: listed cores missing a transcript or sidecar, and transcripts of unlisted cores."""
+    return cores.core_transcript_gaps(read_table(spark, folder, CORE_FILES), read_table(spark, folder, TRANSCRIPTS),
+                                      read_table(spark, folder, SIDECARS))

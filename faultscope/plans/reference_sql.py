@@ -313,7 +313,32 @@ with_mean AS (
 SELECT signature, hour, n, trailing_mean FROM with_mean WHERE n >= 5 AND n > 3.0 * trailing_mean
 """
 
+CORE_TRANSCRIPT_GAPS_SQL = f"""
+WITH cores AS (
+  SELECT path, regexp_extract(directory, '([^/]*)$', 1) AS host FROM ({SCAN_CORE_FILES_SQL})
+),
+per_host AS (
+  SELECT c.host, count(*) AS cores,
+         count(*) FILTER (WHERE t.core_path IS NULL) AS missing_transcript,
+         count(*) FILTER (WHERE s.core_path IS NULL) AS missing_sidecar
+  FROM cores c
+  LEFT JOIN (SELECT DISTINCT core_path FROM transcripts) t ON t.core_path = c.path
+  LEFT JOIN (SELECT DISTINCT regexp_replace(path, '\\.json$', '') AS core_path FROM sidecars) s ON s.core_path = c.path
+  GROUP BY c.host
+),
+orphans AS (
+  SELECT host, count(*) AS orphan_transcripts FROM transcripts
+  WHERE core_path NOT IN (SELECT path FROM cores) GROUP BY host
+)
+SELECT COALESCE(p.host, o.host) AS host, COALESCE(cores, 0)::BIGINT AS cores,
+       COALESCE(missing_transcript, 0)::BIGINT AS missing_transcript,
+       COALESCE(missing_sidecar, 0)::BIGINT AS missing_sidecar,
+       COALESCE(orphan_transcripts, 0)::BIGINT AS orphan_transcripts
+FROM per_host p FULL OUTER JOIN orphans o ON p.host = o.host
+"""
+
 REFERENCE_SQL: dict[str, str] = {
+    "core_transcript_gaps": CORE_TRANSCRIPT_GAPS_SQL,
     "repeated_uploads": REPEATED_UPLOADS_SQL,
     "crash_bursts": CRASH_BURSTS_SQL,
     "ingest_crash_log": INGEST_CRASH_LOG_SQL,

@@ -16,11 +16,12 @@ JOBS = {
         "assign_ids", "repeated_uploads", "crash_bursts")},
     **{n: getattr(devices, n) for n in (
         "valid_snapshots", "classify_snapshots", "fault_log_to_crashes", "cpu_from_counters")},
-    **{n: getattr(core_dumps, n) for n in ("scan_core_files", "detect_executable")},
+    **{n: getattr(core_dumps, n) for n in ("scan_core_files", "detect_executable", "core_transcript_gaps")},
     **{n: getattr(cause_model, n) for n in ("cause_probabilities", "common_causes")},
 }
 
-TABLES = ("crash_log", "snapshots", "fault_log", "cpu_counters", "core_files", "transcripts", "training_examples")
+TABLES = ("crash_log", "snapshots", "fault_log", "cpu_counters", "core_files", "transcripts", "training_examples",
+          "sidecars")
 
 
 @pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
