@@ -70,8 +70,12 @@ def train_cause_model(examples: DataFrame, text_col: str = "description", label_
 
 
 def save_model(model: DataFrame, path: str) -> None:
-    """Keep a trained model as a Parquet table at ``path`` (replacing any earlier model)."""
-    model.select("model_key", "cause", "trained", "examples").write.mode("overwrite").parquet(path)
+    """Keep a trained model as a Parquet table at ``path``.
+
+    An existing table at ``path`` is never replaced (the write fails
+    instead); keep each trained version in its own folder.
+    """
+    model.select("model_key", "cause", "trained", "examples").write.mode("errorifexists").parquet(path)
 
 
 def load_model(spark: SparkSession, path: str) -> DataFrame:
