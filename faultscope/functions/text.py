@@ -90,3 +90,31 @@ def contains_ci(haystack: Column, needle: str) -> Column:
 
 def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
+
+
+# Java writes doubles from 1e7 on in scientific notation; the usual text (as
+# Python and SQL engines print it) keeps plain digits up to 1e16.
+_PLAIN_LIMITS = (1e7, 1e16)
+
+
+def double_text(col: Column | str) -> Column:
+    """A double as its usual text: shortest digits, plain (not scientific) below 1e16.
+
+    The value is bound once (through a one-element ``transform``), so an
+    expensive input expression is not repeated in the generated code.
+    """
+
+    def render(value: Column) -> Column:
+        parts = F.split(F.abs(value).cast("string"), "E")
+        digits = F.translate(F.get(parts, 0), ".", "")
+        exponent = F.get(parts, 1).cast("int")
+        short = F.length(digits) <= exponent + 1
+        whole = F.when(short, F.rpad(digits, exponent + 1, "0")).otherwise(
+            F.substring(digits, F.lit(1), exponent + 1))
+        fraction = F.when(short, F.lit("0")).otherwise(F.substring(digits, exponent + 2, F.length(digits)))
+        sign = F.when(value < 0, F.lit("-")).otherwise(F.lit(""))
+        low, high = _PLAIN_LIMITS
+        in_range = (F.abs(value) >= F.lit(low)) & (F.abs(value) < F.lit(high))
+        return F.when(in_range, F.concat(sign, whole, F.lit("."), fraction)).otherwise(value.cast("string"))
+
+    return F.get(F.transform(F.array(_c(col)), render), 0)

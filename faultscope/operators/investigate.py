@@ -12,7 +12,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType
 
+from faultscope.functions import text
 from faultscope.operators.ordering import positions, running_max_before
 
 ALL = "All"
@@ -154,15 +156,34 @@ def filter_crashes(graded: DataFrame, fault_type: str = ALL, severity: str = ALL
     return graded.filter(filter_condition(fault_type, severity))
 
 
+# Separator of column texts in the search: a match cannot span two columns.
+_SEARCH_SEPARATOR = "\u0000"
+
+
+def _column_text(field) -> Column:
+    """A column's usual text: doubles in plain digits, other types cast to text."""
+    if isinstance(field.dataType, (DoubleType, FloatType)):
+        return text.double_text(F.col(field.name))
+    return F.col(field.name).cast("string")
+
+
 def search_condition(df: DataFrame, term: str) -> Column:
-    """Case-insensitive literal substring test over the full text of every column."""
+    """Case-insensitive literal substring test over the full text of every column.
+
+    The column texts are joined with a separator no term contains, so one
+    lower-casing and one substring test cover the row; null columns are
+    skipped and never match.
+    """
     if term == "":
         return F.lit(True)
     needle = F.lit(term.lower())
-    cond = F.lit(False)
-    for name in df.columns:
-        cond = cond | F.coalesce(F.contains(F.lower(F.col(name).cast("string")), needle), F.lit(False))
-    return cond
+    texts = [_column_text(f) for f in df.schema.fields]
+    if _SEARCH_SEPARATOR in term:
+        cond = F.lit(False)
+        for value in texts:
+            cond = cond | F.coalesce(F.contains(F.lower(value), needle), F.lit(False))
+        return cond
+    return F.contains(F.lower(F.concat_ws(_SEARCH_SEPARATOR, *texts)), needle)
 
 
 def search_crashes(crashes: DataFrame, term: str) -> DataFrame:

@@ -219,3 +219,29 @@ with_mean AS (
 )
 SELECT signature, hour, n, trailing_mean FROM with_mean WHERE n >= 5 AND n > 3.0 * trailing_mean
 """
+
+
+# Columns of a typed crash row, searched as text.
+_ROW_COLUMNS = (
+    "record_seq", "host", "received_at", "timestamp", "event_time", "fault_type", "file", "line", "cpu_usage",
+    "mem_usage", "probable_cause", "severity", "solution_hint", "confidence", "backtrace", "solution",
+    "ml_prediction",
+)
+
+
+def search_crashes_sql(term: str) -> str:
+    """Crashes whose any column, as text, contains ``term`` ignoring case."""
+    needle = quoted(term.lower())
+    test = " OR ".join(f"COALESCE(contains(lower(CAST({c} AS VARCHAR)), {needle}), false)" for c in _ROW_COLUMNS)
+    return f"SELECT record_seq, fault_type FROM ({CRASH_ROWS_SQL}) WHERE {test}"
+
+
+SEARCH_CRASHES_SQL = search_crashes_sql("segmentation")
+
+FILTER_CRASHES_SQL = f"""
+SELECT record_seq, fault_type, rule_severity AS severity, rule_confidence AS confidence FROM ({GRADED_SQL})
+"""
+
+FILTER_COVERAGE_SQL = f"""
+SELECT count(*)::BIGINT AS passing, count(*)::BIGINT AS total FROM ({GRADED_SQL})
+"""

@@ -23,7 +23,10 @@ from faultscope.plans.crash_log_sql import (
     LATEST_CRASHES_SQL,
     LOAD_RISK_LEVEL_SQL,
     OVERVIEW_KPIS_SQL,
+    FILTER_COVERAGE_SQL,
+    FILTER_CRASHES_SQL,
     REPEATED_UPLOADS_SQL,
+    SEARCH_CRASHES_SQL,
     SEVERITY_DISTRIBUTION_SQL,
     SUMMARY_STATS_SQL,
 )
@@ -44,6 +47,9 @@ from faultscope.plans.cause_model_sql import (
 )
 
 REFERENCE_SQL: dict[str, str] = {
+    "search_crashes": SEARCH_CRASHES_SQL,
+    "filter_crashes": FILTER_CRASHES_SQL,
+    "filter_coverage": FILTER_COVERAGE_SQL,
     "core_transcript_gaps": CORE_TRANSCRIPT_GAPS_SQL,
     "repeated_uploads": REPEATED_UPLOADS_SQL,
     "crash_bursts": CRASH_BURSTS_SQL,

@@ -13,7 +13,8 @@ JOBS = {
         "ingest_crash_log", "coerce_fields", "load_risk_level", "analyze_crashes", "fleet_triage_summary",
         "overview_kpis", "fault_distribution", "severity_distribution", "summary_stats", "confidence_histogram",
         "hourly_crash_rate", "hourly_rate_by_signature", "crash_timeline", "latest_crashes", "filter_options",
-        "assign_ids", "repeated_uploads", "crash_bursts")},
+        "assign_ids", "repeated_uploads", "crash_bursts", "search_crashes", "filter_crashes",
+        "filter_coverage")},
     **{n: getattr(devices, n) for n in (
         "valid_snapshots", "classify_snapshots", "fault_log_to_crashes", "cpu_from_counters")},
     **{n: getattr(core_dumps, n) for n in ("scan_core_files", "detect_executable", "core_transcript_gaps")},
@@ -31,3 +32,14 @@ def test_job_matches_reference(spark, tables, name):
     want = duck_rows(REFERENCE_SQL[name], tables, TABLES)
     assert len(got) == len(want)
     assert_same_rows(got, want, df.columns)
+
+
+@pytest.mark.parametrize("term", ["SIGSEGV", "0x4", "2026-04-01 1", "95.0", "é", ""])
+def test_search_matches_reference_for_other_terms(spark, tables, term):
+    from faultscope.plans.crash_log_sql import search_crashes_sql
+
+    df = crash_log.search_crashes(spark, tables, term)
+    got = [r.asDict() for r in df.collect()]
+    want = duck_rows(search_crashes_sql(term), tables, TABLES)
+    assert len(got) == len(want)
+    assert_same_rows(got, want, df.columns)
