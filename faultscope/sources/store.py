@@ -46,7 +46,8 @@ def stored_rows(analysed: DataFrame, start_after: int = 0) -> DataFrame:
     signature = F.col("signature") if "signature" in rows.columns else F.lit(None).cast("string")
     return numbered.select(
         "id", "record_seq", F.to_date("event_time").alias("event_date"), "timestamp", "event_time",
-        "fault_type", "file", "line", "cpu_usage", "mem_usage", signature.alias("signature"), "probable_cause", "severity",
+        "fault_type", "file", "line", "cpu_usage", "mem_usage", signature.alias("signature"), "probable_cause",
+        "severity",
         "solution_hint", "confidence", "backtrace", F.col("solution").alias("proposed_solution"),
         "ml_prediction",
     )
