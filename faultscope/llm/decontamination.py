@@ -31,7 +31,7 @@ class Suite:
 
     def __init__(self, item_ids: list, texts: list[str]) -> None:
         self.ids = item_ids
-        hashes, offsets = words.word_hashes([t.encode("utf-8", "surrogatepass") for t in texts], lower=True)
+        hashes, offsets = words.word_hashes([t.lower().encode("utf-8", "surrogatepass") for t in texts])
         self.items = [hashes[a:b] for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
         place, seed = words.sequences(hashes, offsets, SEED_WORDS)
         item = np.searchsorted(offsets, place, side="right") - 1
@@ -59,8 +59,8 @@ class Suite:
         return likely[exact], key[exact]
 
     def search(self, texts: list[bytes]) -> list[list[dict]]:
-        """The items found in each text, with the best score and its place."""
-        hashes, offsets = words.word_hashes(texts, lower=True)
+        """The items found in each lower-cased text, with the best score and its place."""
+        hashes, offsets = words.word_hashes(texts)
         place, seeds = words.sequences(hashes, offsets, SEED_WORDS)
         hit, key = self.hits(seeds)
         uses = self.uses[key]
@@ -126,8 +126,8 @@ def _counter(suite: Suite) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.Dat
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(len(suite.keys), np.int64)
         for batch in batches:
-            for _, texts in words.pieces(batch["text"]):
-                _, seeds = words.sequences(*words.word_hashes(texts, lower=True), SEED_WORDS)
+            for _, texts in words.pieces(batch["text"].str.lower()):
+                _, seeds = words.sequences(*words.word_hashes(texts), SEED_WORDS)
                 total += np.bincount(suite.hits(seeds)[1], minlength=len(total))
         seed = np.flatnonzero(total)
         yield pd.DataFrame({"seed": seed, "n": total[seed]})
@@ -138,7 +138,7 @@ def _counter(suite: Suite) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.Dat
 def _found(suite: Suite) -> Column:
     @F.pandas_udf(_FOUND)
     def search(texts: pd.Series) -> pd.Series:
-        return pd.Series([items for _, piece in words.pieces(texts) for items in suite.search(piece)], dtype=object)
+        return pd.Series([items for _, piece in words.pieces(texts.str.lower()) for items in suite.search(piece)], dtype=object)
 
     return search("text")
 
