@@ -82,6 +82,11 @@ def sequences(hashes: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.
     return starts, _span_hashes(hashes, starts, starts + length, _WORD_BASE)
 
 
+def spans(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of the words from each start to before its end."""
+    return _span_hashes(hashes, starts, ends, _WORD_BASE)
+
+
 def whole_texts(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Hash of each text's complete word sequence."""
     return _span_hashes(hashes, offsets[:-1], offsets[1:], _WORD_BASE)
