@@ -21,17 +21,24 @@ def word_count(text: Column | str) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Fix ``df`` in the shared folder named by ``spark.checkpoint.dir`` and cut its lineage.
+def shared_folder(spark: SparkSession) -> str:
+    """Folder that the driver and all executors see, as named by ``spark.checkpoint.dir``.
 
-    Later stages then read the same rows even after executors are lost.  A
-    session without that setting (a test on one machine) gets a new
+    A session without that setting (a test on one machine) gets a new
     temporary folder.
     """
-    context = df.sparkSession.sparkContext
+    context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        shared = df.sparkSession.conf.get("spark.checkpoint.dir", None)
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="corpus-checkpoints-"))
+        context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="corpus-"))
+    return context.getCheckpointDir()
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Fix ``df`` in the shared folder and cut its lineage.
+
+    Later stages then read the same rows even after executors are lost.
+    """
+    shared_folder(df.sparkSession)
     return df.checkpoint()
 
 

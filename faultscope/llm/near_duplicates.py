@@ -178,9 +178,10 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     """Group documents whose shingle sets overlap by at least ``percent`` of their union.
 
     Needs ``doc_id`` and ``text``; other columns are not read.  One row per
-    row of ``docs``: ``doc_id``, ``text_hash``, ``n_shingles`` and
-    ``component_id``, the smallest id that links lead to.  Null texts and
-    texts without words are empty and linked with nothing.  A null id counts
+    row of ``docs``: ``doc_id``, ``text_hash``, ``n_shingles``,
+    ``component_id`` (the smallest id that links lead to) and ``component``
+    (a number of its own for each component).  Null texts and texts without
+    words are empty and linked with nothing; their component is null.  A null id counts
     only where a component has no other.  An empty table gives no rows.
     """
     docs = docs.select("doc_id", "text", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"))
@@ -198,15 +199,31 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
         "set_id", "doc_id", F.coalesce("root", "set_id").alias("root")
     )
     lowest = nodes.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    grouped = nodes.join(lowest, "root").select("set_id", "component_id")
+    grouped = nodes.join(lowest, "root").select("set_id", "component_id", F.col("root").alias("component"))
     return signed.join(grouped, "set_id", "left").select(
         "doc_id",
         "text_hash",
         "n_shingles",
         F.when(F.col("set_id").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
+        "component",
     )
 
 
+def drop_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
+    """One row of ``docs`` for each near-duplicate group: the one with the smallest ``doc_id``.
+
+    Columns are unchanged.  Rows without words are no one's duplicates and
+    all stay; of rows that repeat both id and text one stays.
+    """
+    groups = near_duplicates(docs, percent).where("component is not null")
+    first = F.min(F.struct(F.col("doc_id").isNull(), F.coalesce("doc_id", F.lit(-1)).alias("id"), "text_hash")).alias("first")
+    chosen = groups.groupBy("component").agg(first).select("first.id", "first.text_hash")
+    text = F.coalesce("text", F.lit(""))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.coalesce("doc_id", F.lit(-1)).alias("id"), F.xxhash64(text).alias("text_hash"))
+    kept = rows.join(chosen, ["id", "text_hash"]).dropDuplicates(["id", "text_hash"]).select("row.*")
+    return kept.union(docs.where(~text.rlike(frames.WORD)))
+
+
 def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document at 85 percent overlap, and whether the document stays."""
     groups = near_duplicates(frames.read(spark, folder, "documents"), percent=85)
