@@ -1,11 +1,10 @@
 """Rule catalogs used by the triage jobs.
 
 Every catalog is plain data: keys, order, numbers and short labels decide
-classifications and must stay as they are; the longer sentences (causes,
-hints, actions) are this library's own wording.  Each catalog is small and
+classifications; the sentences tell a triager where to look and what to do.  Each catalog is small and
 fixed, so jobs turn it into literal column expressions (``when`` chains and
 literal maps) that stay inside whole-stage code generation instead of joins.
-Callers may pass their own catalog with the same shape.
+The triage operators take other catalogs of the same shape as arguments.
 """
 
 from __future__ import annotations
@@ -31,75 +30,75 @@ class Signature:
 SIGNATURES: tuple[Signature, ...] = (
     Signature(
         "SIGSEGV/NullPtr", 4, 0.92, "Memory",
-        "Bad pointer or null pointer dereference",
-        "Initialise every pointer before use, prefer owning smart pointers and check index bounds.",
-        ("Guard each dereference with a null check",
-         "Tie resource lifetime to scope (RAII)",
-         "Check array and buffer bounds",
-         "Run static analysis on the module"),
+        "The process touched an address that it does not own, most often close to zero",
+        "Print the faulting instruction and its registers: a small address means a missing object, a wild one a stale pointer.",
+        ("Find out in frame 0 which variable held the bad address",
+         "Follow that variable up the stack to the call that should have set it",
+         "Reject the missing value where it enters the module",
+         "Keep the input that led here as a regression test"),
     ),
     Signature(
         "SIGFPE/DivZero", 3, 0.88, "Logic",
-        "Division by zero in integer or floating-point arithmetic",
-        "Test every divisor for zero and assert preconditions in numeric code.",
-        ("Validate each denominator before dividing",
-         "Fall back to floating-point where it is safe",
-         "Add overflow checks to the arithmetic"),
+        "An integer division ran with a divisor of zero",
+        "Look at the operands in frame 0 and ask which reading or setting was zero that should never be.",
+        ("Trace where the zero came from: configuration, sensor or empty list",
+         "Decide what the result should be in that case and return it early",
+         "Add the zero case to the unit tests of the formula"),
     ),
     Signature(
         "StackOverflow", 4, 0.85, "Memory",
-        "Runaway recursion or an oversized stack frame",
-        "Rewrite deep recursion as loops, raise the stack limit and move big locals to the heap.",
-        ("Rewrite the recursion as iteration",
-         "Raise the stack size in the linker script",
-         "Move large buffers to the heap",
-         "Track stack usage at run time"),
+        "The thread used up its stack",
+        "Count how often the same functions repeat in the backtrace; without repeats, one frame is too big.",
+        ("Name the cycle of functions that repeats in the backtrace",
+         "Give that cycle a depth limit and an error for deeper input",
+         "Take arrays of several kilobytes off the stack",
+         "Measure the deepest stack use in the load test"),
     ),
     Signature(
         "HeapCorrupt", 4, 0.90, "Memory",
-        "Heap misuse such as double free, use after free or overflow",
-        "Build with AddressSanitizer and replace manual allocation with containers or smart pointers.",
-        ("Switch to smart pointers",
-         "Allocate from fixed memory pools",
-         "Turn on AddressSanitizer",
-         "Prefer static allocation where the size is known"),
+        "The allocator found its own records damaged",
+        "The crash shows the victim, not the culprit: repeat the run with an address sanitizer to catch the first bad write.",
+        ("Reproduce the crash with an address sanitizer build",
+         "Compare sizes at the allocation and at the write that it reports",
+         "Check who frees the block, and whether two owners do",
+         "Search the crash history for other victims of the same build"),
     ),
     Signature(
         "Assert/Abort", 2, 0.80, "Logic",
-        "Broken invariant or explicit abort",
-        "Review the failing condition and validate inputs before critical operations.",
-        ("Validate every external input",
-         "State pre- and postconditions as contracts",
-         "Add a watchdog timer",
-         "Add a recovery path for the failure"),
+        "The program stopped itself because a condition that it relies on was false",
+        "The message before the abort names the condition; work out which caller broke it.",
+        ("Read the condition and its values from the last log lines",
+         "Find the caller that passed the state on",
+         "Turn the abort into an error reply if outside data can trigger it",
+         "Keep the check if only a bug can trigger it"),
     ),
     Signature(
         "Deadlock", 3, 0.75, "System",
-        "Threads waiting on each other's locks",
-        "Acquire locks in one fixed order, take several at once atomically and time out lock waits.",
-        ("Take multiple mutexes in one scoped lock",
-         "Define a global lock order",
-         "Detect deadlocks at run time",
-         "Use lock-free structures where possible"),
+        "Threads hold locks that other waiting threads need",
+        "List the stacks of all threads and note for each which lock it waits for and which it holds.",
+        ("Draw the circle of waiting threads from their stacks",
+         "Make the rarer code path take its locks in the order of the common one",
+         "Release locks before calling into other modules",
+         "Log waits of more than a second with the lock's name"),
     ),
 )
 
 # The signature given to a crash that matches none of SIGNATURES.
 UNKNOWN_SIGNATURE = Signature(
     "Unknown", 1, 0.30, "Unknown",
-    "No known signature matched; the crash needs manual analysis",
-    "Open the core in a debugger, print the backtrace and registers, and read the system log.",
-    ("Debug the crash by hand",
-     "Read the system logs",
-     "Analyse the core dump",
-     "Review recent code changes"),
+    "None of the rules knows this crash",
+    "Check first whether other devices report the same text; a shared one deserves a rule of its own.",
+    ("Search the crash history for the same text",
+     "Compare the software versions of the devices concerned",
+     "Open one core and note the top three functions",
+     "Write a rule once the cause is known"),
 )
 
 # Solutions offered for a crash type that no signature pattern contains.
 SIGNATURE_DEFAULT_SOLUTIONS: tuple[str, ...] = (
-    "Handle errors thoroughly",
-    "Monitor the system",
-    "Add watchdog timers",
+    "Collect a core dump of the next occurrence",
+    "Note what the device was doing in the minute before",
+    "Ask the owners of the crashing program",
 )
 
 # Load-based confidence boosts: category, load column, threshold, added
@@ -134,98 +133,98 @@ class Playbook:
 PLAYBOOK: tuple[Playbook, ...] = (
     Playbook(
         "SIGSEGV/NullPtr", "HIGH",
-        ("Check pointers for null before dereferencing them",
-         "Assert pointer validity in debug builds",
-         "Manage ownership with RAII and smart pointers"),
-        ("Use owning smart pointers throughout",
-         "Validate all inputs at module boundaries",
-         "Run static analysis in continuous integration",
-         "Test debug builds under AddressSanitizer"),
-        ("Enable the memory protection unit",
-         "Recover from bad pointers with a watchdog",
-         "Check bounds inside the embedded allocator",
-         "Validate critical pointers redundantly"),
+        ("Read the bad address and the variable behind it from the core",
+         "Return an error where the object can be missing",
+         "Ship the fix to the devices that crash most"),
+        ("Make functions that may find nothing say so in their return type",
+         "Turn on compiler warnings for unchecked results",
+         "Feed truncated and empty messages to the parsers in nightly tests",
+         "Review places that keep pointers into containers"),
+        ("Leave the first page unmapped so that such accesses always trap",
+         "Save the fault address and program counter across the restart",
+         "Restart only the task concerned if the system allows it",
+         "Count restarts and stay in a safe mode after the third"),
         "2-4 hours",
-        "Unit tests of pointer handling and integration tests with invalid input",
+        "Replay the recorded input and one message with each optional field missing",
     ),
     Playbook(
         "SIGFPE/DivZero", "MEDIUM",
-        ("Check divisors for zero before dividing",
-         "Fall back to floating-point division where safe",
-         "Validate denominators of every division"),
-        ("Route arithmetic through a checked math library",
-         "Specify numeric functions by contract",
-         "Validate the range of every numeric input"),
-        ("Prefer fixed-point arithmetic",
-         "Validate the floating-point unit at start-up",
-         "Detect arithmetic overflow in the math library"),
+        ("Find the divisor in frame 0",
+         "Skip the calculation while its input is zero",
+         "Tell operators which setting must not be zero"),
+        ("Refuse zero when the setting is saved",
+         "Give rates and averages a defined value for no samples",
+         "Test formulas with zero, one and the largest value"),
+        ("Check whether the processor traps or silently returns a value",
+         "Treat a sensor that reads exactly zero for long as failed",
+         "Keep the last good result while the input is invalid"),
         "1-2 hours",
-        "Boundary-value tests of all arithmetic",
+        "Run the calculation on zero and on an empty list of samples",
     ),
     Playbook(
         "StackOverflow", "CRITICAL",
-        ("Replace recursion with loops",
-         "Shrink stack frames",
-         "Raise the stack size in the linker script"),
-        ("Monitor stack usage",
-         "Allocate large structures on the heap",
-         "Set stack limits per task"),
-        ("Protect the stack with the memory protection unit",
-         "Place stack canaries",
-         "Give interrupts their own stack",
-         "Count stack usage with hardware counters"),
+        ("Name the functions that repeat in the backtrace",
+         "Reject input that nests deeper than any real document",
+         "Double the thread's stack until the fix is out"),
+        ("Let the compiler report frames above one kilobyte",
+         "Walk trees with an explicit list of open nodes",
+         "Record the deepest stack use of every release"),
+        ("Fill stacks with a pattern at start and measure what is left",
+         "Put an inaccessible page below each task's stack",
+         "Keep interrupt handlers free of local buffers",
+         "Work out the worst call chain of each task from the map file"),
         "4-8 hours",
-        "Stack usage analysis and worst-case timing tests",
+        "Feed input nested a thousand levels deep and watch the stack's low mark",
     ),
     Playbook(
         "HeapCorrupt", "CRITICAL",
-        ("Stop using C allocation calls in C++ code",
-         "Hold memory in smart pointers and containers",
-         "Build with address and undefined-behaviour sanitizers"),
-        ("Allocate from dedicated memory pools",
-         "Prefer static allocation where possible",
-         "Detect heap corruption at run time",
-         "Defragment long-lived heaps"),
-        ("Keep the heap in a protected memory region",
-         "Check heap integrity periodically",
-         "Separate the heap of critical allocations",
-         "Monitor memory access patterns"),
+        ("Run the failing scenario with an address sanitizer",
+         "Roll back the latest change to buffer handling if crashes began with it",
+         "Keep several cores, as each may show another victim"),
+        ("Pass lengths along with buffers",
+         "Give each object one owner that frees it",
+         "Fuzz the code that copies received data",
+         "Run one test device in ten with heap checks on"),
+        ("Let the allocator put known values around each block",
+         "Check those values when the system is idle",
+         "Keep calibration data out of the heap",
+         "Reboot at a planned time rather than run on a damaged heap"),
         "6-12 hours",
-        "Leak tests, heap stress tests and memory checker runs",
+        "Let the sanitizer build run the full scenario overnight",
     ),
     Playbook(
         "Deadlock", "HIGH",
-        ("Take multiple locks together in one scoped lock",
-         "Follow one lock order everywhere",
-         "Put a timeout on every lock wait"),
-        ("Detect deadlocks automatically",
-         "Use lock-free data structures where possible",
-         "Apply priority inheritance",
-         "Analyse thread interactions with tooling"),
-        ("Use the real-time OS locking primitives",
-         "Apply the priority ceiling protocol",
-         "Recover from deadlocks automatically",
-         "Use hardware-assisted locking"),
+        ("Save the stacks of all threads before restarting",
+         "Restart the hung service",
+         "Turn off the feature that takes the second lock, if it can wait"),
+        ("Write down the order in which locks may be taken",
+         "Hold no lock during network or disk access",
+         "Hand work over through queues instead of shared state",
+         "Run the thread sanitizer on the integration tests"),
+        ("Let the watchdog expect a sign of life from every task",
+         "Store which task missed it before the reset",
+         "Choose mutexes that lend the waiting task's priority",
+         "Never wait for a lock inside an interrupt"),
         "4-6 hours",
-        "Multi-threaded stress tests and deadlock detection checks",
+        "Run both code paths against each other for an hour with random delays",
     ),
 )
 
 # Proposal for a crash type that is not a playbook key.
 PLAYBOOK_DEFAULT = Playbook(
     "", "UNKNOWN",
-    ("Handle errors thoroughly", "Add logging and monitoring"),
-    ("Look for the same pattern elsewhere in the code", "Program defensively"),
-    ("Monitor the system", "Recover with a watchdog"),
+    ("Group the crash with others of the same text", "Get a core from one of the devices"),
+    ("Add the missing context to the crash message", "Write a playbook entry when the cause is found"),
+    ("Check power supply and temperature at the time", "Compare with devices of the same batch"),
     "2-4 hours",
-    "General system tests and code review",
+    "Repeat the last recorded actions on a test device",
 )
 
 # Immediate actions for a crash type that is not a playbook key.
 QUICK_FIX_DEFAULT: tuple[str, ...] = (
-    "Add error checks",
-    "Log the failure",
-    "Program defensively",
+    "Restart the program and watch whether the crash returns",
+    "Save the log of the last ten minutes",
+    "Report the crash text to the owning team",
 )
 
 # Embedded-system impact classes, chosen by case-sensitive substring in
@@ -239,75 +238,72 @@ IMPACT_DEFAULT_CLASS = "default"
 
 # One impact note per class.
 IMPACT_NOTES = {
-    "memory": "High embedded impact: memory corruption can destabilise the whole device; "
-              "use protected memory regions or an external watchdog to recover.",
-    "stack": "Critical on embedded targets with little stack: monitor stack use and "
-             "guard against overflow.",
-    "deadlock": "System-wide impact: a deadlock can freeze the device; use priority "
-                "inheritance and detect deadlocks.",
-    "default": "Usual embedded practice applies: recover gracefully and monitor the system.",
+    "memory": "Data on the device can no longer be trusted: restart it and compare stored settings with the server's.",
+    "stack": "Neighbouring tasks may have been overwritten: restart the whole device, not just the program.",
+    "deadlock": "The device looks alive but does no work: only a watchdog or a person will notice.",
+    "default": "The program is down until it is restarted; other parts of the device go on.",
 }
 
 # Four embedded recommendations per impact class, in order.
 EMBEDDED_RECOMMENDATIONS = {
-    "memory": ("Enable the memory protection unit",
-               "Allocate dynamically only from memory pools",
-               "Monitor memory access patterns",
-               "Validate critical memory redundantly"),
-    "stack": ("Turn on stack overflow protection",
-              "Give each context its own stack",
-              "Monitor stack usage",
-              "Size stacks explicitly in the linker script"),
-    "deadlock": ("Apply the priority inheritance protocol",
-                 "Use the real-time OS synchronisation primitives",
-                 "Detect and recover from deadlocks",
-                 "Use lock-free algorithms where possible"),
-    "default": ("Add a hardware watchdog timer",
-                "Monitor system health",
-                "Design with redundancy",
-                "Add error recovery paths"),
+    "memory": ("Compare checksums of stored settings at every start",
+               "Reserve fixed buffers for messages of known size",
+               "Log free memory once an hour",
+               "Mark code and constants read-only"),
+    "stack": ("Report each task's unused stack with the daily status",
+              "Leave a quarter of every stack free in the worst test",
+              "Ban recursion in code that handles interrupts",
+              "Recheck stack sizes after each compiler update"),
+    "deadlock": ("Feed the watchdog from the main loop only when all tasks report",
+                 "Keep a ring buffer of the last lock operations",
+                 "Set an upper limit for every wait",
+                 "Test with the slowest storage card in use"),
+    "default": ("Keep the reason of the last restart where it survives power loss",
+                "Upload cores when the device is back on the network",
+                "Delay restarts a little longer after each crash",
+                "Send the firmware version with every report"),
 }
 
 # System impact sentences for loads above 90 percent.
-CPU_WARNING = "CRITICAL: high CPU usage points to system overload"
-MEM_WARNING = "CRITICAL: high memory usage points to memory exhaustion"
+CPU_WARNING = "The processor was saturated, so timeouts around this crash may be its effect, not its cause."
+MEM_WARNING = "Memory was nearly full, so look for failed allocations before this crash."
 
 
 # Seed keys of the cause model, in order, with the short label that starts
 # each seed cause ("<label> - <detail>").
 SEED_MODEL: tuple[tuple[str, str, str], ...] = (
-    ("segmentation fault", "Memory access violation", "null pointer dereference or buffer overrun"),
-    ("division by zero", "Arithmetic error", "a mathematical operation divided by zero"),
-    ("illegal instruction", "CPU instruction error", "an invalid or unsupported opcode"),
-    ("stack overflow", "Stack exhaustion", "unbounded recursion or oversized locals"),
-    ("heap corruption", "Memory management error", "buffer overrun or use after free"),
-    ("deadlock", "Synchronization error", "threads wait on each other in a cycle"),
-    ("assertion failure", "Logic error", "a runtime assertion failed"),
-    ("bus error", "Memory alignment error", "an unaligned memory access"),
+    ("segmentation fault", "Memory access violation", "an address outside the process was read or written"),
+    ("division by zero", "Arithmetic error", "a divisor was zero"),
+    ("illegal instruction", "CPU instruction error", "the processor met bytes that are no code for it"),
+    ("stack overflow", "Stack exhaustion", "calls nested deeper than the stack allows"),
+    ("heap corruption", "Memory management error", "the allocator's records were overwritten"),
+    ("deadlock", "Synchronization error", "no thread could get the lock it waited for"),
+    ("assertion failure", "Logic error", "a condition that the code relies on was false"),
+    ("bus error", "Memory alignment error", "the address did not fit the size of the access"),
 )
 
 # Model solutions, keyed by the exact cause text they are looked up with.
 MODEL_SOLUTIONS = {
     "Memory access violation": (
-        "Check pointers for null before dereferencing them",
-        "Hold objects in smart pointers",
-        "Check bounds on every array access",
-        "Run the program under a memory checker",
+        "Look up the faulting address in the core's memory map",
+        "Find the last write to the pointer",
+        "Repeat the run under an address sanitizer",
+        "Check what changed in that module since the last good release",
     ),
     "Arithmetic error": (
-        "Check divisors for zero",
-        "Use floating-point arithmetic where it fits",
-        "Validate parameters before computing",
+        "Print the operands of the failing instruction",
+        "Find the input that made the divisor zero",
+        "Define the result for that input",
     ),
     "Stack exhaustion": (
-        "Look for recursion without a base case",
-        "Move large frames to the heap",
-        "Raise the stack limit if needed",
-        "Replace recursion with iteration",
+        "Count repeated functions in the backtrace",
+        "Limit the depth of nested input",
+        "Look for large local arrays",
+        "Compare the thread's stack size with the default",
     ),
 }
 # Advice for a predicted cause with no entry in MODEL_SOLUTIONS.
-MODEL_GENERIC_SOLUTION = "Investigate with a debugger and review the code"
+MODEL_GENERIC_SOLUTION = "Compare the crash with earlier ones of the same cause"
 MODEL_UNKNOWN_CAUSE = "Unknown cause"
 
 # Words the keyword extractor drops besides words of two bytes or fewer.
@@ -328,32 +324,32 @@ class SignalPattern:
 
 # Signal patterns in order: name, signal number, severity.
 SIGNAL_PATTERNS: tuple[SignalPattern, ...] = (
-    SignalPattern("SIGSEGV", 11, 4, "Segmentation fault: invalid memory access",
-                  "Validate pointer accesses and array bounds"),
-    SignalPattern("SIGFPE", 8, 3, "Floating-point exception such as division by zero",
-                  "Check divisors before dividing"),
-    SignalPattern("SIGILL", 4, 3, "Illegal instruction: invalid CPU operation",
-                  "Check the instruction encoding and CPU compatibility"),
-    SignalPattern("SIGABRT", 6, 2, "Abort: abnormal termination",
-                  "Look for unhandled exceptions and failed assertions"),
-    SignalPattern("SIGBUS", 7, 4, "Bus error: misaligned memory access",
-                  "Check memory alignment requirements"),
-    SignalPattern("SIGPIPE", 13, 1, "Broken pipe: write to a closed pipe",
-                  "Handle pipe errors"),
-    SignalPattern("SIGTERM", 15, 1, "Termination request",
-                  "Look for an external termination signal"),
-    SignalPattern("SIGINT", 2, 1, "Interrupt from the keyboard",
-                  "Handle interrupt signals gracefully"),
-    SignalPattern("Stack Overflow", 11, 4, "Stack memory exhausted",
-                  "Limit recursion depth or enlarge the stack"),
-    SignalPattern("Heap Corruption", 11, 4, "Heap memory corrupted",
-                  "Look for buffer overruns and double frees"),
-    SignalPattern("Null Pointer", 11, 4, "Null pointer dereferenced",
-                  "Check pointers for null before use"),
-    SignalPattern("Use After Free", 11, 4, "Freed memory accessed",
-                  "Track object lifetimes or use smart pointers"),
+    SignalPattern("SIGSEGV", 11, 4, "The kernel refused a memory access",
+                  "Compare the fault address with the memory map"),
+    SignalPattern("SIGFPE", 8, 3, "An arithmetic instruction had no valid result",
+                  "Inspect the operands of the failing instruction"),
+    SignalPattern("SIGILL", 4, 3, "The processor could not decode an instruction",
+                  "Check that the binary was built for this processor"),
+    SignalPattern("SIGABRT", 6, 2, "The program gave up by itself",
+                  "Read its last message before the abort"),
+    SignalPattern("SIGBUS", 7, 4, "Memory behind a valid address could not be reached",
+                  "Look for a mapped file that was truncated"),
+    SignalPattern("SIGPIPE", 13, 1, "The reader of a pipe or socket had gone",
+                  "Find out why the other side closed first"),
+    SignalPattern("SIGTERM", 15, 1, "Another process asked this one to end",
+                  "See which service manager or script sent it"),
+    SignalPattern("SIGINT", 2, 1, "Someone pressed the interrupt key",
+                  "No crash unless cleanup failed"),
+    SignalPattern("Stack Overflow", 11, 4, "The access hit the guard page below the stack",
+                  "Compare the stack pointer with the stack's limits"),
+    SignalPattern("Heap Corruption", 11, 4, "The allocator followed a damaged link",
+                  "Find the first bad write with a sanitizer"),
+    SignalPattern("Null Pointer", 11, 4, "The address was within the first page",
+                  "See which member was read from the missing object"),
+    SignalPattern("Use After Free", 11, 4, "The block belonged to someone else by then",
+                  "Find the code that freed it"),
 )
-SIGNAL_UNKNOWN = SignalPattern("Unknown", 0, 1, "Unknown signal", "Investigate the core dump by hand")
+SIGNAL_UNKNOWN = SignalPattern("Unknown", 0, 1, "No pattern covers this signal", "Look the number up in the system's manual")
 
 # Linux signal names for numbers 1 to 31, in number order.
 LINUX_SIGNAL_NAMES: tuple[str, ...] = (
@@ -403,20 +399,20 @@ FAULT_CATEGORY_UNKNOWN = ("Unknown", 2, 0)
 
 # Description and hint for categories 0-11; ids from 12 share the defaults.
 FAULT_CATEGORY_TEXT: tuple[tuple[str, str], ...] = (
-    ("Write through an invalid pointer", "Check pointers before use"),
-    ("Integer divided by zero", "Check divisors before dividing"),
-    ("Jump to an invalid instruction", "Check function pointers and code integrity"),
-    ("Unbounded recursion", "Bound recursion depth"),
-    ("Heap metadata overwritten", "Check allocation sizes and frees"),
-    ("Threads blocked forever", "Order locks and add timeouts"),
-    ("Assertion failed", "Review the asserted condition"),
-    ("Floating-point fault in computation", "Validate numeric inputs"),
-    ("A system call returned an error", "Check return codes of system calls"),
-    ("Access to an unmapped address", "Check address validity"),
-    ("Operation on an invalid handle", "Validate handles before use"),
-    ("Local buffer written past its end", "Bound buffer writes"),
+    ("The rig wrote to an address it does not own", "Expect a core with the address in frame 0"),
+    ("The rig divided an integer by zero", "Expect an arithmetic signal"),
+    ("The rig ran bytes that are no instruction", "Expect a program counter outside the code"),
+    ("The rig called itself without end", "Expect hundreds of equal frames"),
+    ("The rig damaged the allocator's records", "Expect the crash at a later allocation"),
+    ("The rig stopped making progress", "Expect no core; check the watchdog's log"),
+    ("The rig made a check fail", "Expect the condition in the log"),
+    ("The rig computed with values out of range", "Expect odd results before any signal"),
+    ("The rig provoked an error of the kernel", "Expect an error code, not a core"),
+    ("The rig read a page without permission", "Expect the page in the memory map"),
+    ("The rig used a handle that was closed", "Expect an error code from the next call"),
+    ("The rig wrote past a local array", "Expect a broken return address"),
 )
-FAULT_CATEGORY_DEFAULT_TEXT = ("Injected fault", "Inspect the fault-injection log")
+FAULT_CATEGORY_DEFAULT_TEXT = ("The rig injected another kind of fault", "See the rig's manual for this number")
 
 
 @dataclass(frozen=True)
@@ -431,16 +427,16 @@ class SnapshotRule:
 
 # Snapshot fault codes: code, label, severity, confidence score.
 SNAPSHOT_RULES: tuple[SnapshotRule, ...] = (
-    SnapshotRule(0, "Hardware exception", "Hardware exception: divide by zero or illegal instruction",
-                 "HIGH", "Validate inputs and guard against overflow", 80),
-    SnapshotRule(1, "Software assertion", "Software assertion: a logic check failed",
-                 "MEDIUM", "Review condition checks and input validation", 90),
-    SnapshotRule(2, "Segmentation fault", "Segmentation fault: invalid memory access",
-                 "CRITICAL", "Validate pointers and array bounds", 85),
-    SnapshotRule(3, "Abort signal", "Abort signal: abnormal termination",
-                 "HIGH", "Look for unhandled exceptions or leaked resources", 75),
+    SnapshotRule(0, "Hardware exception", "Hardware exception: the processor rejected an instruction or its operands",
+                 "HIGH", "Read the instruction at the program counter", 80),
+    SnapshotRule(1, "Software assertion", "Software assertion: the program found its own state wrong",
+                 "MEDIUM", "Find the caller that led to this state", 90),
+    SnapshotRule(2, "Segmentation fault", "Segmentation fault: the address was not mapped for this access",
+                 "CRITICAL", "Match the address with the memory map", 85),
+    SnapshotRule(3, "Abort signal", "Abort signal: the program or its runtime library ended the process",
+                 "HIGH", "Read the last log line before the abort", 75),
 )
-SNAPSHOT_UNKNOWN = SnapshotRule(-1, "Unknown", "Unknown cause", "LOW", "Investigate by hand", 50)
+SNAPSHOT_UNKNOWN = SnapshotRule(-1, "Unknown", "Unknown cause", "LOW", "Compare with snapshots of the same function", 50)
 # Adjustments applied in order, with the score capped at 100.
 SNAPSHOT_MEMORY_SUFFIX = " + Memory exhaustion suspected"
 SNAPSHOT_CPU_SUFFIX = " + High CPU load at crash time"
@@ -461,7 +457,7 @@ CORE_UNKNOWN_FUNCTION = "unknown_function"
 CORE_DEFAULT_BINARY = "./binary"
 CORE_DEFAULT_TIMESTAMP = "1970-01-01 00:00:00"
 CORE_CAUSE_PREFIX = "Core dump: crash at "
-CORE_SOLUTION = "Open the core in a debugger and fix the faulting frame"
+CORE_SOLUTION = "Start at the top named frame of this core"
 CORE_PRODUCER_TAG = "core-transcript-parser"
 CORE_BACKTRACE_CHARS = 300
 CORE_PARSE_ERROR = "no signal or backtrace frame found in debugger output"

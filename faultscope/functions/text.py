@@ -19,7 +19,7 @@ _INT_PREFIX = r"^\s*([+-]?\d+)"
 # Longest leading decimal number: sign, digits, fraction, exponent.
 _DOUBLE_PREFIX = r"^\s*([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)"
 # Accepted event-time layouts: date, then a space or T, then a clock time.
-_EVENT_TIME_SHAPE = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d+)?$"
+_EVENT_TIME_SHAPE = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d+)?\z"
 # Whitespace that separates words: space, tab, newline, CR, form feed, VT.
 _WORD_SPLIT = r"[ \t\n\r\f\u000B]+"
 
@@ -52,10 +52,10 @@ def leading_double(col: Column | str) -> Column:
 def event_time(col: Column | str) -> Column:
     """Event time from timestamp text, or null when the text has another shape.
 
-    The text is trimmed; ``YYYY-MM-DD HH:MM:SS`` and ``YYYY-MM-DDTHH:MM:SS``
+    White space around the text is ignored; ``YYYY-MM-DD HH:MM:SS`` and ``YYYY-MM-DDTHH:MM:SS``
     with an optional fraction are accepted.  Impossible dates give null.
     """
-    trimmed = F.trim(_c(col))
+    trimmed = F.trim(_c(col), F.lit(" \t\n\r\f\v"))
     as_space = F.regexp_replace(trimmed, "T", " ")
     return F.when(trimmed.rlike(_EVENT_TIME_SHAPE), as_space.try_cast("timestamp_ntz"))
 
@@ -92,13 +92,13 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-# Java writes doubles from 1e7 on in scientific notation; the usual text (as
-# Python and SQL engines print it) keeps plain digits up to 1e16.
-_PLAIN_LIMITS = (1e7, 1e16)
+# The usual text of a number, as Python and SQL engines print it, has plain
+# digits from 0.0001 up to 1e16; Java's only from 0.001 up to 1e7.
+_PLAIN_LIMITS = (1e-4, 1e16)
 
 
 def double_text(col: Column | str) -> Column:
-    """A double as its usual text: shortest digits, plain (not scientific) below 1e16.
+    """A double as its usual text: shortest digits, plain from 0.0001 to below 1e16, else like ``5e-05``.
 
     The value is bound once (through a one-element ``transform``), so an
     expensive input expression is not repeated in the generated code.
@@ -106,15 +106,19 @@ def double_text(col: Column | str) -> Column:
 
     def render(value: Column) -> Column:
         parts = F.split(F.abs(value).cast("string"), "E")
-        digits = F.translate(F.get(parts, 0), ".", "")
+        digits = F.regexp_replace(F.translate(F.get(parts, 0), ".", ""), r"(?<=.)0+$", "")
         exponent = F.get(parts, 1).cast("int")
-        short = F.length(digits) <= exponent + 1
-        whole = F.when(short, F.rpad(digits, exponent + 1, "0")).otherwise(
-            F.substring(digits, F.lit(1), exponent + 1))
-        fraction = F.when(short, F.lit("0")).otherwise(F.substring(digits, exponent + 2, F.length(digits)))
-        sign = F.when(value < 0, F.lit("-")).otherwise(F.lit(""))
+        whole = F.rpad(F.substring(digits, F.lit(1), exponent + 1), exponent + 1, "0")
+        fraction = F.substring(digits, exponent + 2, F.length(digits))
+        large = F.concat(whole, F.lit("."), F.when(fraction == "", "0").otherwise(fraction))
+        small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
+        power = F.concat(F.when(exponent < 0, "-").otherwise("+"), F.lpad(F.abs(exponent).cast("string"), 2, "0"))
+        power = F.when(F.abs(exponent) > 99, F.regexp_replace(exponent.cast("string"), r"^(?=\d)", "+")).otherwise(power)
+        scientific = F.concat(F.regexp_replace(F.get(parts, 0), r"\.0$", ""), F.lit("e"), power)
         low, high = _PLAIN_LIMITS
-        in_range = (F.abs(value) >= F.lit(low)) & (F.abs(value) < F.lit(high))
-        return F.when(in_range, F.concat(sign, whole, F.lit("."), fraction)).otherwise(value.cast("string"))
+        plain = (F.abs(value) >= low) & (F.abs(value) < high)
+        text = F.when(plain & (exponent > 0), large).when(plain, small).otherwise(scientific)
+        sign = F.when(value < 0, F.lit("-")).otherwise(F.lit(""))
+        return F.when(exponent.isNull(), value.cast("string")).otherwise(F.concat(sign, text))
 
     return F.get(F.transform(F.array(_c(col)), render), 0)

@@ -5,17 +5,22 @@ case-folded substring; the first match (or the unknown signature) gives the
 cause, severity, confidence and hint, adjusted for system load.  The
 solution playbook is looked up by the exact crash type.  Catalog lookups
 are literal expressions, so triage is one narrow stage with no shuffle and
-runs the same way on batches and streams.
+runs the same way on batches and streams.  A fleet with rules of its own
+passes them as ``signatures`` and ``playbook``; order decides among them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultscope import catalogs
+from faultscope.catalogs import Playbook, Signature
 from faultscope.functions import risk as R
 from faultscope.functions import rules
+from faultscope.functions.text import double_text
 
 
 def match_text(fault_type: Column, stack: Column | None = None) -> Column:
@@ -24,15 +29,17 @@ def match_text(fault_type: Column, stack: Column | None = None) -> Column:
     return F.lower(F.concat(fault_type, F.lit(" "), tail))
 
 
-def with_first_signature(crashes: DataFrame, name: str = "sig") -> DataFrame:
+def with_first_signature(crashes: DataFrame, name: str = "sig",
+                         signatures: Sequence[Signature] = catalogs.SIGNATURES) -> DataFrame:
     """Add the first matching signature of ``fault_type`` as struct column ``name``.
 
     Only the crash description is matched, never the stack text.
     """
-    return crashes.withColumn(name, rules.first_signature(match_text(F.col("fault_type"))))
+    return crashes.withColumn(name, rules.first_signature(match_text(F.col("fault_type")), tuple(signatures)))
 
 
-def match_signatures(crashes: DataFrame) -> DataFrame:
+def match_signatures(crashes: DataFrame,
+                     signatures: Sequence[Signature] = catalogs.SIGNATURES) -> DataFrame:
     """Every signature whose pattern occurs in the crash text, one row each.
 
     The text is ``lower(fault_type + ' ' + backtrace)``.  A crash with no match
@@ -42,7 +49,7 @@ def match_signatures(crashes: DataFrame) -> DataFrame:
     text = match_text(F.col("fault_type"), F.col("backtrace"))
     hits = F.array_compact(F.array(*[
         F.when(F.contains(text, F.lit(sig.pattern.lower())), rules.signature_struct(sig, order))
-        for order, sig in enumerate(catalogs.SIGNATURES, start=1)
+        for order, sig in enumerate(signatures, start=1)
     ]))
     unknown = F.array(rules.signature_struct(catalogs.UNKNOWN_SIGNATURE, 0))
     exploded = crashes.select(
@@ -69,23 +76,19 @@ def stack_depth(backtrace: Column) -> Column:
 
 def diagnosis_report_text(cause: Column, label: Column, confidence: Column, category: Column,
                           cpu: Column, mem: Column, depth: Column) -> Column:
-    """Multi-line diagnosis text with cause, severity, confidence, category, load and depth."""
+    """A short note for the triage queue: what happened, how sure that is, and under what load."""
     return F.concat(
-        F.lit("Crash analysis report\n=====================\n\n"),
-        F.lit("Primary cause: "), cause, F.lit("\n"),
-        F.lit("Severity: "), label, F.lit("\n"),
-        F.lit("Confidence: "), R.percent_text(confidence), F.lit("%\n"),
-        F.lit("Risk category: "), category, F.lit("\n\n"),
-        F.lit("System context:\n"),
-        F.lit("- CPU usage: "), R.short_number(cpu), F.lit("%\n"),
-        F.lit("- Memory usage: "), R.short_number(mem), F.lit("%\n"),
-        F.lit("- Call stack depth: "), depth.cast("string"), F.lit(" frames\n"),
+        F.lit("["), label, F.lit("] "), cause, F.lit(".\n"),
+        R.percent_text(confidence), F.lit("% sure; kind of fault: "), category, F.lit(".\n"),
+        F.lit("At that moment cpu "), double_text(cpu), F.lit(" and mem "), double_text(mem),
+        F.lit("; the stack text has "), depth.cast("string"), F.lit(" line breaks."),
     )
 
 
-def primary_diagnosis(crashes: DataFrame) -> DataFrame:
+def primary_diagnosis(crashes: DataFrame,
+                      signatures: Sequence[Signature] = catalogs.SIGNATURES) -> DataFrame:
     """First matching signature of each crash with its report, actions and embedded note."""
-    df = with_first_signature(crashes)
+    df = with_first_signature(crashes, signatures=signatures)
     sig, cpu, mem = F.col("sig"), F.col("cpu_usage"), F.col("mem_usage")
     conf = rules.boosted_confidence(sig, cpu, mem)
     label = R.severity_label(sig.getField("severity"))
@@ -104,9 +107,10 @@ def primary_diagnosis(crashes: DataFrame) -> DataFrame:
     )
 
 
-def diagnosis_report(crashes: DataFrame) -> DataFrame:
+def diagnosis_report(crashes: DataFrame,
+                     signatures: Sequence[Signature] = catalogs.SIGNATURES) -> DataFrame:
     """Per-crash diagnosis text and the pieces it is built from."""
-    df = with_first_signature(crashes)
+    df = with_first_signature(crashes, signatures=signatures)
     sig, cpu, mem = F.col("sig"), F.col("cpu_usage"), F.col("mem_usage")
     conf = rules.boosted_confidence(sig, cpu, mem)
     label = R.severity_label(sig.getField("severity"))
@@ -121,9 +125,10 @@ def diagnosis_report(crashes: DataFrame) -> DataFrame:
     )
 
 
-def embedded_impact(crashes: DataFrame) -> DataFrame:
+def embedded_impact(crashes: DataFrame,
+                    signatures: Sequence[Signature] = catalogs.SIGNATURES) -> DataFrame:
     """Embedded impact class and note of each crash's first signature name."""
-    df = with_first_signature(crashes)
+    df = with_first_signature(crashes, signatures=signatures)
     cls = rules.impact_class(F.col("sig").getField("signature"))
     return df.select("record_seq", cls.alias("impact_class"), rules.impact_note(cls).alias("note"))
 
@@ -137,7 +142,8 @@ def load_risk_level(crashes: DataFrame) -> DataFrame:
     )
 
 
-def propose_solutions(crashes: DataFrame, embedded: bool = False) -> DataFrame:
+def propose_solutions(crashes: DataFrame, embedded: bool = False,
+                      playbook: Sequence[Playbook] = catalogs.PLAYBOOK) -> DataFrame:
     """Playbook proposal for each crash by its exact fault type.
 
     On a playbook hit, the risk becomes CRITICAL when the load risk is
@@ -145,7 +151,7 @@ def propose_solutions(crashes: DataFrame, embedded: bool = False) -> DataFrame:
     crash type are appended to the embedded actions.  A miss gets the default
     proposal unchanged.
     """
-    entry = rules.playbook_entry(F.col("fault_type"))
+    entry = rules.playbook_entry(F.col("fault_type"), playbook)
     df = crashes.select("record_seq", "fault_type", "cpu_usage", "mem_usage", entry.alias("p"))
     p = F.col("p")
     hit = p.getField("matched")
@@ -167,20 +173,19 @@ def propose_solutions(crashes: DataFrame, embedded: bool = False) -> DataFrame:
     )
 
 
-def system_impact(crashes: DataFrame) -> DataFrame:
+def system_impact(crashes: DataFrame, playbook: Sequence[Playbook] = catalogs.PLAYBOOK) -> DataFrame:
     """Load level, load warnings and playbook fix time of each crash, with a summary text."""
     cpu, mem = F.col("cpu_usage"), F.col("mem_usage")
     level = R.load_risk(cpu, mem)
-    entry = rules.playbook_entry(F.col("fault_type"))
+    entry = rules.playbook_entry(F.col("fault_type"), playbook)
     fix_time = F.when(entry.getField("matched"), entry.getField("fix_time"))
     cpu_warn, mem_warn = cpu > F.lit(90.0), mem > F.lit(90.0)
-    impact = F.concat(
-        F.lit("System impact assessment:\nRisk level: "), level, F.lit("\n"),
-        F.when(cpu_warn, F.lit(catalogs.CPU_WARNING + "\n")).otherwise(F.lit("")),
-        F.when(mem_warn, F.lit(catalogs.MEM_WARNING + "\n")).otherwise(F.lit("")),
-        F.when(fix_time.isNotNull(), F.concat(
-            F.lit("Crash type: "), F.col("fault_type"), F.lit("\nEstimated recovery time: "),
-            fix_time, F.lit("\n"))).otherwise(F.lit("")),
+    impact = F.concat_ws(
+        " ",
+        F.concat(F.lit("Load was "), level, F.lit(".")),
+        F.when(cpu_warn, F.lit(catalogs.CPU_WARNING)),
+        F.when(mem_warn, F.lit(catalogs.MEM_WARNING)),
+        F.concat(F.lit("Plan "), fix_time, F.lit(" to fix "), F.col("fault_type"), F.lit(".")),
     )
     return crashes.select(
         "record_seq",
@@ -201,13 +206,13 @@ def distinct_fault_types(crashes: DataFrame, null_as_empty: bool = False) -> Dat
     return out.distinct()
 
 
-def quick_fixes(crashes: DataFrame) -> DataFrame:
+def quick_fixes(crashes: DataFrame, playbook: Sequence[Playbook] = catalogs.PLAYBOOK) -> DataFrame:
     """Immediate actions of each distinct fault type, one row per action."""
     types = distinct_fault_types(crashes)
-    keys = F.array(*[F.lit(e.key) for e in catalogs.PLAYBOOK])
+    keys = F.array(*[F.lit(e.key) for e in playbook])
     return types.select(
         "fault_type",
-        F.posexplode(rules.quick_fix_actions(F.col("fault_type"))).alias("pos", "action"),
+        F.posexplode(rules.quick_fix_actions(F.col("fault_type"), playbook)).alias("pos", "action"),
         F.array_contains(keys, F.col("fault_type")).alias("matched"),
     ).select("fault_type", F.col("pos").cast("int").alias("pos"), "action", "matched")
 
@@ -222,7 +227,8 @@ def embedded_recommendations(crashes: DataFrame) -> DataFrame:
     ).select("fault_type", "impact_class", F.col("pos").cast("int").alias("pos"), "recommendation")
 
 
-def signature_solutions(crashes: DataFrame) -> DataFrame:
+def signature_solutions(crashes: DataFrame,
+                        signatures: Sequence[Signature] = catalogs.SIGNATURES) -> DataFrame:
     """Solutions of the first signature whose pattern contains the fault type.
 
     This is the reverse of signature matching and case-sensitive: an empty
@@ -231,7 +237,7 @@ def signature_solutions(crashes: DataFrame) -> DataFrame:
     types = distinct_fault_types(crashes, null_as_empty=True)
     ft = F.col("fault_type")
     expr = None
-    for order, sig in enumerate(catalogs.SIGNATURES, start=1):
+    for order, sig in enumerate(signatures, start=1):
         cond = F.contains(F.lit(sig.pattern), ft)
         value = F.struct(F.lit(sig.pattern).alias("signature"),
                          F.array(*[F.lit(s) for s in sig.solutions]).alias("solutions"))
@@ -253,7 +259,8 @@ def rule_prediction(confidence: Column) -> Column:
                     F.lit(catalogs.RULE_PREDICTION_SUFFIX))
 
 
-def analyze(crashes: DataFrame) -> DataFrame:
+def analyze(crashes: DataFrame, signatures: Sequence[Signature] = catalogs.SIGNATURES,
+            playbook: Sequence[Playbook] = catalogs.PLAYBOOK) -> DataFrame:
     """Rule triage of crash rows: one analysed row per crash row.
 
     Timestamp, fault type, file, line and loads pass through, as does the
@@ -262,10 +269,10 @@ def analyze(crashes: DataFrame) -> DataFrame:
     solution is the first immediate action of the playbook proposal.
     ``signature`` names the matched rule.
     """
-    df = with_first_signature(crashes)
+    df = with_first_signature(crashes, signatures=signatures)
     sig, cpu, mem = F.col("sig"), F.col("cpu_usage"), F.col("mem_usage")
     conf = rules.boosted_confidence(sig, cpu, mem)
-    entry = rules.playbook_entry(F.col("fault_type"))
+    entry = rules.playbook_entry(F.col("fault_type"), playbook)
     first_action = F.coalesce(
         F.get(entry.getField("immediate"), 0),
         rules.impact_note(rules.impact_class(sig.getField("signature"))),
@@ -286,13 +293,14 @@ def analyze(crashes: DataFrame) -> DataFrame:
 _REPLACED = {"probable_cause", "severity", "solution_hint", "confidence", "solution", "ml_prediction"}
 
 
-def with_rule_grades(crashes: DataFrame) -> DataFrame:
+def with_rule_grades(crashes: DataFrame,
+                     signatures: Sequence[Signature] = catalogs.SIGNATURES) -> DataFrame:
     """Crash rows with severity and confidence replaced by the rule triage's grade.
 
     This is the investigation view: uploaded text stays as sent, while
     severity, confidence and the matched signature come from rule triage.
     """
-    df = with_first_signature(crashes)
+    df = with_first_signature(crashes, signatures=signatures)
     sig, cpu, mem = F.col("sig"), F.col("cpu_usage"), F.col("mem_usage")
     keep = [c for c in crashes.columns if c not in ("severity", "confidence")]
     return df.select(
