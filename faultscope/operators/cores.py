@@ -16,6 +16,9 @@ from faultscope.functions import rules, stack
 
 CRASH_REPORT_COLUMNS = catalogs.CRASH_COLUMNS
 
+# End of the year 9999 in epoch seconds; larger times are in another unit and count as missing.
+LAST_SECOND = 253402300799
+
 
 def parse_transcripts(transcripts: DataFrame) -> DataFrame:
     """Signal, fault address, frames, registers and parse status of each transcript.
@@ -158,8 +161,11 @@ def read_sidecars(sidecars: DataFrame) -> DataFrame:
     ``pid`` and ``signal`` are integers only when written as JSON numbers.
     ``event_time`` comes from the ``timestamp`` field, epoch seconds as text.
     """
-    doc = F.try_parse_json(F.col("body"))
-    parsed = F.coalesce(F.schema_of_variant(doc).startswith("OBJECT"), F.lit(False))
+    # As the only element of a list, a body followed by anything else does not parse.
+    alone = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]")))
+    doc = F.try_variant_get(alone, "$[0]", "variant")
+    second = F.try_variant_get(alone, "$[1]", "variant")
+    parsed = F.coalesce(F.schema_of_variant(doc).startswith("OBJECT") & second.isNull(), F.lit(False))
 
     def text_field(field: str) -> Column:
         return F.try_variant_get(doc, f"$.{field}", "string")
@@ -170,7 +176,8 @@ def read_sidecars(sidecars: DataFrame) -> DataFrame:
         return F.when(numeric, F.try_variant_get(doc, f"$.{field}", "int"))
 
     stamp = text_field("timestamp")
-    event_time = F.when(stamp.rlike(r"^\d+$"), F.timestamp_seconds(stamp.try_cast("bigint")))
+    seconds = F.when(stamp.rlike(r"^\d+$"), stamp.try_cast("bigint"))
+    event_time = F.when(seconds <= LAST_SECOND, F.timestamp_seconds(F.least(seconds, F.lit(LAST_SECOND))))
     out = sidecars.select(
         F.regexp_replace(F.col("path"), r"\.json$", "").alias("core_path"),
         parsed.alias("parsed"),

@@ -11,9 +11,9 @@ token are counted; a pair sharing none scores 0 and can never win.  The
 best match scores each distinct set of known words once and keeps only the
 keys that can still win (see :func:`best_match`).  Model
 keys with identical word sets are scored once, through the smallest key of
-the set, which is also the tie-break winner.  The token table of the model
-is broadcast when its row count is below a checked bound and shuffled
-otherwise; adaptive execution splits skewed token partitions.
+the set, which is also the tie-break winner.  Adaptive
+execution chooses each join by the measured size of its sides and splits
+skewed token partitions.
 """
 
 from __future__ import annotations
@@ -27,9 +27,6 @@ from faultscope.functions import text as T
 from faultscope.operators.ordering import positions
 from faultscope.session import materialize
 
-# Largest model token table that is broadcast to every task.
-BROADCAST_TOKEN_ROWS = 2_000_000
-
 MODEL_SCHEMA = "model_key string, cause string, trained boolean, examples bigint"
 
 
@@ -105,13 +102,6 @@ def _token_table(sets: DataFrame) -> DataFrame:
     return sets.select("model_key", "cause", "b", F.explode("kw").alias("token"))
 
 
-def _maybe_broadcast(tokens: DataFrame) -> DataFrame:
-    """Broadcast the model token table only when its checked size allows it."""
-    if tokens.count() <= BROADCAST_TOKEN_ROWS:
-        return F.broadcast(tokens)
-    return tokens
-
-
 def shared_token_pairs(queries: DataFrame, id_col: str, words: Column, tokens: DataFrame) -> DataFrame:
     """Per (query, key) pair sharing a token: shared count ``i``, sizes ``a`` and ``b``, score.
 
@@ -126,13 +116,6 @@ def shared_token_pairs(queries: DataFrame, id_col: str, words: Column, tokens: D
     return pairs.withColumn("score", score.cast("double"))
 
 
-def _maybe_broadcast_rows(df: DataFrame, bound: int = BROADCAST_TOKEN_ROWS) -> DataFrame:
-    """Broadcast ``df`` only when its row count is checked to be at most ``bound``."""
-    if df.count() <= bound:
-        return F.broadcast(df)
-    return df
-
-
 def best_match(queries: DataFrame, id_col: str, words: Column, model: DataFrame) -> DataFrame:
     """Best model key per query: highest score above 0, ties to the smallest key.
 
@@ -153,14 +136,14 @@ def best_match(queries: DataFrame, id_col: str, words: Column, model: DataFrame)
     vocab = tokens.select("token").distinct()
     q = queries.select(F.col(id_col).alias("qid"), F.array_distinct(words).alias("qw"))
     q = q.select("qid", F.size("qw").alias("a"), F.explode("qw").alias("token"))
-    known = q.join(_maybe_broadcast_rows(vocab), "token")
+    known = q.join(vocab, "token")
     per_query = materialize(
         known.groupBy("qid", "a").agg(F.array_sort(F.collect_list("token")).alias("m"))
     )
     shapes = per_query.select("m").distinct()
     shared = (
         shapes.select("m", F.explode("m").alias("token"))
-        .join(_maybe_broadcast(tokens), "token")
+        .join(tokens, "token")
         .groupBy("m", "model_key", "cause", "b")
         .agg(F.count(F.lit(1)).alias("i"))
     )
@@ -169,7 +152,7 @@ def best_match(queries: DataFrame, id_col: str, words: Column, model: DataFrame)
         .agg(F.min(F.struct("b", "model_key", "cause")).alias("c"))
         .select("m", "i", "c.b", "c.model_key", "c.cause")
     )
-    scored = per_query.join(_maybe_broadcast_rows(candidates), "m").select(
+    scored = per_query.join(candidates, "m").select(
         "qid", "model_key", "cause",
         (F.col("i") / (F.col("a") + F.col("b") - F.col("i"))).cast("double").alias("score"),
     )
@@ -246,7 +229,7 @@ def similar_causes(crashes: DataFrame, model: DataFrame,
         .agg(F.min("model_key").alias("model_key"), F.collect_list("cause").alias("causes"))
     )
     per_set = materialize(per_set)
-    tokens = _maybe_broadcast(per_set.select("model_key", F.size("kw").alias("b"), F.explode("kw").alias("token")))
+    tokens = per_set.select("model_key", F.size("kw").alias("b"), F.explode("kw").alias("token"))
     pairs = shared_token_pairs(types, "fault_type", words, tokens).filter(F.col("score") > F.lit(threshold))
     hits = pairs.join(per_set.select("model_key", "causes"), "model_key").groupBy("qid").agg(
         F.sort_array(F.flatten(F.collect_list("causes"))).alias("causes")

@@ -9,7 +9,7 @@ paths the caller chooses:
 * :func:`analyze_and_publish` triages the crashes and writes the CSV report,
   the JSON report documents and the analysed crash store.
 * :func:`ingest_cores` turns parsed debugger transcripts into crash rows and
-  appends them to a core crash table (a rerun adds no core path twice),
+  appends them to the same crash store (a rerun adds no core path twice),
   keeps unparsed transcripts with their parse error in a side table, and
   returns logged and core crashes together.
 * :func:`fault_log_to_store` stores fault-injection log lines as crash rows.
@@ -40,7 +40,7 @@ from faultscope.sources.tables import read_table
 def ingest_to_store(spark: SparkSession, folder: str, store_path: str, key: str = "ingest") -> DataFrame:
     """Typed crash rows of the uploaded lines, appended to the store at ``store_path``."""
     rows = crash_rows(spark, folder).select(*ingest.CRASH_ROW_COLUMNS)
-    store.append_batch(rows, store_path, key)
+    store.append_batch(rows, store_path, key, stage=store.UPLOADED)
     return rows
 
 
@@ -54,7 +54,7 @@ def analyze_and_publish(spark: SparkSession, folder: str, report_csv: str, repor
     return analysed
 
 
-def _append_new_paths(rows: DataFrame, path: str, partition_by: str | None = None) -> int:
+def _append_new_paths(rows: DataFrame, path: str) -> int:
     """Append rows whose ``core_path`` is not yet in the table at ``path``; return how many."""
     spark = rows.sparkSession
     try:
@@ -65,24 +65,21 @@ def _append_new_paths(rows: DataFrame, path: str, partition_by: str | None = Non
     fresh = materialize(rows)
     added = fresh.count()
     if added:
-        writer = fresh.write.mode("append")
-        if partition_by:
-            writer = writer.partitionBy(partition_by)
-        writer.parquet(path)
+        fresh.write.mode("append").parquet(path)
     return added
 
 
-def ingest_cores(spark: SparkSession, folder: str, core_store: str, failures_path: str) -> DataFrame:
+def ingest_cores(spark: SparkSession, folder: str, store_path: str, failures_path: str,
+                 key: str = "cores") -> DataFrame:
     """Logged crashes plus one crash row per parsed transcript; core rows are stored once each.
 
-    Core rows go to ``core_store`` (partitioned by event date) and unparsed
+    Core rows go to the crash store at ``store_path`` and unparsed
     transcripts with their parse error to ``failures_path``; both skip core
     paths they already hold, so a rerun adds nothing twice.
     """
     parsed = materialize(parsed_transcripts(spark, folder))
     core_rows = cores.cores_to_crashes(parsed)
-    dated = core_rows.withColumn("event_date", F.to_date(text.event_time(F.col("timestamp"))))
-    _append_new_paths(dated, core_store, partition_by="event_date")
+    store.append_batch(core_rows.withColumnRenamed("core_path", "record_key"), store_path, key, source="core")
     _append_new_paths(cores.parse_failures(parsed), failures_path)
     return cores.union_crash_sources(crash_rows(spark, folder), core_rows)
 
@@ -109,7 +106,7 @@ def fault_log_crash_rows(faults: DataFrame) -> DataFrame:
 def fault_log_to_store(spark: SparkSession, folder: str, store_path: str, key: str = "fault-log") -> DataFrame:
     """Crash rows of the fault-injection log, appended to the store at ``store_path`` (once per log line)."""
     rows = fault_log_crash_rows(read_table(spark, folder, "fault_log"))
-    store.append_batch(rows, store_path, key)
+    store.append_batch(rows, store_path, key, source="fault_log")
     return rows
 
 
@@ -131,7 +128,7 @@ def ingest_crash_csv(spark: SparkSession, paths: list[str], store_path: str, key
     raw = raw.withColumn("record_seq", F.col("record_seq").cast("long")).withColumn(
         "received_at", F.col("received_at").cast("timestamp"))
     rows = ingest.normalize_crashes(raw).select(*ingest.CRASH_ROW_COLUMNS)
-    store.append_batch(rows, store_path, key)
+    store.append_batch(rows, store_path, key, stage=store.UPLOADED)
     return rows
 
 

@@ -8,7 +8,8 @@ the cluster names in ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+import tempfile
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: UTC wall-clock times and adaptive execution.
@@ -41,16 +42,12 @@ def checkpoint_folder(spark: SparkSession) -> str | None:
 def materialize(df: DataFrame) -> DataFrame:
     """Cut the lineage of ``df`` with a reliable checkpoint in the shared folder.
 
-    Without a configured checkpoint folder the rows are persisted to memory
-    and local disk instead, which keeps one evaluation for all later uses
-    but does not survive the loss of the executors holding them.
+    A session without a checkpoint folder (one machine) gets a new temporary
+    one, so rows are fixed the same way everywhere.  Set
+    ``spark.cleaner.referenceTracking.cleanCheckpoints`` to let Spark delete
+    checkpoints that are no longer used.
     """
-    spark = df.sparkSession
-    folder = checkpoint_folder(spark)
-    if not folder:
-        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-        kept.count()
-        return kept
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(folder)
+    context = df.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(checkpoint_folder(df.sparkSession) or tempfile.mkdtemp(prefix="faultscope-"))
     return df.checkpoint(eager=True)

@@ -1,69 +1,69 @@
-"""The crash store: analysed crash history as a Parquet table partitioned by event date.
-
-Appends continue the ids of the stored history and skip record sequences
-already stored, so a restarted append never stores a crash twice.  Each
-append also records the largest id so far in a small progress log inside
-the store, so the next append learns where ids continue without reading
-the history.  A reset overwrites the table (and the log) and restarts ids
-at 1.  Readers fall back to the CSV
-report when the store is absent or empty.
+"""The crash store: one history for crashes of every source, as Parquet by stage and event date.
+
+A stored crash is known by its source (``log``, ``fault_log`` or ``core``)
+and its key there, so sources that number their records alike do not get in
+each other's way.  Uploaded rows and analysed rows are kept as two stages.
+Appends continue the ids of the history and skip what their stage already
+holds, so a restarted append stores nothing twice.  A small log inside the
+store keeps the largest id, so an append need not read the history.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultscope import catalogs
 from faultscope.functions import text as TX
-from faultscope.operators.ids import assign_ids
+from faultscope.operators.ids import RANGE_BITS, assign_ids
 from faultscope.sources.reports import read_report_csv
-from faultscope.session import materialize
 
-STORE_COLUMNS = (
-    "id", "record_seq", "event_date", "timestamp", "event_time", "fault_type", "file", "line",
-    "cpu_usage", "mem_usage", "signature", "probable_cause", "severity", "solution_hint", "confidence",
-    "backtrace", "proposed_solution", "ml_prediction",
+UPLOADED, ANALYSED = "uploaded", "analysed"
+
+STORE_SCHEMA = (
+    "id long, record_seq long, source string, record_key string, timestamp string, event_time timestamp_ntz, "
+    "fault_type string, file string, line int, cpu_usage double, mem_usage double, signature string, "
+    "probable_cause string, severity string, solution_hint string, confidence double, backtrace string, "
+    "proposed_solution string, ml_prediction string, stage string, event_date date"
 )
+_STORED = [field.split()[0] for field in STORE_SCHEMA.split(", ")]
+_KEY = ["source", "record_key"]
 
 
-def stored_rows(analysed: DataFrame, start_after: int = 0) -> DataFrame:
-    """Rows as the store keeps them: consecutive ids after ``start_after`` in record order.
+def keyed_rows(crashes: DataFrame, source: str, stage: str) -> DataFrame:
+    """Crash rows with the columns of the store, all but ``id``.
 
-    ``event_date`` is the date of the event time (null when undated),
-    ``solution`` is named ``proposed_solution`` and ``signature`` (the
-    matched rule, null when the rows carry none) is kept for later triage
-    queries.
+    Rows need either ``record_seq`` or ``record_key``.  ``event_date`` is the
+    date of the event time (null when undated), and ``signature`` is null
+    when the rows carry none.
     """
-    rows = analysed
+    rows = crashes
     if "event_time" not in rows.columns:
         rows = rows.withColumn("event_time", TX.event_time(F.col("timestamp")))
-    numbered = assign_ids(rows, "record_seq", start_after)
-    signature = F.col("signature") if "signature" in rows.columns else F.lit(None).cast("string")
-    return numbered.select(
-        "id", "record_seq", F.to_date("event_time").alias("event_date"), "timestamp", "event_time",
-        "fault_type", "file", "line", "cpu_usage", "mem_usage", signature.alias("signature"), "probable_cause",
-        "severity",
-        "solution_hint", "confidence", "backtrace", F.col("solution").alias("proposed_solution"),
-        "ml_prediction",
-    )
+    if "record_seq" not in rows.columns:
+        rows = rows.withColumn("record_seq", F.lit(None).cast("long"))
+    if "record_key" not in rows.columns:
+        rows = rows.withColumn("record_key", F.col("record_seq").cast("string"))
+    if "signature" not in rows.columns:
+        rows = rows.withColumn("signature", F.lit(None).cast("string"))
+    rows = rows.withColumn("source", F.lit(source)).withColumn("stage", F.lit(stage))
+    rows = rows.withColumn("event_date", F.to_date("event_time")).withColumnRenamed("solution", "proposed_solution")
+    return rows.select(*_STORED[1:])
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame | None:
-    """The stored crashes, or None when there is no store at ``path``."""
+    """All rows of the store, or None when there is no store at ``path``."""
     try:
-        return spark.read.parquet(path)
+        return spark.read.schema(STORE_SCHEMA).parquet(path)
     except AnalysisException:
         return None
 
 
-# Folder inside the store holding one row per append: its key, the largest
-# id stored so far and the record sequence range it covered.  Spark's file
-# listing skips names starting with "_", so readers of the store never see it.
+# Folder inside the store with one row per append: the largest id so far.
+# Spark's file listing skips names starting with "_", so readers never see it.
 PROGRESS_FOLDER = "_appends"
 
 
@@ -71,89 +71,86 @@ def _progress_path(path: str, key: str) -> str:
     return f"{path.rstrip('/')}/{PROGRESS_FOLDER}/key={key}"
 
 
-def last_stored_id(spark: SparkSession, path: str, exclude_key: str | None = None) -> int:
-    """Largest id recorded by the appends to the store (0 for none), from the small progress log."""
+def last_stored_id(spark: SparkSession, path: str) -> int:
+    """Largest id that the appends to the store have given (0 for none)."""
     try:
-        log = spark.read.parquet(f"{path.rstrip('/')}/{PROGRESS_FOLDER}")
+        log = spark.read.schema("last_id long").parquet(f"{path.rstrip('/')}/{PROGRESS_FOLDER}")
     except AnalysisException:
         return 0
-    if exclude_key is not None:
-        log = log.filter(F.col("key") != F.lit(exclude_key))
-    value = log.agg(F.max("last_id")).first()[0]
-    return int(value or 0)
+    return int(log.agg(F.max("last_id")).first()[0] or 0)
+
+
+def _write(rows: DataFrame, path: str, mode: str) -> None:
+    """Write store rows so that a date gets one file for each million ids, not one for each task."""
+    arranged = rows.select(*_STORED).repartition("event_date", F.shiftright("id", RANGE_BITS))
+    arranged.write.mode(mode).partitionBy("stage", "event_date").parquet(path)
 
 
-def append_batch(analysed: DataFrame, path: str, key: str) -> int:
-    """Append one batch of analysed crashes to the store; return the number of rows stored.
+def _log_progress(spark: SparkSession, path: str, key: str, last_id: int) -> None:
+    spark.createDataFrame([(last_id,)], "last_id long").coalesce(1).write.mode("overwrite").parquet(
+        _progress_path(path, key))
 
-    Ids continue after the largest id in the progress log.  Record
-    sequences already in the store are skipped: only stored rows inside the
-    batch's record sequence range are read (a filter pushed down to the
-    Parquet scan), so a replayed batch after a failure stores nothing
-    twice without scanning the whole history.  ``key`` names the append in
-    the progress log; replaying the same key overwrites its entry.
+
+def append_batch(crashes: DataFrame, path: str, key: str, source: str = "log", stage: str = ANALYSED) -> int:
+    """Append crashes that their stage does not hold yet; return their number.
+
+    Only stored rows between the smallest and largest key of the batch are
+    read to find repeats.  ``key`` names the append in the progress log.  If
+    an earlier try stored the rows but did not get to log them, their ids
+    are found among those repeats.
     """
-    spark = analysed.sparkSession
-    # Kept for the few passes below; if cached blocks are lost the batch is
-    # recomputed from its input, and the ids come from the checkpointed sort
-    # inside stored_rows either way.
-    batch = analysed.persist(StorageLevel.MEMORY_AND_DISK)
-    lo, hi = batch.agg(F.min("record_seq"), F.max("record_seq")).first()
-    last_id = last_stored_id(spark, path, exclude_key=key)
-    fresh = batch
-    existing = read_store(spark, path)
-    if lo is not None and existing is not None:
-        stored = existing.filter(F.col("record_seq").between(lo, hi)).select("record_seq", "id")
+    spark = crashes.sparkSession
+    fresh = keyed_rows(crashes, source, stage)
+    last_id = last_stored_id(spark, path)
+    stored = read_store(spark, path)
+    if stored is not None:
+        low, high = fresh.agg(F.min("record_key"), F.max("record_key")).first()
+        same = (F.col("stage") == stage) & (F.col("source") == source) & F.col("record_key").between(low, high)
+        stored = stored.where(same).select(*_KEY, "id")
         last_id = max(last_id, int(stored.agg(F.max("id")).first()[0] or 0))
-        fresh = batch.join(stored.select("record_seq"), "record_seq", "left_anti")
-    # Ids come from a checkpointed sort inside stored_rows, so counting and
-    # writing see the same numbering.
-    rows = stored_rows(fresh, last_id)
-    added = rows.count()
+        fresh = fresh.join(stored.select(*_KEY), _KEY, "left_anti")
+    added = fresh.count()
     if added:
-        rows.write.mode("append").partitionBy("event_date").parquet(path)
-    progress = spark.createDataFrame(
-        [(last_id + added, lo, hi)], "last_id long, first_record_seq long, last_record_seq long"
-    )
-    progress.write.mode("overwrite").parquet(_progress_path(path, key))
-    batch.unpersist()
+        _write(assign_ids(fresh, "record_seq", last_id, key_col="record_key"), path, "append")
+    _log_progress(spark, path, key, last_id + added)
     return added
 
 
 def store_crashes(analysed: DataFrame, path: str, mode: str = "append", key: str | None = None) -> DataFrame:
-    """Add analysed crashes to the store at ``path`` and return the stored table.
+    """Add analysed crashes to the store at ``path`` and return all analysed rows in it.
 
     ``mode='append'`` continues ids after the largest stored id and skips
-    record sequences already present; ``mode='reset'`` overwrites the store
-    and numbers from 1.  ``key`` names the append in the progress log (a
-    new one per call by default); repeating a key after a failure makes the
-    append idempotent.
+    crashes already present; ``mode='reset'`` overwrites the store and
+    numbers from 1.  ``key`` names the append in the progress log (a new one
+    per call by default).
     """
     spark = analysed.sparkSession
     if mode not in ("append", "reset"):
         raise ValueError(f"unknown store mode {mode!r}")
     if mode == "reset":
-        rows = materialize(stored_rows(analysed, 0))
-        rows.write.mode("overwrite").partitionBy("event_date").parquet(path)
-        progress = rows.agg(F.count(F.lit(1)).alias("last_id"), F.min("record_seq").alias("first_record_seq"),
-                            F.max("record_seq").alias("last_record_seq"))
-        progress.write.mode("overwrite").parquet(_progress_path(path, "reset"))
+        rows = keyed_rows(analysed, "log", ANALYSED)
+        _write(assign_ids(rows, "record_seq", key_col="record_key"), path, "overwrite")
+        _log_progress(spark, path, "reset", rows.count())
     else:
         append_batch(analysed, path, key or f"append-{uuid.uuid4().hex}")
-    return spark.read.parquet(path)
+    return read_store(spark, path).where(F.col("stage") == ANALYSED)
 
 
 def read_crash_table(spark: SparkSession, store_path: str, report_csv_path: str) -> DataFrame:
     """Stored crashes for investigation, or the CSV report's rows when the store is absent or empty.
 
-    Either way the rows carry the 13 crash columns typed as on ingestion
-    and the parsed event time.
+    Crashes of all sources are listed, each once: analysed if it has been,
+    else as uploaded.  Rows carry the 13 crash columns typed as on ingestion,
+    the parsed event time, and the crash's source and key.
     """
     stored = read_store(spark, store_path)
     if stored is not None and not stored.isEmpty():
-        rows = stored.withColumnRenamed("proposed_solution", "solution")
+        analysed = stored.where(F.col("stage") == ANALYSED)
+        waiting = stored.where(F.col("stage") == UPLOADED).join(analysed.select(*_KEY), _KEY, "left_anti")
+        rows = analysed.unionByName(waiting).withColumnRenamed("proposed_solution", "solution")
     else:
-        rows = read_report_csv(spark, report_csv_path)
+        rows = read_report_csv(spark, report_csv_path).withColumn("source", F.lit("log")).withColumn(
+            "record_key", F.col("record_seq").cast("string"))
     return rows.select(
-        "record_seq", *catalogs.CRASH_COLUMNS, TX.event_time(F.col("timestamp")).alias("event_time")
+        "record_seq", *catalogs.CRASH_COLUMNS, TX.event_time(F.col("timestamp")).alias("event_time"), *_KEY
     )

@@ -19,24 +19,14 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Lazy DataFrame over table ``name`` in ``folder``.
 
     Zoneless times in the table are UTC wall-clock times; they are read as
     Spark timestamps (instants) under the UTC session time zone every job
     sets (see :mod:`faultscope.session`).
-
-    With ``spread``, a table stored in fewer files than the cluster has
-    cores is redistributed round-robin before the per-row parsing that
-    follows, so every core takes part.  Tables stored in many files (the
-    normal case for large tables) are left as they are and need no shuffle.
     """
-    df = as_instants(spark.read.parquet(table_path(folder, name)))
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if len(df.inputFiles()) < cores:
-            df = df.repartition(cores)
-    return df
+    return as_instants(spark.read.parquet(table_path(folder, name)))
 
 
 def as_instants(df: DataFrame) -> DataFrame:

@@ -8,7 +8,9 @@ and timestamp goes to the arrivals table; any other goes to a side table
 with the reason, so broken uploads can be looked at instead of vanishing.
 
 Repeated deliveries of a path are dropped by Spark's streaming
-deduplication on the core path, whose state lives in the checkpoint.  By
+deduplication, whose state lives in the checkpoint.  Only complete sidecars
+count as delivered, so one that arrives broken first is still recorded when
+it is sent again.  By
 default it is kept for every path ever seen (exact, growing with the number
 of cores, spread over the shuffle partitions); with ``dedup_horizon`` the
 state is bounded to that much arrival time and older repeats are no longer
@@ -76,10 +78,13 @@ def start_core_arrivals(sidecars: DataFrame, sink: str, broken_sink: str, checkp
     ``modified_at``, ``body``).
     """
     parsed = read_sidecars(sidecars)
+    broken = F.concat(F.lit("broken "), F.xxhash64(*parsed.columns).cast("string"))
+    parsed = parsed.withColumn("delivery", F.when(is_complete(parsed), F.lit("complete")).otherwise(broken))
+    key = ["core_path", "delivery"]
     if dedup_horizon:
-        unique = parsed.withWatermark("modified_at", dedup_horizon).dropDuplicatesWithinWatermark(["core_path"])
+        unique = parsed.withWatermark("modified_at", dedup_horizon).dropDuplicatesWithinWatermark(key)
     else:
-        unique = parsed.dropDuplicates(["core_path"])
+        unique = parsed.dropDuplicates(key)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()

@@ -111,3 +111,19 @@ def test_inventory_marks_missing_metadata(spark):
     a = got["/d/core.a.1.100"]
     assert (a.size_kb, a.mtime, a.pid, a.signal) == (2.0, "2026-01-01 08:00:00", "1", "11")
     assert (got["/d/core.c.3.300"].executable, got["/d/core.c.3.300"].size_kb) == ("?", 1.0)
+
+
+def test_sidecar_bodies_must_be_one_object_with_a_time_in_range(spark):
+    from faultscope.operators.cores import read_sidecars
+
+    # Made-up sidecars for the test.
+    body = '{"executable": "app", "pid": 7, "signal": 11, "timestamp": "%s"}'
+    good = body % 1780272000
+    bodies = {"good": good, "nanoseconds": body % 1780272000000000000, "trailing": good + " x", "two": good + good,
+              "list": good + "," + good, "empty": ""}
+    rows = spark.createDataFrame([(f"/{k}.json", b) for k, b in bodies.items()], "path string, body string")
+    found = {r.core_path: (r.parsed, r.pid, r.event_time is not None)
+             for r in read_sidecars(rows.selectExpr("path", "body", "timestamp'2026-01-01' AS modified_at")).collect()}
+    nothing = (False, None, False)
+    assert found == {"/good": (True, 7, True), "/nanoseconds": (True, 7, False), "/trailing": nothing,
+                     "/two": nothing, "/list": nothing, "/empty": nothing}

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 from faultscope.plans import core_dumps, crash_log, pipeline
 from faultscope.sources import reports
 from helpers import assert_same_rows
@@ -36,19 +38,42 @@ def test_analyze_and_publish_writes_reports_and_store(spark, small_tables, scrat
 
 
 def test_ingest_cores_once_per_path_with_failures(spark, small_tables, scratch_dir):
-    core_store, failures = os.path.join(scratch_dir, "cores"), os.path.join(scratch_dir, "failures")
-    union = pipeline.ingest_cores(spark, small_tables, core_store, failures)
-    pipeline.ingest_cores(spark, small_tables, core_store, failures)
+    store_path, failures = os.path.join(scratch_dir, "store"), os.path.join(scratch_dir, "failures")
+    union = pipeline.ingest_cores(spark, small_tables, store_path, failures)
+    pipeline.ingest_cores(spark, small_tables, store_path, failures)
     parsed = core_dumps.parse_transcripts(spark, small_tables)
     n_ok = parsed.filter("parsed_ok").count()
-    stored = spark.read.parquet(core_store)
-    assert stored.count() == n_ok == stored.select("core_path").distinct().count()
+    stored = spark.read.parquet(store_path)
+    assert stored.count() == n_ok == stored.select("record_key").distinct().count()
     failed = spark.read.parquet(failures)
     assert failed.count() == parsed.count() - n_ok
     assert failed.filter("parse_error IS NULL OR parse_error = ''").count() == 0
     assert union.count() == crash_log.ingest_crash_log(spark, small_tables).count() + n_ok
 
 
+def test_one_store_keeps_every_source_once(spark, small_tables, scratch_dir):
+    from faultscope.sources import store
+
+    path, report = os.path.join(scratch_dir, "store"), [os.path.join(scratch_dir, n) for n in ("csv", "json", "csv2", "json2")]
+    for run in (0, 2):  # the second run must add nothing
+        pipeline.ingest_to_store(spark, small_tables, path)
+        pipeline.fault_log_to_store(spark, small_tables, path)
+        pipeline.ingest_cores(spark, small_tables, path, os.path.join(scratch_dir, "failures"))
+        if run == 0:
+            waiting = store.read_crash_table(spark, path, "").where("source = 'log'").count()
+        pipeline.analyze_and_publish(spark, small_tables, report[run], report[run + 1], path, "1780272000")
+    crashes = store.read_crash_table(spark, path, "")
+    found = {r.source: (r.n, r.distinct) for r in crashes.groupBy("source").agg(
+        F.count("*").alias("n"), F.countDistinct("record_key").alias("distinct")).collect()}
+    logged = crash_log.crash_rows(spark, small_tables).count()
+    faults = spark.read.parquet(os.path.join(small_tables, "fault_log.parquet")).count()
+    cores = core_dumps.parse_transcripts(spark, small_tables).where("parsed_ok").count()
+    assert found == {"log": (logged, logged), "fault_log": (faults, faults), "core": (cores, cores)}
+    assert waiting == logged
+    ids = sorted(r.id for r in store.read_store(spark, path).select("id").collect())
+    assert ids == list(range(1, 2 * logged + faults + cores + 1))
+
+
 def test_fault_log_rows_stored_once_with_crash_columns(spark, small_tables, scratch_dir):
     from faultscope.plans import devices
 

@@ -166,6 +166,7 @@ def test_core_arrivals_once_per_path_with_broken_side_output(spark, scratch_dir)
              ("/var/crash/c/core.app.10.1777622400.json", when, '{"executable": "app", "pid": 1'),
              ("/var/crash/d/core.app.10.1777622400.json", when, fpe)]
     second = [("/var/crash/a/core.app.10.1777622400.json", when + dt.timedelta(hours=1), good),
+              ("/var/crash/c/core.app.10.1777622400.json", when + dt.timedelta(hours=1), good),
               ("/var/crash/e/core.app.10.1777622400.json", when - dt.timedelta(days=2), good)]
     landing, sink, broken = (os.path.join(scratch_dir, n) for n in ("landing", "sink", "broken"))
     os.makedirs(landing)
@@ -176,8 +177,7 @@ def test_core_arrivals_once_per_path_with_broken_side_output(spark, scratch_dir)
     land(spark, second, SIDECAR_SCHEMA, landing, 1, first_mtime=1780272100)
     core_arrivals.start_core_arrivals(landing_stream(spark, landing, schema), sink, broken, ckpt).awaitTermination()
     got = {r.core_path: r for r in core_arrivals.recorded_cores(spark, sink).collect()}
-    assert sorted(got) == ["/var/crash/a/core.app.10.1777622400", "/var/crash/d/core.app.10.1777622400",
-                           "/var/crash/e/core.app.10.1777622400"]
+    assert sorted(got) == [f"/var/crash/{x}/core.app.10.1777622400" for x in "acde"]
     a = got["/var/crash/a/core.app.10.1777622400"]
     assert (a.core_name, a.pid, a.signal, a.pattern_name) == ("core.app.10.1777622400", 10, 11, "SIGSEGV")
     assert got["/var/crash/d/core.app.10.1777622400"].pattern_name == "SIGFPE"
