@@ -142,16 +142,18 @@ def quoted(text: str, start: int, end: int) -> bool:
 
 @dataclass
 class ToxicityModel:
-    """Weighted terms, and the weights of a constant, the evidence found and the length in words."""
+    """Weighted terms, the weights of a constant, the evidence and the length in words, and what no evidence means."""
 
     lexicon: dict[str, float]
     weights: tuple[float, float, float]
+    without_evidence: float
 
     def score(self, text: Column) -> Column:
         """Probability from 0 to 1 that ``text`` is toxic; a null text counts as empty."""
         found = evidence(text, self.lexicon)
         base, weight, length = self.weights
-        return 1 / (1 + F.exp(-(base + weight * found["found"] + length * found["words"])))
+        chance = 1 / (1 + F.exp(-(base + weight * found["found"] + length * found["words"])))
+        return F.when(found["found"] > 0, chance).otherwise(self.without_evidence)
 
 
 def evidence(text: Column, lexicon: dict[str, float]) -> Column:
@@ -234,8 +236,11 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityM
     lexicon = learn_lexicon(labelled)
     rows = labelled.select(evidence(F.col("text"), lexicon).alias("e"), "toxic").select("e.*", "toxic").toPandas()
     if rows.empty:
-        return ToxicityModel(lexicon, (-4.0, 0.0, 0.0))
-    return ToxicityModel(lexicon, fit(*(rows[c].to_numpy(float) for c in ("found", "words", "toxic"))))
+        return ToxicityModel(lexicon, (0.0, 0.0, 0.0), 0.0)
+    # Texts that use no term share one score, whatever their length: no length alone makes a text toxic.
+    none = rows.loc[rows["found"] == 0, "toxic"]
+    without = min(0.5, (none.sum() + 0.5) / (len(none) + 1))
+    return ToxicityModel(lexicon, fit(*(rows[c].to_numpy(float) for c in ("found", "words", "toxic"))), float(without))
 
 
 def remove_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
