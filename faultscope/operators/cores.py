@@ -287,3 +287,22 @@ def core_transcript_gaps(listing: DataFrame, transcripts: DataFrame, sidecars: D
         *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
           for c in ("cores", "missing_transcript", "missing_sidecar", "orphan_transcripts")],
     )
+
+
+def core_crash_sites(transcripts: DataFrame, depth: int = 3) -> DataFrame:
+    """Cores that crashed at the same place: cores, hosts, first and last time for each ``site``.
+
+    A site is the first ``depth`` named functions of the crashing thread's
+    backtrace.  Further backtraces in a transcript start where the frame
+    numbers stop rising.  Transcripts without a named frame have no site.
+    """
+    framed = transcripts.select("host", "modified_at", stack.frames(F.col("transcript")).alias("frames"))
+    number = lambda i: F.get("frames", i)["frame_no"]
+    restarts = F.filter(F.sequence(F.lit(1), F.greatest(F.size("frames"), F.lit(1))), lambda i: number(i) <= number(i - 1))
+    first = F.slice("frames", 1, F.coalesce(F.get(restarts, F.lit(0)), F.size("frames")))
+    names = F.filter(F.transform(first, lambda f: f["function"]), lambda name: name != "??")
+    sites = framed.select("host", "modified_at", F.slice(names, 1, depth).alias("names")).where(F.size("names") > 0)
+    return sites.groupBy(F.array_join("names", " ").alias("site")).agg(
+        F.count(F.lit(1)).alias("cores"), F.countDistinct("host").alias("hosts"),
+        F.min("modified_at").alias("first_at"), F.max("modified_at").alias("last_at"),
+    )

@@ -194,7 +194,8 @@ def search_crashes(crashes: DataFrame, term: str) -> DataFrame:
 def filter_coverage(graded: DataFrame, fault_type: str = ALL, severity: str = ALL,
                     term: str = "") -> DataFrame:
     """Rows passing the filter and the search, beside the total."""
-    passing = filter_condition(fault_type, severity) & search_condition(graded, term)
+    # The matched signature is no column that a user sees, so it is not searched.
+    passing = filter_condition(fault_type, severity) & search_condition(graded.drop("signature"), term)
     return graded.agg(F.count_if(passing).alias("passing"), F.count(F.lit(1)).alias("total"))
 
 

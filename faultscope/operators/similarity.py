@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from faultscope import catalogs
 from faultscope.functions import risk as R
 from faultscope.functions import text as T
+from faultscope.operators.ids import assign_ids
 from faultscope.operators.ordering import positions
 from faultscope.session import materialize
 
@@ -254,3 +255,22 @@ def common_causes(examples: DataFrame, label_col: str = "cause") -> DataFrame:
     """Trained causes ranked by example count, ties by cause text."""
     ranked = positions(cause_counts(examples, label_col), [F.col("n").desc(), F.col("cause").asc()], "rank")
     return ranked.select(F.col("rank").cast("int").alias("rank"), "cause", "n")
+
+
+def holdout_accuracy(examples: DataFrame, train_percent: int = 80) -> DataFrame:
+    """How often a model trained on the earlier examples predicts the cause of the later ones.
+
+    One row: ``trained``, ``held_out`` and ``correct`` examples, and their
+    share ``accuracy`` (null when nothing is held out).  A win of a seed key
+    counts as wrong, as its cause is no label.
+    """
+    ordered = assign_ids(examples, "example_id", name="place")
+    trained = examples.count() * train_percent // 100
+    model = train_cause_model(ordered.where(F.col("place") <= trained))
+    later = ordered.where(F.col("place") > trained).select("example_id", "description", F.col("cause").alias("label"))
+    best = best_match(later, "example_id", T.keywords(F.col("description")), model)
+    # Trained keys end in a space, seed keys do not.
+    right = F.col("model_key").endswith(" ") & (F.col("cause") == F.col("label"))
+    counts = later.join(best, "example_id", "left").agg(
+        F.lit(trained).cast("long").alias("trained"), F.count(F.lit(1)).alias("held_out"), F.count_if(right).alias("correct"))
+    return counts.withColumn("accuracy", F.try_divide(F.col("correct"), F.col("held_out")))

@@ -77,3 +77,8 @@ def retrain_from_history(analysed: DataFrame, min_rows: int = catalogs.HISTORY_M
 def train_from_history(spark: SparkSession, folder: str) -> DataFrame:
     """Cause model retrained from the rule-triaged crash history."""
     return retrain_from_history(analysed_crashes(spark, folder))
+
+
+def model_holdout_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """How often the cause model is right about the latest fifth of the labelled examples."""
+    return similarity.holdout_accuracy(read_table(spark, folder, "training_examples"))

@@ -92,3 +92,8 @@ def core_transcript_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Per host: listed cores missing a transcript or sidecar, and transcripts of unlisted cores."""
     return cores.core_transcript_gaps(read_table(spark, folder, CORE_FILES), read_table(spark, folder, TRANSCRIPTS),
                                       read_table(spark, folder, SIDECARS))
+
+
+def core_crash_sites(spark: SparkSession, folder: str) -> DataFrame:
+    """Core dumps grouped by the top named functions of their backtrace."""
+    return cores.core_crash_sites(read_table(spark, folder, TRANSCRIPTS))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from faultscope.operators import ingest, investigate, triage
+from faultscope.operators import ingest, investigate, team_rules, triage
 from faultscope.operators.ids import assign_ids as number_rows
 from faultscope.sources.tables import read_table
 
@@ -193,3 +193,8 @@ def repeated_uploads(spark: SparkSession, folder: str) -> DataFrame:
 def crash_bursts(spark: SparkSession, folder: str) -> DataFrame:
     """Event hours where a signature's crash count is far above its trailing daily mean."""
     return investigate.crash_bursts(graded_crashes(spark, folder))
+
+
+def triage_with_own_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Crashes triaged by the fleet team's own rules instead of the built-in signatures."""
+    return team_rules.triage_with_rules(crash_rows(spark, folder), read_table(spark, folder, "crash_rules"))
