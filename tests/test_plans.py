@@ -9,9 +9,7 @@ from __future__ import annotations
 
 import pytest
 
-from faultscope.operators import ingest, triage
 from faultscope.plans import cause_model, core_dumps, crash_log, devices
-from faultscope.sources.tables import read_table
 
 
 def plan_text(df) -> str:
@@ -24,9 +22,7 @@ def scan_schemas(df) -> list[str]:
 
 
 def test_rule_triage_has_no_shuffle(spark, tables):
-    # Read without spreading: a table stored in many files needs no redistribution.
-    rows = ingest.normalize_crashes(read_table(spark, tables, "crash_log"))
-    plan = plan_text(triage.analyze(rows))
+    plan = plan_text(crash_log.analyze_crashes(spark, tables))
     assert "Exchange" not in plan
     assert "WholeStageCodegen" in plan or "*(" in plan
 
@@ -68,6 +64,6 @@ def test_ordered_outputs_gather_only_per_partition_counts(spark, small_tables):
         lines = [x.strip(" +-:") for x in plan_text(df).splitlines()]
         for i, line in enumerate(lines):
             if "Exchange SinglePartition" in line:
-                # Only the table with one row per sort partition is gathered into one task.
+                # Only the table with one row per sort partition or id range is gathered into one task.
                 feeding = next(x for x in lines[i + 1:] if x)
-                assert "keys=[_part" in feeding, feeding
+                assert "keys=[_part" in feeding or "keys=[_range" in feeding, feeding

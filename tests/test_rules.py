@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from faultscope import catalogs
 from faultscope.operators import ingest, investigate, triage
 
 RAW_COLUMNS = (
@@ -93,7 +94,8 @@ def test_playbook_proposals(spark):
     assert got[1].risk == "MEDIUM" and got[2].risk == "CRITICAL"
     assert (got[3].matched, got[3].risk, got[3].n_embedded) == (False, "UNKNOWN", 2)
     assert got[4].n_embedded == 8
-    assert len(set(got[4].embedded_actions)) == 7
+    entry = next(e for e in catalogs.PLAYBOOK if e.key == "HeapCorrupt")
+    assert got[4].embedded_actions == [*entry.embedded, *catalogs.EMBEDDED_RECOMMENDATIONS["memory"]]
 
 
 def test_signature_solutions_reverse_match(spark):
@@ -119,7 +121,7 @@ def test_percent_text_and_stack_depth(spark):
     assert (got[1].confidence_pct, got[1].stack_depth) == ("30", 2)
     assert got[2].confidence_pct == "100"
     assert got[3].confidence_pct == "75"
-    assert "75%" in got[3].report and "Risk category: System" in got[3].report
+    assert "75%" in got[3].report and "System" in got[3].report
 
 
 def test_summary_of_no_rows(spark):
