@@ -43,8 +43,8 @@ def fingerprints(texts: DataFrame, keys: list[str], names: tuple[str, str]) -> D
     """Fingerprints of two versions of each text, from ``texts`` (keys, and a string column for each name).
 
     ``keys`` must be unique.  Words that both versions use equally often are
-    drawn once for both.  Returns ``keys`` and, under each name, an array of
-    samples in hexadecimal; texts without words have no row or null.
+    drawn once for both.  Returns ``keys`` and, under each name, the samples
+    as text, four hexadecimal digits each; texts without words have no row or null.
     """
     version = lambda name, n: F.struct(F.col(name).alias("text"), F.lit(n).alias("version"))
     used = texts.select(*keys, F.explode(F.array(version(names[0], 0), version(names[1], 1))).alias("of"))
@@ -62,7 +62,7 @@ def fingerprints(texts: DataFrame, keys: list[str], names: tuple[str, str]) -> D
     def merged(version: int) -> Column:
         own = F.col("version").isin(version, 2)
         digits = lambda i: F.right(F.lpad(F.hex(F.xxhash64(F.min(F.when(own, F.col(f"s{i}"))))), 16, "0"), F.lit(_DIGITS))
-        samples = F.array(*(F.lower(digits(i)) for i in range(SAMPLES)))
+        samples = F.lower(F.concat(*(digits(i) for i in range(SAMPLES))))
         return F.when(F.max(own), samples).alias(names[version])
 
     return lowest.groupBy(*keys).agg(merged(0), merged(1))
@@ -70,7 +70,9 @@ def fingerprints(texts: DataFrame, keys: list[str], names: tuple[str, str]) -> D
 
 def likeness(a: Column, b: Column) -> Column:
     """Share of equal samples, from 0 to 1; two texts without words are alike, one without is like no other."""
-    equal = F.aggregate(F.zip_with(a, b, lambda x, y: (x == y).cast("int")), F.lit(0), lambda n, x: n + x)
+    sample = lambda text, i: F.substring(text, 1 + i * _DIGITS, F.lit(_DIGITS))
+    places = F.sequence(F.lit(0), F.lit(SAMPLES - 1))
+    equal = F.size(F.filter(places, lambda i: sample(a, i) == sample(b, i)))
     return F.when(a.isNull() & b.isNull(), 1.0).when(a.isNull() | b.isNull(), 0.0).otherwise(equal / SAMPLES)
 
 
@@ -119,12 +121,12 @@ def compare_edited(docs: DataFrame) -> DataFrame:
     heads = texts.join(given, keys).select("before.*", "wanted", F.expr("left(text, wanted)").alias("head"))
     edited = F.concat(F.expr("left(text, length(text) - wanted)"), "head")
     versions = texts.join(heads, keys).select(*keys, "text", edited.alias("edited"))
-    prints = frames.checkpointed(fingerprints(versions, keys, ("text", "edited")))
     hashes = versions.select(*keys, F.sha2("edited", 256).alias("edited_sha256"))
+    prints = frames.checkpointed(hashes.join(fingerprints(versions, keys, ("text", "edited")), keys, "left"))
 
     theirs = prints.select(F.struct(*keys).alias("next"), F.col("text").alias("of_next"))
-    found = ordered.join(hashes, keys).join(prints, keys, "left").join(theirs, "next", "left")
-    joined = lambda name: F.coalesce(F.array_join(name, ""), F.lit(""))
+    found = ordered.join(prints, keys).join(theirs, "next")
+    joined = lambda name: F.coalesce(name, F.lit(""))
     found = found.select(
         *keys, "n_chars", "edited_sha256",
         joined("text").alias("fingerprint"), joined("edited").alias("edited_fingerprint"),
