@@ -296,12 +296,17 @@ def core_crash_sites(transcripts: DataFrame, depth: int = 3) -> DataFrame:
     backtrace.  Further backtraces in a transcript start where the frame
     numbers stop rising.  Transcripts without a named frame have no site.
     """
-    framed = transcripts.select("host", "modified_at", stack.frames(F.col("transcript")).alias("frames"))
-    number = lambda i: F.get("frames", i)["frame_no"]
-    restarts = F.filter(F.sequence(F.lit(1), F.greatest(F.size("frames"), F.lit(1))), lambda i: number(i) <= number(i - 1))
-    first = F.slice("frames", 1, F.coalesce(F.get(restarts, F.lit(0)), F.size("frames")))
-    names = F.filter(F.transform(first, lambda f: f["function"]), lambda name: name != "??")
-    sites = framed.select("host", "modified_at", F.slice(names, 1, depth).alias("names")).where(F.size("names") > 0)
+
+    def top_names(frames: Column) -> Column:
+        number = lambda i: F.get(frames, i)["frame_no"]
+        later = F.sequence(F.lit(1), F.greatest(F.size(frames), F.lit(1)))
+        restarts = F.filter(later, lambda i: number(i) <= number(i - 1))
+        first = F.slice(frames, F.lit(1), F.coalesce(F.get(restarts, F.lit(0)), F.size(frames)))
+        return F.slice(F.filter(F.transform(first, lambda f: f["function"]), lambda name: name != "??"), 1, depth)
+
+    # The one-element array makes Spark find the frames once, not once for each use.
+    names = F.get(F.transform(F.array(stack.frames(F.col("transcript"))), top_names), F.lit(0))
+    sites = transcripts.select("host", "modified_at", names.alias("names")).where(F.size("names") > 0)
     return sites.groupBy(F.array_join("names", " ").alias("site")).agg(
         F.count(F.lit(1)).alias("cores"), F.countDistinct("host").alias("hosts"),
         F.min("modified_at").alias("first_at"), F.max("modified_at").alias("last_at"),
