@@ -192,10 +192,14 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     texts = keyed.groupBy("text_key").agg(F.first("text").alias("text"))
     shown = found.groupBy("segment").agg(F.min("text_key").alias("text_key"), F.sum("n").alias("n"))
     asked = shown.groupBy("text_key").agg(F.collect_list("segment").alias("segments"))
-    windows = texts.join(asked, "text_key").select("text", "segments").mapInPandas(_list_windows(window), "segment long, windows array<long>")
-    windows = windows.join(shown.select("segment", "n"), "segment").select("segment", "n", F.posexplode("windows").alias("place", "window"))
+    listed = texts.join(asked, "text_key").select("text", "segments").mapInPandas(_list_windows(window), "segment long, windows array<long>")
+    listed = listed.join(shown.select("segment", "n"), "segment")
+    windows = listed.select("segment", "n", F.posexplode("windows").alias("place", "window"))
     repeated = windows.groupBy("window").agg(F.sum("n").alias("uses")).where("uses > 1").select("window")
-    confirmed = windows.join(repeated, "window").groupBy("segment").agg(F.collect_list("place").alias("recurring"))
+    # A segment that occurs twice recurs as a whole; only single ones have to be looked at window by window.
+    whole = listed.where("n > 1").select("segment", F.sequence(F.lit(0), F.size("windows") - 1).alias("recurring"))
+    parts = windows.where("n = 1").join(repeated, "window").groupBy("segment").agg(F.collect_list("place").alias("recurring"))
+    confirmed = whole.union(parts)
     asked = confirmed.join(shown, "segment").groupBy("text_key").agg(F.collect_list(F.struct("segment", "recurring")).alias("asked"))
     asked = asked.select("text_key", F.col("asked.segment").alias("segments"), F.col("asked.recurring").alias("recurring"))
     passages = texts.join(asked, "text_key").select("text", "segments", "recurring").mapInPandas(_cut_passages(window), "segment long, passage binary")
