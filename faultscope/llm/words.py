@@ -8,7 +8,6 @@ depend on the length of the sequences.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 
 import numpy as np
 
@@ -23,18 +22,29 @@ _lower = _exact.copy()
 _lower[ord("A") : ord("Z") + 1] = _exact[ord("a") : ord("z") + 1]
 
 
-@lru_cache(maxsize=4)
-def _powers(base: int, bits: int) -> np.ndarray:
-    steps = np.full(1 << bits, base, np.uint64)
-    steps[0] = 1
-    return np.multiply.accumulate(steps)
+class _Powers(dict):
+    """Lists of powers by base; they are worked out anew in every process instead of being sent there."""
+
+    def __reduce__(self):
+        return _Powers, ()
+
+
+_known_powers = _Powers()
+
+
+def _powers(base: int, count: int) -> np.ndarray:
+    """The first ``count`` powers of ``base``; the longest list so far is kept."""
+    if len(_known_powers.get(base, ())) < count:
+        steps = np.full(1 << max(16, count.bit_length()), base, np.uint64)
+        steps[0] = 1
+        _known_powers[base] = np.multiply.accumulate(steps)
+    return _known_powers[base][:count]
 
 
 def _span_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int) -> np.ndarray:
-    bits = max(16, int(len(codes)).bit_length())
     sums = np.zeros(len(codes) + 1, np.uint64)
-    np.cumsum(codes * _powers(base, bits)[: len(codes)], out=sums[1:])
-    return mixed((sums[ends] - sums[starts]) * _powers(pow(base, -1, 1 << 64), bits)[starts])
+    np.cumsum(codes * _powers(base, len(codes)), out=sums[1:])
+    return mixed((sums[ends] - sums[starts]) * _powers(pow(base, -1, 1 << 64), len(codes) + 1)[starts])
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
