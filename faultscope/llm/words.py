@@ -34,7 +34,7 @@ _known_powers = _Powers()
 
 def _powers(base: int, count: int) -> np.ndarray:
     """The first ``count`` powers of ``base``; the longest list so far is kept."""
-    if len(_known_powers.get(base, ())) < count:
+    if base not in _known_powers or len(_known_powers[base]) < count:
         steps = np.full(1 << max(16, count.bit_length()), base, np.uint64)
         steps[0] = 1
         _known_powers[base] = np.multiply.accumulate(steps)
