@@ -1,6 +1,6 @@
 """Finding benchmark items in training documents, edited copies included.
 
-Rare word triples of the items are the seeds: where a document holds at least
+The word triples of the items are the seeds: where a document holds at least
 two of an item's seeds close together, that part of the document is aligned
 with the item by the Smith-Waterman algorithm over words.  The alignment
 score tells copies with changed, added or missing words from chance.
@@ -8,7 +8,7 @@ score tells copies with changed, added or missing words from chance.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -34,23 +34,15 @@ class Suite:
         hashes, offsets = words.word_hashes([t.lower().encode("utf-8", "surrogatepass") for t in texts])
         self.items = [hashes[a:b] for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
         place, seed = words.sequences(hashes, offsets, SEED_WORDS)
-        item = np.searchsorted(offsets, place, side="right") - 1
-        self._index(seed, item, place - offsets[item])
-
-    def _index(self, seed: np.ndarray, item: np.ndarray, place: np.ndarray) -> None:
         order = np.argsort(seed, kind="stable")
-        self.seed, self.item, self.place = seed[order], item[order], place[order]
-        self.keys, self.first = np.unique(self.seed, return_index=True)
+        seed, place = seed[order], place[order]
+        self.item = np.searchsorted(offsets, place, side="right") - 1
+        self.place = place - offsets[self.item]
+        self.keys, self.first = np.unique(seed, return_index=True)
         self.uses = np.diff([*self.first, len(seed)])
         self.maybe = np.zeros(1 << 20, bool)
         self.maybe[self.keys >> np.uint64(44)] = True
 
-    def keep_rare(self, frequency: np.ndarray) -> None:
-        """Keep the rarer half of each item's seeds; ``frequency`` belongs to ``keys``."""
-        of_seed = pd.Series(np.repeat(frequency, self.uses))
-        rare = (of_seed <= of_seed.groupby(self.item).transform("median")).to_numpy()
-        self._index(self.seed[rare], self.item[rare], self.place[rare])
-
     def hits(self, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which of ``seeds`` belong to an item, and their place in ``keys``."""
         likely = np.flatnonzero(self.maybe[seeds >> np.uint64(44)])
@@ -82,6 +74,9 @@ class Suite:
             if seeds_found < min(2, len(wanted) - SEED_WORDS + 1):
                 continue
             start, end = max(offsets[text], low - len(wanted) // 2), min(offsets[text + 1], high + len(wanted) * 3 // 2)
+            # Every equal word adds 1 at most, so a passage with too few of the item's words cannot reach the score.
+            if np.isin(wanted, hashes[start:end]).sum() < LEAST_SCORE * len(wanted):
+                continue
             score, last = align(wanted, hashes[start:end])
             score /= len(wanted)
             if score >= LEAST_SCORE and score > found[text].get(item, {"score": 0})["score"]:
@@ -106,33 +101,14 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int]:
     return best, last
 
 
-def _suites(docs: DataFrame, benchmark: DataFrame) -> Iterator[Suite]:
-    """The benchmark in blocks, each with the seeds that are rare in ``docs``."""
+def _suites(benchmark: DataFrame) -> Iterator[Suite]:
+    """The benchmark in blocks."""
     items = benchmark.where("text is not null").select(F.col("item_id").cast("long"), "text")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = -(-size // BLOCK_BYTES)
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        suite = Suite([r.item_id for r in rows], [r.text for r in rows])
-        frequency = np.zeros(len(suite.keys), np.int64)
-        # One row for each seed of the block at most.
-        for seed, n in docs.select("text").mapInPandas(_counter(suite), "seed int, n long").groupBy("seed").sum("n").collect():
-            frequency[seed] = n
-        suite.keep_rare(frequency)
-        yield suite
-
-
-def _counter(suite: Suite) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(len(suite.keys), np.int64)
-        for batch in batches:
-            for _, texts in words.pieces(batch["text"].str.lower()):
-                _, seeds = words.sequences(*words.word_hashes(texts), SEED_WORDS)
-                total += np.bincount(suite.hits(seeds)[1], minlength=len(total))
-        seed = np.flatnonzero(total)
-        yield pd.DataFrame({"seed": seed, "n": total[seed]})
-
-    return count
+        yield Suite([r.item_id for r in rows], [r.text for r in rows])
 
 
 def _found(suite: Suite) -> Column:
@@ -152,7 +128,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     covers.  Null and empty texts contain nothing, and items of fewer than
     three words are too short to tell a copy from chance.
     """
-    parts = [docs.select("doc_id", F.explode(_found(suite)).alias("leak")) for suite in _suites(docs, benchmark)]
+    parts = [docs.select("doc_id", F.explode(_found(suite)).alias("leak")) for suite in _suites(benchmark)]
     none = docs.select("doc_id", F.explode(F.lit(None).cast(_FOUND)).alias("leak")).limit(0)
     for part in parts:
         none = none.union(part)
@@ -162,7 +138,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def remove_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the rows that contain a benchmark item; columns unchanged."""
     clean = docs
-    for suite in _suites(docs, benchmark):
+    for suite in _suites(benchmark):
         clean = clean.where(F.size(_found(suite)) == 0)
     return clean
 
