@@ -1,9 +1,10 @@
 """Finding secrets in texts: known forms by pattern, unknown ones by tests for randomness.
 
-A long run of letters and digits is reported if it looks drawn at random from
-the alphabet of some encoding (its letters are used evenly, and neither their
-runs nor their order show a pattern) and does not look like the text around
-it.  How unlike text it must be is set for the corpus as a whole and for each
+A long run of letters, digits and the signs of Base64 is reported if it looks
+drawn at random from the alphabet of some encoding (its letters are used
+evenly, and neither their runs nor their order show a pattern) and does not
+look like the text around it.  ``/``, ``-`` and ``_`` also join ordinary words
+and paths, so a run is tested whole and in the parts between them.  How unlike text it must be is set for the corpus as a whole and for each
 length, so that few reports are ordinary words.
 """
 
@@ -12,7 +13,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -27,7 +28,10 @@ FORMS = (
     ("access", re.compile(r"AKIA[A-Z0-9]+"), 0, 20),
     ("hex", re.compile(r"[0-9a-f]{24,}"), 0, 24),
 )
-_CANDIDATE = re.compile(r"[A-Za-z0-9+]{20,}={0,2}")
+_RUN = re.compile(r"[A-Za-z0-9+/_-]{20,}={0,2}")
+# What is tested of a run: Base64, its URL-safe form, and the parts between joining signs.
+_CANDIDATES = tuple(re.compile(rf"[A-Za-z0-9{signs}]{{20,}}={{0,2}}") for signs in ("+/", "_-", "+"))
+_JOINING = re.compile(r"[/_-]")
 
 _DIGITS, _UPPER, _LOWER = "0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # Alphabets of common encodings, narrowest first.
@@ -42,6 +46,7 @@ ALPHABETS = (
     _DIGITS + _UPPER,
     _DIGITS + _UPPER + _LOWER,
     _DIGITS + _UPPER + _LOWER + "+/",
+    _DIGITS + _UPPER + _LOWER + "-_",
 )
 
 # A string counts as random unless one of the tests gives it less than this chance.
@@ -96,17 +101,19 @@ class TextLetters:
         self.share = uses / uses.sum()
 
     def chance(self, token: str) -> float:
-        """Chance that text as ordinary as the corpus has a string as unusual as ``token``."""
-        token = token.rstrip("=")
-        if token[1:].islower() or token[1:].isupper():
-            token = token.lower()
+        """Chance that text as ordinary as the corpus has a string as unusual as ``token``, joining signs aside."""
+        parts = _JOINING.split(token.rstrip("="))
+        token = "".join(p.lower() if p[1:].islower() or p[1:].isupper() else p for p in parts)
         expected = self.share * len(token)
         seen = np.bincount([self.group[c] for c in token], minlength=7)
         return _tail(float(((seen - expected) ** 2 / expected).sum()), 6)
 
 
 def scan(text: str | None, letters: TextLetters) -> list[tuple]:
-    """Spans of known forms in ``text``, and other spans that pass as random, with how unlike text they are."""
+    """Spans of known forms in ``text``, and other spans that pass as random, with how unlike text they are.
+
+    Random spans may lie within each other.
+    """
     text = text or ""
     found = []
     for rank, (kind, pattern, group, least) in enumerate(FORMS):
@@ -114,12 +121,15 @@ def scan(text: str | None, letters: TextLetters) -> list[tuple]:
             if len(match[group]) >= least:
                 found.append((match.start(), rank, match.end(), kind, None, None))
     known = [(f[0], f[2]) for f in found]
-    for match in _CANDIDATE.finditer(text):
-        start, end = match.span()
-        if any(a <= start and end <= b for a, b in known) or randomness(match[0]) < LEAST_CHANCE:
+    runs = (run.span() for run in _RUN.finditer(text))
+    for start, end in dict.fromkeys(m.span() for run in runs for pattern in _CANDIDATES for m in pattern.finditer(text, *run)):
+        token = text[start:end]
+        if any(a <= start and end <= b for a, b in known) or randomness(token) < LEAST_CHANCE:
             continue
+        if _JOINING.search(token) and any(a < end and start < b for a, b in known):
+            continue  # a known form with words or a path joined to it
         lengths = sum(end - start >= least for least in LENGTHS)
-        unlike = min(STEPS, int(-10 * math.log10(max(letters.chance(match[0]), 1e-300))))
+        unlike = min(STEPS, int(-10 * math.log10(max(letters.chance(token), 1e-300))))
         found.append((start, len(FORMS), end, "random", lengths, unlike))
     return found
 
@@ -161,6 +171,28 @@ def _thresholds(found: DataFrame) -> dict[int, int]:
     return limits
 
 
+def _reported(spans: Column, limits: dict[int, int]) -> Column:
+    """``spans`` in order, without random ones that are too much like text or lie within another."""
+
+    @F.pandas_udf(_FOUND)
+    def choose(rows: pd.Series) -> pd.Series:
+        return pd.Series([outermost(row, limits) for row in rows], dtype=object)
+
+    return choose(spans)
+
+
+def outermost(spans: Iterable[dict], limits: dict[int, int]) -> list[dict]:
+    """Known forms, and the random spans that reach their limit and lie in no other such span."""
+    kept, reach = [], 0
+    for span in sorted(spans, key=lambda s: (s["start"], -s["end"])):
+        if span["unlike"] is None:
+            kept.append(span)
+        elif span["unlike"] >= limits[span["lengths"]] and span["end"] > reach:
+            kept.append(span)
+            reach = span["end"]
+    return sorted(kept, key=lambda s: (s["start"], s["rank"], s["end"]))
+
+
 def find_secrets(docs: DataFrame) -> DataFrame:
     """Secrets in the texts of ``docs`` (doc_id, text; other columns are not read).
 
@@ -174,9 +206,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     found = frames.checkpointed(docs.select("doc_id", _scanned(F.col("text"), letters).alias("spans")))
     random = found.select(F.explode("spans").alias("span")).where("span.unlike is not null")
     limits = _thresholds(random.groupBy("span.lengths", "span.unlike").agg(F.count(F.lit(1)).alias("n")))
-    limit = F.create_map(*(F.lit(x) for pair in {0: 0, **limits}.items() for x in pair))
-    keep = lambda s: s["unlike"].isNull() | (s["unlike"] >= F.element_at(limit, F.coalesce(s["lengths"], F.lit(0))))
-    return found.select("doc_id", F.array_sort(F.filter("spans", keep)).alias("spans"))
+    return found.select("doc_id", _reported(F.col("spans"), limits).alias("spans"))
 
 
 def secret_report(spark: SparkSession, folder: str) -> DataFrame:
