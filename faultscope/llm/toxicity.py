@@ -27,6 +27,9 @@ REJECTED = 0.7
 # Letters on either side of a match that are searched for signs of a quotation.
 WINDOW = 80
 QUOTED_WEIGHT = 0.2
+# Taken off a term's weight where a word only begins almost like it: ordinary words often do by chance,
+# so terms that toxic documents use less than 90 times as likely prove nothing there.
+CHANCE_START = 4.5
 
 _WORD = re.compile(r"\w+")
 _REPORTING = re.compile(
@@ -40,8 +43,8 @@ class Lexicon:
     """Weighted terms in a trie.
 
     A word matches a term that it starts with, which covers inflected and
-    compound forms, or that it equals but for typing errors: one from five
-    letters on, two from eight.
+    compound forms.  The term may be misspelled: by one typing error from five
+    letters on, by two from eight.
     """
 
     def __init__(self, weights: dict[str, float]) -> None:
@@ -68,7 +71,7 @@ class Lexicon:
         self.states: dict[frozenset, int] = {}
         self.places: list[frozenset] = []
         self.steps: list[dict[str, int]] = []
-        self.begun: list[float] = []  # weight of the term that the letters so far spell
+        self.begun: list[float] = []  # weight of the term that a word starting so begins with
         self.ended: list[float] = []  # weight of the term that a word ending here is near to
         self.start = self._state({0: 0})
 
@@ -87,9 +90,9 @@ class Lexicon:
             self.states[key] = len(self.steps)
             self.places.append(key)
             self.steps.append({})
-            self.begun.append(max((self.weight[n] for n, errors in key if not errors), default=0.0))
-            near = (self.weight[n] / (1 + errors) for n, errors in key if errors <= self.allowed[n])
-            self.ended.append(max(near, default=0.0))
+            near = [(self.weight[n], errors) for n, errors in key if errors <= self.allowed[n]]
+            self.begun.append(max((w if not errors else (w - CHANCE_START) / (1 + errors) for w, errors in near), default=0.0))
+            self.ended.append(max((w / (1 + errors) for w, errors in near), default=0.0))
         return self.states[key]
 
     def _step(self, state: int, letter: str) -> int:
@@ -112,7 +115,7 @@ class Lexicon:
             state = self._step(state, letter) if step is None else step
             if state < 0:
                 return begun
-            begun = self.begun[state] or begun
+            begun = max(begun, self.begun[state])
         return max(begun, self.ended[state])
 
     def evidence(self, text: str | None) -> tuple[float, int]:
