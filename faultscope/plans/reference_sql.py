@@ -36,6 +36,7 @@ from faultscope.plans.devices_sql import (
     FAULT_LOG_TO_CRASHES_SQL,
     VALID_SNAPSHOTS_SQL,
 )
+from faultscope.plans.host_history_sql import CRASH_LOOPS_SQL, LOAD_BEFORE_CRASH_SQL
 from faultscope.plans.core_dumps_sql import (
     CORE_TRANSCRIPT_GAPS_SQL,
     DETECT_EXECUTABLE_SQL,
@@ -47,6 +48,8 @@ from faultscope.plans.cause_model_sql import (
 )
 
 REFERENCE_SQL: dict[str, str] = {
+    "load_before_crash": LOAD_BEFORE_CRASH_SQL,
+    "crash_loops": CRASH_LOOPS_SQL,
     "search_crashes": SEARCH_CRASHES_SQL,
     "filter_crashes": FILTER_CRASHES_SQL,
     "filter_coverage": FILTER_COVERAGE_SQL,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from faultscope.plans import cause_model, core_dumps, crash_log, devices
+from faultscope.plans import cause_model, core_dumps, crash_log, devices, host_history
 from faultscope.plans.reference_sql import REFERENCE_SQL
 from helpers import assert_same_rows, duck_rows
 
@@ -18,11 +18,12 @@ JOBS = {
     **{n: getattr(devices, n) for n in (
         "valid_snapshots", "classify_snapshots", "fault_log_to_crashes", "cpu_from_counters")},
     **{n: getattr(core_dumps, n) for n in ("scan_core_files", "detect_executable", "core_transcript_gaps")},
+    **{n: getattr(host_history, n) for n in ("load_before_crash", "crash_loops")},
     **{n: getattr(cause_model, n) for n in ("cause_probabilities", "common_causes")},
 }
 
 TABLES = ("crash_log", "snapshots", "fault_log", "cpu_counters", "core_files", "transcripts", "training_examples",
-          "sidecars")
+          "sidecars", "proc_samples")
 
 
 @pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
