@@ -198,3 +198,13 @@ def crash_bursts(spark: SparkSession, folder: str) -> DataFrame:
 def triage_with_own_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Crashes triaged by the fleet team's own rules instead of the built-in signatures."""
     return team_rules.triage_with_rules(crash_rows(spark, folder), read_table(spark, folder, "crash_rules"))
+
+
+def rule_review(spark: SparkSession, folder: str) -> DataFrame:
+    """How many crashes each of the team's own rules matches, decides and newly explains."""
+    return team_rules.review_rules(crash_rows(spark, folder), read_table(spark, folder, "crash_rules"))
+
+
+def own_rule_suggestions(spark: SparkSession, folder: str, least: int = 10) -> DataFrame:
+    """Frequent fault texts that nothing explains yet, to write rules for."""
+    return team_rules.suggest_rules(crash_rows(spark, folder), read_table(spark, folder, "crash_rules"), least)

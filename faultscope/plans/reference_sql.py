@@ -37,6 +37,7 @@ from faultscope.plans.devices_sql import (
     VALID_SNAPSHOTS_SQL,
 )
 from faultscope.plans.host_history_sql import CRASH_LOOPS_SQL, LOAD_BEFORE_CRASH_SQL
+from faultscope.plans.own_rules_sql import OWN_RULE_SUGGESTIONS_SQL, RULE_REVIEW_SQL, TRIAGE_WITH_OWN_RULES_SQL
 from faultscope.plans.core_dumps_sql import (
     CORE_TRANSCRIPT_GAPS_SQL,
     DETECT_EXECUTABLE_SQL,
@@ -48,6 +49,9 @@ from faultscope.plans.cause_model_sql import (
 )
 
 REFERENCE_SQL: dict[str, str] = {
+    "rule_review": RULE_REVIEW_SQL,
+    "triage_with_own_rules": TRIAGE_WITH_OWN_RULES_SQL,
+    "own_rule_suggestions": OWN_RULE_SUGGESTIONS_SQL,
     "load_before_crash": LOAD_BEFORE_CRASH_SQL,
     "crash_loops": CRASH_LOOPS_SQL,
     "search_crashes": SEARCH_CRASHES_SQL,

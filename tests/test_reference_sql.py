@@ -14,7 +14,7 @@ JOBS = {
         "overview_kpis", "fault_distribution", "severity_distribution", "summary_stats", "confidence_histogram",
         "hourly_crash_rate", "hourly_rate_by_signature", "crash_timeline", "latest_crashes", "filter_options",
         "assign_ids", "repeated_uploads", "crash_bursts", "search_crashes", "filter_crashes",
-        "filter_coverage")},
+        "filter_coverage", "rule_review", "triage_with_own_rules", "own_rule_suggestions")},
     **{n: getattr(devices, n) for n in (
         "valid_snapshots", "classify_snapshots", "fault_log_to_crashes", "cpu_from_counters")},
     **{n: getattr(core_dumps, n) for n in ("scan_core_files", "detect_executable", "core_transcript_gaps")},
@@ -23,7 +23,7 @@ JOBS = {
 }
 
 TABLES = ("crash_log", "snapshots", "fault_log", "cpu_counters", "core_files", "transcripts", "training_examples",
-          "sidecars", "proc_samples")
+          "sidecars", "proc_samples", "crash_rules")
 
 
 @pytest.mark.parametrize("name", sorted(REFERENCE_SQL))

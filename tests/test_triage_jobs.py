@@ -82,6 +82,18 @@ def test_rules_from_a_table(spark):
         1: "no pattern", 4: "severity is not 1 to 4", 6: "confidence is not 0 to 1"}
 
 
+def test_many_rules_need_no_larger_plan_than_few(spark):
+    kinds = "rule_id long, pattern string, cause string, severity int, confidence double, category string, actions array<string>"
+    patterns = [f"fault {i}" for i in range(20_000)] + ["é", "%", "a_b", "FAULT 19999 again", "\U0001f525 fire", "x"]
+    rules = spark.createDataFrame([(i, p, "c", 1, 0.5, "Logic", []) for i, p in enumerate(patterns)], kinds)
+    types = ["Fault 7", "fault 123", "É", "50% a_b", "axb", "fault 19999 again", "on \U0001f525 FIRE", ""]
+    matches = team_rules.rule_matches(spark.createDataFrame([(t,) for t in types], "fault_type string"), rules)
+    found = {tuple(r) for r in matches.collect()}
+    assert found == {(t, i) for t in types for i, p in enumerate(patterns) if p.lower() in t.lower() + " "}
+    plan = lambda some: len(team_rules.triage_with_rules(crashes(spark), some)._jdf.queryExecution().optimizedPlan().toString())
+    assert plan(rules) < 1.2 * plan(rules.where("rule_id < 60"))
+
+
 def test_cores_are_grouped_by_their_crash_site(spark):
     frame = lambda n, name: f"#{n}  0x00000000004011d6 in {name} (x=1) at main.c:{n}\n"
     first = frame(0, "??") + frame(1, "read") + frame(2, "parse") + frame(3, "main") + frame(4, "start")
