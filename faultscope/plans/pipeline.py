@@ -13,6 +13,9 @@ paths the caller chooses:
   keeps unparsed transcripts with their parse error in a side table, and
   returns logged and core crashes together.
 * :func:`fault_log_to_store` stores fault-injection log lines as crash rows.
+* :func:`triage_all_sources` is the nightly run: it triages logged,
+  fault-injection and core-dump crashes by the same rules, keeps them in one
+  store and reports on all of them.
 * :func:`ingest_crash_csv` reads crash CSV files by header name, with the
   fallback header names, and appends the typed rows to a store.
 * :func:`train_and_save` keeps the trained cause model as a table for later
@@ -110,6 +113,32 @@ def fault_log_to_store(spark: SparkSession, folder: str, store_path: str, key: s
     return rows
 
 
+def triage_all_sources(spark: SparkSession, folder: str, store_path: str, report_csv: str, report_json: str,
+                       failures_path: str, generated_at: str, key: str = "nightly") -> DataFrame:
+    """Triage the crashes of every source into the store at ``store_path`` and report on its whole history.
+
+    Each source's new crashes are numbered after those stored before: the
+    crash log by its sequence, then the fault-injection log, then cores by
+    path.  A rerun adds nothing twice, and finishes a run that stopped.
+    Reports number crashes by their id in the store.  Unparsed transcripts
+    go to ``failures_path``.  Returns the analysed history.
+    """
+    parsed = materialize(parsed_transcripts(spark, folder))
+    sources = {
+        "log": crash_rows(spark, folder),
+        "fault_log": fault_log_crash_rows(read_table(spark, folder, "fault_log")),
+        "core": cores.cores_to_crashes(parsed).withColumnRenamed("core_path", "record_key"),
+    }
+    for source, rows in sources.items():
+        store.append_batch(triage.analyze(rows), store_path, key, source)
+    _append_new_paths(cores.parse_failures(parsed), failures_path)
+    history = store.read_store(spark, store_path).where(F.col("stage") == store.ANALYSED)
+    report = history.withColumn("record_seq", F.col("id")).withColumnRenamed("proposed_solution", "solution")
+    reports.write_report_csv(report, report_csv)
+    reports.write_report_json(report, report_json, generated_at)
+    return history
+
+
 # Upload columns a crash CSV may lack; they are empty when the files do not carry them.
 _UPLOAD_COLUMNS = {"host": "string", "received_at": "timestamp"}
 

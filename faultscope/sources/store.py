@@ -4,21 +4,23 @@ A stored crash is known by its source (``log``, ``fault_log`` or ``core``)
 and its key there, so sources that number their records alike do not get in
 each other's way.  Uploaded rows and analysed rows are kept as two stages.
 Appends continue the ids of the history and skip what their stage already
-holds, so a restarted append stores nothing twice.  A small log inside the
-store keeps the largest id, so an append need not read the history.
+holds, so a restarted append stores nothing twice.  An append counts as a whole or
+not at all (see :mod:`faultscope.sources.batches`): wherever it stops, ids
+stay unique and without gaps.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultscope import catalogs
 from faultscope.functions import text as TX
 from faultscope.operators.ids import RANGE_BITS, assign_ids
+from faultscope.operators.ordering import positions
+from faultscope.sources import batches
 from faultscope.sources.reports import read_report_csv
 
 UPLOADED, ANALYSED = "uploaded", "analysed"
@@ -56,83 +58,68 @@ def keyed_rows(crashes: DataFrame, source: str, stage: str) -> DataFrame:
 
 def read_store(spark: SparkSession, path: str) -> DataFrame | None:
     """All rows of the store, or None when there is no store at ``path``."""
-    try:
-        return spark.read.schema(STORE_SCHEMA).parquet(path)
-    except AnalysisException:
-        return None
-
-
-# Folder inside the store with one row per append: the largest id so far.
-# Spark's file listing skips names starting with "_", so readers never see it.
-PROGRESS_FOLDER = "_appends"
-
-
-def _progress_path(path: str, key: str) -> str:
-    return f"{path.rstrip('/')}/{PROGRESS_FOLDER}/key={key}"
+    return batches.read(spark, path, STORE_SCHEMA)
 
 
 def last_stored_id(spark: SparkSession, path: str) -> int:
     """Largest id that the appends to the store have given (0 for none)."""
-    try:
-        log = spark.read.schema("last_id long").parquet(f"{path.rstrip('/')}/{PROGRESS_FOLDER}")
-    except AnalysisException:
-        return 0
-    return int(log.agg(F.max("last_id")).first()[0] or 0)
+    return max((int(entry.facts["last_id"]) for entry in batches.listed(spark, path)), default=0)
 
 
-def _write(rows: DataFrame, path: str, mode: str) -> None:
-    """Write store rows so that a date gets one file for each million ids, not one for each task."""
-    arranged = rows.select(*_STORED).repartition("event_date", F.shiftright("id", RANGE_BITS))
-    arranged.write.mode(mode).partitionBy("stage", "event_date").parquet(path)
+_FOLDERS = ("stage", "event_date")
 
 
-def _log_progress(spark: SparkSession, path: str, key: str, last_id: int) -> None:
-    spark.createDataFrame([(last_id,)], "last_id long").coalesce(1).write.mode("overwrite").parquet(
-        _progress_path(path, key))
+def _arranged(rows: DataFrame) -> DataFrame:
+    """Store rows so that a date gets one file for each million ids, not one for each task."""
+    return rows.select(*_STORED).repartition("event_date", F.shiftright("id", RANGE_BITS)).sortWithinPartitions(*_FOLDERS, "id")
+
+
+def _add(rows: DataFrame, path: str, key: str, last_id: int, by_number: bool = True, alone: bool = False) -> int:
+    """Number ``rows`` from ``last_id`` on, in the order of their number or key, and add them; return how many there are."""
+    spark = rows.sparkSession
+    if by_number:
+        numbered = assign_ids(rows, "record_seq", last_id, key_col="record_key")
+    else:
+        numbered = positions(rows, [F.col("record_key")], "id").withColumn("id", F.col("id") + last_id)
+    folder, added = batches.write(_arranged(numbered), path, _FOLDERS)
+    if added or alone:
+        batches.add(spark, path, f"{key}-{uuid.uuid4().hex}", (folder, added), {"last_id": str(last_id + added)}, alone)
+        batches.merge(spark, path, STORE_SCHEMA, _arranged, _FOLDERS)
+    return added
 
 
 def append_batch(crashes: DataFrame, path: str, key: str, source: str = "log", stage: str = ANALYSED) -> int:
     """Append crashes that their stage does not hold yet; return their number.
 
     Only stored rows between the smallest and largest key of the batch are
-    read to find repeats.  ``key`` names the append in the progress log.  If
-    an earlier try stored the rows but did not get to log them, their ids
-    are found among those repeats.
+    read to find repeats.  ``key`` names the append in the store's list.
     """
     spark = crashes.sparkSession
     fresh = keyed_rows(crashes, source, stage)
-    last_id = last_stored_id(spark, path)
     stored = read_store(spark, path)
     if stored is not None:
-        low, high = fresh.agg(F.min("record_key"), F.max("record_key")).first()
-        same = (F.col("stage") == stage) & (F.col("source") == source) & F.col("record_key").between(low, high)
-        stored = stored.where(same).select(*_KEY, "id")
-        last_id = max(last_id, int(stored.agg(F.max("id")).first()[0] or 0))
-        fresh = fresh.join(stored.select(*_KEY), _KEY, "left_anti")
-    added = fresh.count()
-    if added:
-        _write(assign_ids(fresh, "record_seq", last_id, key_col="record_key"), path, "append")
-    _log_progress(spark, path, key, last_id + added)
-    return added
+        # Numbers are compared as numbers, so that a batch of new ones needs no old files.
+        low, high, first, last = fresh.agg(F.min("record_seq"), F.max("record_seq"), F.min("record_key"), F.max("record_key")).first()
+        near = F.col("record_key").between(first, last) if low is None else F.col("record_seq").between(low, high) | F.col("record_seq").isNull()
+        same = (F.col("stage") == stage) & (F.col("source") == source) & near
+        fresh = fresh.join(stored.where(same).select(*_KEY), _KEY, "left_anti")
+    return _add(fresh, path, key, last_stored_id(spark, path), by_number="record_seq" in crashes.columns)
 
 
-def store_crashes(analysed: DataFrame, path: str, mode: str = "append", key: str | None = None) -> DataFrame:
+def store_crashes(analysed: DataFrame, path: str, mode: str = "append", key: str = "append") -> DataFrame:
     """Add analysed crashes to the store at ``path`` and return all analysed rows in it.
 
     ``mode='append'`` continues ids after the largest stored id and skips
-    crashes already present; ``mode='reset'`` overwrites the store and
-    numbers from 1.  ``key`` names the append in the progress log (a new one
-    per call by default).
+    crashes already present; ``mode='reset'`` starts the store anew and
+    numbers from 1.  ``key`` names the append in the store's list.
     """
     spark = analysed.sparkSession
     if mode not in ("append", "reset"):
         raise ValueError(f"unknown store mode {mode!r}")
     if mode == "reset":
-        rows = keyed_rows(analysed, "log", ANALYSED)
-        _write(assign_ids(rows, "record_seq", key_col="record_key"), path, "overwrite")
-        _log_progress(spark, path, "reset", rows.count())
+        _add(keyed_rows(analysed, "log", ANALYSED), path, "reset", 0, alone=True)
     else:
-        append_batch(analysed, path, key or f"append-{uuid.uuid4().hex}")
+        append_batch(analysed, path, key)
     return read_store(spark, path).where(F.col("stage") == ANALYSED)
 
 

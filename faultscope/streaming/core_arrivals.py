@@ -14,8 +14,8 @@ it is sent again.  By
 default it is kept for every path ever seen (exact, growing with the number
 of cores, spread over the shuffle partitions); with ``dedup_horizon`` the
 state is bounded to that much arrival time and older repeats are no longer
-recognized.  Both tables are written under the micro-batch id, so a replayed
-batch overwrites its own output.
+recognized.  Both tables list their rows by micro-batch id, so a replayed
+batch takes the place of its first try, and merge small batches as they add up.
 """
 
 from __future__ import annotations
@@ -26,10 +26,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from faultscope.functions import rules
 from faultscope.operators.cores import read_sidecars
+from faultscope.sources import batches
+from faultscope.sources.tables import as_instants
 from faultscope.streaming.landing import start_batches
 
-ARRIVAL_COLUMNS = ("core_path", "core_name", "executable", "pid", "signal", "event_time", "hostname",
-                   "pattern_name")
+ARRIVALS = ("core_path string, core_name string, executable string, pid int, signal int, event_time timestamp, "
+            "hostname string, pattern_name string")
+BROKEN = "core_path string, modified_at timestamp, reason string"
 
 
 def is_complete(parsed: DataFrame) -> Column:
@@ -87,9 +90,10 @@ def start_core_arrivals(sidecars: DataFrame, sink: str, broken_sink: str, checkp
         unique = parsed.dropDuplicates(key)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        core_arrivals(batch).write.mode("overwrite").parquet(f"{sink.rstrip('/')}/batch_id={batch_id}")
-        broken_sidecars(batch).write.mode("overwrite").parquet(f"{broken_sink.rstrip('/')}/batch_id={batch_id}")
+        batch = as_instants(batch).persist()
+        for path, rows, schema in ((sink, core_arrivals(batch), ARRIVALS), (broken_sink, broken_sidecars(batch), BROKEN)):
+            batches.add(batch.sparkSession, path, str(batch_id), batches.write(rows, path))
+            batches.merge(batch.sparkSession, path, schema)
         batch.unpersist()
 
     return start_batches(unique, handle, checkpoint, name, trigger)
@@ -97,4 +101,9 @@ def start_core_arrivals(sidecars: DataFrame, sink: str, broken_sink: str, checkp
 
 def recorded_cores(spark: SparkSession, sink: str) -> DataFrame:
     """Every core recorded so far in ``sink``."""
-    return spark.read.parquet(sink).select(*ARRIVAL_COLUMNS)
+    return batches.read(spark, sink, ARRIVALS)
+
+
+def unrecorded_sidecars(spark: SparkSession, broken_sink: str) -> DataFrame:
+    """Sidecars that could not be recorded so far, with the reason."""
+    return batches.read(spark, broken_sink, BROKEN)

@@ -11,24 +11,24 @@ gives them.
 * Hourly rates drop rows whose event time is more than the allowed lateness
   behind the latest event time of earlier uploads, then add each batch's
   per-hour counts to a sink table.  The latest event time seen so far is
-  carried from batch to batch in a small progress table next to the counts;
-  both are written under the batch id, so replays overwrite themselves.
+  listed with the counts of its batch.  A replayed batch takes the place of
+  its first try, and old counts are summed up as batches add up.
 """
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from faultscope.operators import ingest, investigate, triage
-from faultscope.sources import store
+from faultscope.sources import batches, store
 from faultscope.streaming.landing import start_batches
 
-COUNTS = "counts"
-PROGRESS = "progress"
+COUNTS = "hour timestamp_ntz, n long"
 
 
 def triage_batch(uploads: DataFrame) -> DataFrame:
@@ -46,37 +46,26 @@ def start_crash_triage(uploads: DataFrame, store_path: str, checkpoint: str, nam
     return start_batches(uploads, handle, checkpoint, name, trigger)
 
 
-def _folder(sink: str, part: str, batch_id: int | None = None) -> str:
-    base = f"{sink.rstrip('/')}/{part}"
-    return base if batch_id is None else f"{base}/batch_id={batch_id}"
-
-
-def latest_event_time_before(spark: SparkSession, sink: str, batch_id: int):
-    """Latest event time of all batches before ``batch_id`` (None before the first)."""
-    try:
-        progress = spark.read.parquet(_folder(sink, PROGRESS))
-    except AnalysisException:
-        return None
-    return progress.filter(F.col("batch_id") < F.lit(batch_id)).agg(F.max("latest_event_time")).first()[0]
-
-
 def count_batch(uploads: DataFrame, batch_id: int, sink: str,
                 lateness_seconds: int = investigate.DEFAULT_LATENESS_SECONDS) -> None:
     """Add one batch of uploads to the hourly counts in ``sink`` (idempotent per batch id)."""
     spark = uploads.sparkSession
     rows = ingest.normalize_crashes(uploads).select("record_seq", "event_time").persist(StorageLevel.MEMORY_AND_DISK)
-    seen_before = latest_event_time_before(spark, sink, batch_id)
+    key = str(batch_id)
+    times = [datetime.fromisoformat(e.facts["latest"]) for e in batches.listed(spark, sink) if e.key != key and e.facts["latest"]]
+    seen_before = max(times, default=None)
     kept = investigate.drop_late_rows(rows, lateness_seconds, seen_before)
-    counts = investigate.hourly_crash_rate(kept)
-    counts.write.mode("overwrite").parquet(_folder(sink, COUNTS, batch_id))
-    latest = rows.agg(F.max("event_time").alias("t")).first()["t"]
-    if seen_before is not None and (latest is None or seen_before > latest):
-        latest = seen_before
-    progress = spark.createDataFrame([(latest,)], "latest_event_time timestamp_ntz")
-    progress.write.mode("overwrite").parquet(_folder(sink, PROGRESS, batch_id))
+    written = batches.write(investigate.hourly_crash_rate(kept).coalesce(1), sink)
+    latest = max(filter(None, (rows.agg(F.max("event_time")).first()[0], seen_before)), default=None)
+    batches.add(spark, sink, key, written, {"latest": latest.isoformat() if latest else ""})
+    batches.merge(spark, sink, COUNTS, _by_hour)
     rows.unpersist()
 
 
+def _by_hour(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("hour").agg(F.sum("n").alias("n")).coalesce(1)
+
+
 def start_crash_rate(uploads: DataFrame, sink: str, checkpoint: str,
                      lateness_seconds: int = investigate.DEFAULT_LATENESS_SECONDS,
                      name: str = "crash-rate", trigger: dict | None = None) -> StreamingQuery:
@@ -90,5 +79,4 @@ def start_crash_rate(uploads: DataFrame, sink: str, checkpoint: str,
 
 def hourly_counts(spark: SparkSession, sink: str) -> DataFrame:
     """Current crashes per event hour: the sum of every batch's counts in ``sink``."""
-    counts = spark.read.parquet(_folder(sink, COUNTS))
-    return counts.groupBy("hour").agg(F.sum("n").cast("long").alias("n"))
+    return _by_hour(batches.read(spark, sink, COUNTS))

@@ -181,6 +181,6 @@ def test_core_arrivals_once_per_path_with_broken_side_output(spark, scratch_dir)
     a = got["/var/crash/a/core.app.10.1777622400"]
     assert (a.core_name, a.pid, a.signal, a.pattern_name) == ("core.app.10.1777622400", 10, 11, "SIGSEGV")
     assert got["/var/crash/d/core.app.10.1777622400"].pattern_name == "SIGFPE"
-    reasons = {r.core_path: r.reason for r in spark.read.parquet(broken).collect()}
+    reasons = {r.core_path: r.reason for r in core_arrivals.unrecorded_sidecars(spark, broken).collect()}
     assert reasons == {"/var/crash/b/core.app.10.1777622400": "no numeric pid",
                        "/var/crash/c/core.app.10.1777622400": "not one JSON object"}
