@@ -161,11 +161,13 @@ def read_sidecars(sidecars: DataFrame) -> DataFrame:
     ``pid`` and ``signal`` are integers only when written as JSON numbers.
     ``event_time`` comes from the ``timestamp`` field, epoch seconds as text.
     """
-    # As the only element of a list, a body followed by anything else does not parse.
-    alone = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]")))
-    doc = F.try_variant_get(alone, "$[0]", "variant")
-    second = F.try_variant_get(alone, "$[1]", "variant")
-    parsed = F.coalesce(F.schema_of_variant(doc).startswith("OBJECT") & second.isNull(), F.lit(False))
+    # Parsing stops after the first value.  The body is put into a list before its own hash, which
+    # it cannot hold itself: only if the hash comes second is the body one complete value.
+    seal = F.xxhash64("body")
+    sealed = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(","), seal.cast("string"), F.lit("]")))
+    doc = F.try_variant_get(sealed, "$[0]", "variant")
+    whole = F.try_variant_get(sealed, "$[1]", "bigint") == seal
+    parsed = F.coalesce(F.schema_of_variant(doc).startswith("OBJECT") & whole, F.lit(False))
 
     def text_field(field: str) -> Column:
         return F.try_variant_get(doc, f"$.{field}", "string")

@@ -127,3 +127,11 @@ def test_sidecar_bodies_must_be_one_object_with_a_time_in_range(spark):
     nothing = (False, None, False)
     assert found == {"/good": (True, 7, True), "/nanoseconds": (True, 7, False), "/trailing": nothing,
                      "/two": nothing, "/list": nothing, "/empty": nothing}
+
+
+def test_bodies_that_close_a_list_are_not_one_object(spark):
+    # Made-up bodies: the first object is complete, but something follows it.
+    bodies = ['{"pid":1}] x', '{"pid":1}] , [2', '{"pid":1}, {"pid":2}', '{"pid":1}, 5] x', '{"pid":1}]', '{"pid":1},', '[{"pid":1}]', '{"pid":1} \n']
+    rows = spark.createDataFrame([(str(i), b) for i, b in enumerate(bodies)], "path string, body string")
+    read = cores.read_sidecars(rows.selectExpr("path", "body", "timestamp'2026-01-01' AS modified_at")).collect()
+    assert {bodies[int(r.core_path)]: (r.parsed, r.pid) for r in read} == {b: (False, None) for b in bodies[:-1]} | {bodies[-1]: (True, 1)}
