@@ -1,9 +1,10 @@
 """Finding benchmark items in training documents, edited copies included.
 
-The word triples of the items are the seeds: where a document holds at least
-two of an item's seeds close together, that part of the document is aligned
-with the item by the Smith-Waterman algorithm over words.  The alignment
-score tells copies with changed, added or missing words from chance.
+The seeds of an item are its rare word triples: those that few other items
+hold.  Where a document holds one, that part of it is aligned with the item
+by the Smith-Waterman algorithm over words.  The alignment score tells copies
+with changed, added or missing words from chance.  Phrases that many items
+share count in the alignment but never start one.
 """
 
 from __future__ import annotations
@@ -18,28 +19,38 @@ from pyspark.sql import functions as F
 from faultscope.llm import frames, words
 
 SEED_WORDS = 3
+# A triple that more items hold is no seed, except for items that have no rarer one.
+SEED_ITEMS = 8
 # Share of an item that must be aligned: +1 for an equal word, -1 for a changed, added or missing one.
 LEAST_SCORE = 0.5
-# Items are searched in blocks of about this many bytes, so any number of items fits in memory.
-BLOCK_BYTES = 4 << 20
+# Ordinary sentences may share some words with a short item, so this many must be aligned, or the whole item.
+LEAST_WORDS = 8
+# Items are searched in blocks of about this many bytes, one after the other, so any number of them fits in memory.
+BLOCK_BYTES = 16 << 20
 
 _FOUND = "array<struct<item_id:long,score:double,first_word:long,last_word:long>>"
 
 
+def _item_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    return words.word_hashes([t.lower().encode("utf-8", "surrogatepass") for t in texts])
+
+
 class Suite:
-    """A block of benchmark items with an index of their seeds."""
+    """A block of benchmark items with an index of their seeds, which start at the words in ``starts``."""
 
-    def __init__(self, item_ids: list, texts: list[str]) -> None:
+    def __init__(self, item_ids: list, texts: list[str], starts: list[list[int]]) -> None:
         self.ids = item_ids
-        hashes, offsets = words.word_hashes([t.lower().encode("utf-8", "surrogatepass") for t in texts])
+        hashes, offsets = _item_words(texts)
         self.items = [hashes[a:b] for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
-        place, seed = words.sequences(hashes, offsets, SEED_WORDS)
+        item = np.repeat(np.arange(len(texts)), [len(s) for s in starts])
+        place = np.array([p for s in starts for p in s], np.int64)
+        seed = words.spans(hashes, offsets[item] + place, offsets[item] + place + SEED_WORDS)
         order = np.argsort(seed, kind="stable")
-        seed, place = seed[order], place[order]
-        self.item = np.searchsorted(offsets, place, side="right") - 1
-        self.place = place - offsets[self.item]
+        seed, self.item, self.place = seed[order], item[order], place[order]
         self.keys, self.first = np.unique(seed, return_index=True)
         self.uses = np.diff([*self.first, len(seed)])
+        length = np.diff(offsets)
+        self.wanted = np.minimum(length, np.maximum(LEAST_WORDS, LEAST_SCORE * length))
         self.maybe = np.zeros(1 << 20, bool)
         self.maybe[self.keys >> np.uint64(44)] = True
 
@@ -66,20 +77,18 @@ class Suite:
         apart = table["start"].diff() > length
         other = (table[["text", "item"]].diff() != 0).any(axis=1)
         spans = table.groupby((apart | other).cumsum()).agg(
-            text=("text", "first"), item=("item", "first"), low=("start", "min"), high=("start", "max"), seeds=("start", "size")
+            text=("text", "first"), item=("item", "first"), low=("start", "min"), high=("start", "max")
         )
         found: list[dict] = [{} for _ in texts]
-        for text, item, low, high, seeds_found in spans.itertuples(index=False):
+        for text, item, low, high in spans.itertuples(index=False):
             wanted = self.items[item]
-            if seeds_found < min(2, len(wanted) - SEED_WORDS + 1):
-                continue
             start, end = max(offsets[text], low - len(wanted) // 2), min(offsets[text + 1], high + len(wanted) * 3 // 2)
             # Every equal word adds 1 at most, so a passage with too few of the item's words cannot reach the score.
-            if np.isin(wanted, hashes[start:end]).sum() < LEAST_SCORE * len(wanted):
+            if np.isin(wanted, hashes[start:end]).sum() < self.wanted[item]:
                 continue
-            score, last = align(wanted, hashes[start:end])
-            score /= len(wanted)
-            if score >= LEAST_SCORE and score > found[text].get(item, {"score": 0})["score"]:
+            aligned, last = align(wanted, hashes[start:end])
+            score = aligned / len(wanted)
+            if aligned >= self.wanted[item] and score > found[text].get(item, {"score": 0})["score"]:
                 # The same alignment read backwards ends at its first word.
                 first = last - align(wanted[::-1], hashes[start : start + last + 1][::-1])[1]
                 span = {"first_word": first + start - offsets[text], "last_word": last + start - offsets[text]}
@@ -101,22 +110,51 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int]:
     return best, last
 
 
+def _triples(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        hashes, offsets = _item_words(list(batch["text"]))
+        place, triple = words.sequences(hashes, offsets, SEED_WORDS)
+        item = np.searchsorted(offsets, place, side="right") - 1
+        yield pd.DataFrame({"text_hash": batch["text_hash"].to_numpy()[item], "place": place - offsets[item], "triple": triple.view(np.int64)})
+
+
+def _seeded(benchmark: DataFrame) -> DataFrame:
+    """Items of ``benchmark`` with the places of their seeds: triples that few different texts hold, or else their rarest ones."""
+    items = benchmark.where("text is not null").select(F.col("item_id").cast("long"), "text", F.xxhash64("text").alias("text_hash"))
+    triples = items.select("text", "text_hash").dropDuplicates(["text_hash"]).mapInPandas(_triples, "text_hash long, place int, triple long")
+    holders = triples.groupBy("triple").agg(F.count_distinct("text_hash").alias("holders"))
+    counted = triples.join(holders, "triple")
+    rarest = counted.groupBy("text_hash").agg(F.greatest(F.min("holders"), F.lit(SEED_ITEMS)).alias("most"))
+    starts = counted.join(rarest, "text_hash").where("holders <= most").groupBy("text_hash").agg(F.collect_list("place").alias("starts"))
+    return frames.checkpointed(items.join(starts, "text_hash"))
+
+
 def _suites(benchmark: DataFrame) -> Iterator[Suite]:
     """The benchmark in blocks."""
-    items = benchmark.where("text is not null").select(F.col("item_id").cast("long"), "text")
+    items = _seeded(benchmark)
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = -(-size // BLOCK_BYTES)
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        yield Suite([r.item_id for r in rows], [r.text for r in rows])
+        if rows:
+            yield Suite([r.item_id for r in rows], [r.text for r in rows], [r.starts for r in rows])
+
 
+def _leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Items found in each row of ``docs``, which its id and a hash of its text identify."""
 
-def _found(suite: Suite) -> Column:
-    @F.pandas_udf(_FOUND)
-    def search(texts: pd.Series) -> pd.Series:
-        return pd.Series([items for _, piece in words.pieces(texts.str.lower()) for items in suite.search(piece)], dtype=object)
+    def found(suite: Suite) -> Column:
+        @F.pandas_udf(_FOUND)
+        def search(texts: pd.Series) -> pd.Series:
+            return pd.Series([items for _, piece in words.pieces(texts.str.lower()) for items in suite.search(piece)], dtype=object)
 
-    return search("text")
+        return search("text")
+
+    row = ["doc_id", F.xxhash64("text").alias("text_hash")]
+    leaks = docs.select(*row, F.lit(None).cast(_FOUND).alias("leak")).select("doc_id", "text_hash", F.explode("leak").alias("leak")).limit(0)
+    for suite in _suites(benchmark):
+        leaks = leaks.union(frames.checkpointed(docs.select(*row, F.explode(found(suite)).alias("leak"))))
+    return leaks
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -125,22 +163,18 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Needs ``doc_id`` and ``text`` in ``docs``, and ``item_id`` and ``text`` in
     ``benchmark``; other columns are not read.  One row per row of ``docs``
     and item: ``score`` from 0.5 to 1, and the words (from 0) that the copy
-    covers.  Null and empty texts contain nothing, and items of fewer than
-    three words are too short to tell a copy from chance.
+    covers.  Null and empty texts contain nothing.  Items of up to eight words
+    must occur whole, and those of fewer than three are too short to tell a
+    copy from chance.
     """
-    parts = [docs.select("doc_id", F.explode(_found(suite)).alias("leak")) for suite in _suites(benchmark)]
-    none = docs.select("doc_id", F.explode(F.lit(None).cast(_FOUND)).alias("leak")).limit(0)
-    for part in parts:
-        none = none.union(part)
-    return none.select("doc_id", "leak.*")
+    return _leaks(docs, benchmark).select("doc_id", "leak.*")
 
 
 def remove_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the rows that contain a benchmark item; columns unchanged."""
-    clean = docs
-    for suite in _suites(benchmark):
-        clean = clean.where(F.size(_found(suite)) == 0)
-    return clean
+    leaking = _leaks(docs, benchmark).select(F.col("doc_id").alias("_doc_id"), F.col("text_hash").alias("_text_hash")).distinct()
+    same = docs["doc_id"].eqNullSafe(F.col("_doc_id")) & (F.xxhash64(docs["text"]) == F.col("_text_hash"))
+    return docs.join(leaking, same, "left_anti")
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

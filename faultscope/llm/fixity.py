@@ -4,11 +4,14 @@ Each archived record is hashed with its place.  Hashes of neighbouring
 records form the hash of an offset range, ranges form wider ranges, and so on
 up to one root for each file and one for the archive.  Two replicas are
 compared from the root down, and only branches that differ are opened.
+
+A record that is cut from a file moves all later ones up.  Those are found
+again by their hash, so that the cut counts as the one fault that it is.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultscope.llm import frames
@@ -51,6 +54,8 @@ def tree(records: DataFrame) -> list[DataFrame]:
     for bits in LEVELS:
         levels.append(level.withColumn("parent", F.shiftright("place", bits if len(levels) == 0 else 4)))
         level = levels[-1].groupBy("file", "parent").agg(_digest("place")).withColumnRenamed("parent", "place")
+        if len(levels) == 1:  # all ranges above are made from these few rows
+            level = frames.checkpointed(level)
     levels.append(level.withColumn("parent", F.lit(0).cast("long")))
     files = level.groupBy("file").agg(_digest("place"))
     levels.append(files.select("file", F.lit(0).cast("long").alias("place"), "digest", F.pmod(F.xxhash64("file"), F.lit(FILE_GROUPS)).alias("parent")))
@@ -65,12 +70,31 @@ def _differing(ours: DataFrame, theirs: DataFrame) -> DataFrame:
     return frames.checkpointed(both.where(~F.col("ours").eqNullSafe(F.col("theirs"))))
 
 
+def _faults(leaves: DataFrame) -> DataFrame:
+    """What happened to the records of differing ``leaves`` (file, place, ours, theirs)."""
+    side = lambda name: F.when(F.col(name).isNotNull(), F.struct(F.lit(name).alias("side"), F.col(name).alias("digest")))
+    records = leaves.select("file", "place", F.explode(F.array_compact(F.array(side("ours"), side("theirs")))).alias("of")).select("file", "place", "of.*")
+    # The first of equal records here is the first of them there, and so on.
+    number = F.row_number().over(Window.partitionBy("file", "digest", "side").orderBy("place"))
+    place = lambda name: F.max(F.when(F.col("side") == name, F.col("place"))).alias(name)
+    records = records.withColumn("number", number).groupBy("file", "digest", "number").agg(place("ours"), place("theirs"))
+    # A file's other records keep their order when one is cut out or put in.
+    before = Window.partitionBy("file").orderBy("ours").rowsBetween(Window.unboundedPreceding, -1)
+    both = records.where("ours is not null and theirs is not null").withColumn("reach", F.max("theirs").over(before))
+    moved = both.where("theirs < reach").select("file", F.col("ours").alias("offset"), F.lit("moved").alias("problem"))
+    alone = records.where("ours is null or theirs is null").groupBy("file", F.coalesce("ours", "theirs").alias("offset"))
+    counts = alone.agg(F.count("ours").alias("lost"), F.count("theirs").alias("new"))
+    problem = F.when(F.col("new") == 0, "missing").when(F.col("lost") == 0, "added").otherwise("changed")
+    return moved.union(counts.select("file", "offset", problem))
+
+
 def locate_damage(original: DataFrame, replica: DataFrame) -> DataFrame:
     """Records that differ between two replicas (file, offset, record) of an archive.
 
     Returns ``file``, ``offset`` and ``problem``: ``changed``, ``missing``
-    from the replica, or ``added`` to it.  Equal replicas, empty ones
-    included, give no rows.
+    from the replica, ``added`` to it, or ``moved`` behind a later record.
+    Offsets are those of the original, for added records those of the
+    replica.  Equal replicas, empty ones included, give no rows.
     """
     ours, theirs = tree(original), tree(replica)
     found = _differing(ours.pop(), theirs.pop())
@@ -79,5 +103,4 @@ def locate_damage(original: DataFrame, replica: DataFrame) -> DataFrame:
     while ours:
         found = _differing(*(side.pop().join(opened, opened.columns, "left_semi") for side in (ours, theirs)))
         opened = found.select("file", F.col("place").alias("parent"))
-    problem = F.when(F.col("theirs").isNull(), "missing").when(F.col("ours").isNull(), "added").otherwise("changed")
-    return found.select("file", F.col("place").alias("offset"), problem.alias("problem"))
+    return _faults(found)

@@ -4,16 +4,19 @@ A long run of letters, digits and the signs of Base64 is reported if it looks
 drawn at random from the alphabet of some encoding (its letters are used
 evenly, and neither their runs nor their order show a pattern) and does not
 look like the text around it.  ``/``, ``-`` and ``_`` also join ordinary words
-and paths, so a run is tested whole and in the parts between them.  How unlike text it must be is set for the corpus as a whole and for each
-length, so that few reports are ordinary words.
+and paths, so a run is tested whole and in the parts between them.  How
+unlike text it must be is set for the corpus as a whole and for each length,
+so that few reports are ordinary words.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -109,6 +112,25 @@ class TextLetters:
         return _tail(float(((seen - expected) ** 2 / expected).sum()), 6)
 
 
+class KnownSpans:
+    """Spans in order, to look up those around a place without comparing all of them."""
+
+    def __init__(self, spans: Iterable[tuple[int, int]]) -> None:
+        ordered = sorted(spans)
+        self.starts = [start for start, _ in ordered]
+        self.reach = list(accumulate((end for _, end in ordered), max))
+
+    def hold(self, start: int, end: int) -> bool:
+        """Whether one of the spans covers ``start`` to ``end``."""
+        before = bisect_right(self.starts, start)
+        return before > 0 and self.reach[before - 1] >= end
+
+    def touch(self, start: int, end: int) -> bool:
+        """Whether one of the spans shares a place with ``start`` to ``end``."""
+        before = bisect_left(self.starts, end)
+        return before > 0 and self.reach[before - 1] > start
+
+
 def scan(text: str | None, letters: TextLetters) -> list[tuple]:
     """Spans of known forms in ``text``, and other spans that pass as random, with how unlike text they are.
 
@@ -120,13 +142,13 @@ def scan(text: str | None, letters: TextLetters) -> list[tuple]:
         for match in pattern.finditer(text):
             if len(match[group]) >= least:
                 found.append((match.start(), rank, match.end(), kind, None, None))
-    known = [(f[0], f[2]) for f in found]
+    known = KnownSpans((f[0], f[2]) for f in found)
     runs = (run.span() for run in _RUN.finditer(text))
     for start, end in dict.fromkeys(m.span() for run in runs for pattern in _CANDIDATES for m in pattern.finditer(text, *run)):
         token = text[start:end]
-        if any(a <= start and end <= b for a, b in known) or randomness(token) < LEAST_CHANCE:
+        if known.hold(start, end) or randomness(token) < LEAST_CHANCE:
             continue
-        if _JOINING.search(token) and any(a < end and start < b for a, b in known):
+        if _JOINING.search(token) and known.touch(start, end):
             continue  # a known form with words or a path joined to it
         lengths = sum(end - start >= least for least in LENGTHS)
         unlike = min(STEPS, int(-10 * math.log10(max(letters.chance(token), 1e-300))))

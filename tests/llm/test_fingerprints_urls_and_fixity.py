@@ -6,6 +6,7 @@ import hashlib
 import random
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from faultscope.llm import fingerprints, fixity, url_filter
@@ -68,6 +69,47 @@ def test_urls_are_judged_by_rule_and_by_links(spark):
     assert found[11][2] is None
 
 
+def test_a_long_chain_of_links_leads_to_a_blocked_host(spark):
+    link = lambda i: f'<a href="//h{i + 1}.org/">x</a>'
+    pages = [(i, f"http://h{i}.org/", link(i)) for i in range(15)] + [(15, "http://h15.org/de/", '<a href="//bad.net/">x</a>'), (16, "http://bad.net/fr/", "")]
+    found = url_filter.judge_urls(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    # Distrust fades with every link, but after 16 of them it still exceeds a host's share of the pages.
+    assert 0.85**16 > 1 / 17
+    assert {r.page_id: r.verdict for r in found} == dict.fromkeys(range(17), "block")
+
+
+def test_link_scores_equal_a_matrix_computation(spark):
+    rng = np.random.default_rng(7)
+    links = np.where(rng.random((25, 25)) < 0.15, rng.integers(1, 5, (25, 25)), 0)
+    np.fill_diagonal(links, 0)
+    edges = [(f"h{a}", f"h{b}", int(links[a, b])) for a, b in zip(*np.nonzero(links), strict=True)]
+    seeds = {"trust": rng.random(25) / 25, "distrust": rng.random(25) / 25}
+    rows = [(kind, f"h{i}", float(v)) for kind, values in seeds.items() for i, v in enumerate(values)]
+    got = url_filter.spread(spark.createDataFrame(edges, "a string, b string, n long"), spark.createDataFrame(rows, "kind string, host string, score double"))
+    want = {}
+    for kind, matrix in (("trust", links), ("distrust", links.T)):
+        share = matrix / np.maximum(matrix.sum(axis=1, keepdims=True), 1)
+        want[kind] = np.linalg.solve(np.eye(25) - url_filter.DAMPING * share.T, (1 - url_filter.DAMPING) * seeds[kind])
+    for r in got.collect():
+        i = int(r.host[1:])
+        assert abs(r.trust - want["trust"][i]) < url_filter.TOLERANCE and abs(r.distrust - want["distrust"][i]) < url_filter.TOLERANCE
+
+
+def test_a_record_cut_from_a_file_is_one_fault(spark):
+    def archive(records):
+        offsets = np.cumsum([0, *map(len, records)]).tolist()
+        return spark.createDataFrame([("f", o, r) for o, r in zip(offsets, records)], "file string, offset long, record binary"), offsets
+
+    records = [b"record %d " % (i % 40) * 300 for i in range(50)]
+    original, offsets = archive(records)
+    damage = lambda changed: sorted(map(tuple, fixity.locate_damage(original, archive(changed)[0]).collect()))
+    assert damage(records[:7] + records[8:]) == [("f", offsets[7], "missing")]
+    assert damage(records[:45] + [b"new"] + records[45:]) == [("f", offsets[45], "added")]
+    assert damage(records[:20] + [records[21], records[20]] + records[22:]) == [("f", offsets[21], "moved")]
+    assert damage(records[:7] + records[8:30] + [b"x"] + records[31:]) == [
+        ("f", offsets[7], "missing"), *sorted([("f", offsets[30], "missing"), ("f", offsets[30] - len(records[7]), "added")], key=lambda r: r[1])]
+
+
 def test_planted_damage_is_located(spark):
     rows = [(f"f{i % 3}", i * 5000, f"record {i}".encode()) for i in range(400)] + [(None, None, None), ("f0", 0, b"record 0")]
     schema = "file string, offset long, record binary"
