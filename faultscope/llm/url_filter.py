@@ -31,9 +31,9 @@ RULES = (
     Rule("block", "net", "/fr/"),
 )
 
-# Chance of following one more link, and the part of all scores that may still be on its way in the end.
+# Chance of following one more link, and the part of all scores that may be missing in the end.
 DAMPING, TOLERANCE = 0.85, 1e-4
-# Links followed between two looks at what is still on its way.
+# Links followed between two looks at how much the scores have grown.
 STEPS = 5
 # A host is blocked if its distrust less its trust exceeds this multiple of its share of all pages:
 # what a host of average standing would have from its own pages alone.
@@ -81,7 +81,7 @@ def spread(edges: DataFrame, seeds: DataFrame, tolerance: float = TOLERANCE) ->
     """Trust and distrust of every reached ``host``, from ``seeds`` (kind, host, score).
 
     Trust follows ``edges`` (a, b, n) and distrust runs against them, until
-    less than ``tolerance`` of them is left to pass on.  The scores of each
+    less than ``tolerance`` of all scores is missing.  The scores of each
     kind add up to 1 at most.
     """
     ways = F.explode(
@@ -93,18 +93,20 @@ def spread(edges: DataFrame, seeds: DataFrame, tolerance: float = TOLERANCE) ->
     flows = edges.select(ways.alias("way"), "n").select("way.*", "n")
     total = flows.groupBy("kind", "host").agg(F.sum("n").alias("total"))
     flows = frames.checkpointed(flows.join(total, ["kind", "host"]).select("kind", "host", "to", (F.col("n") / F.col("total")).alias("share")))
-    # A host keeps part of what reaches it as its score and passes the rest on.
-    kept = lambda reached: (reached * (1 - DAMPING)).alias("score")
-    scores = seeds.select("kind", "host", F.col("score").alias("moving"), kept(F.col("score")))
+    start = frames.checkpointed(seeds.select("kind", "host", (F.col("score") * (1 - DAMPING)).alias("score")))
+    scores, before = start, 0.0
     while True:
         for _ in range(STEPS):
-            reached = F.col("moving") * F.col("share") * DAMPING
-            passed = scores.where("moving > 0").join(flows, ["kind", "host"]).select("kind", F.col("to").alias("host"), reached.alias("moving"), kept(reached))
-            rest = scores.select("kind", "host", F.lit(0.0).alias("moving"), "score")
-            scores = passed.union(rest).groupBy("kind", "host").agg(F.sum("moving").alias("moving"), F.sum("score").alias("score"))
+            passed = scores.join(flows, ["kind", "host"]).select(
+                "kind", F.col("to").alias("host"), (F.col("score") * F.col("share") * DAMPING).alias("score")
+            )
+            scores = passed.union(start).groupBy("kind", "host").agg(F.sum("score").alias("score"))
         scores = frames.checkpointed(scores)
-        if (scores.agg(F.sum("moving")).first()[0] or 0) < tolerance:
+        # Scores only grow, and by less each time: what is still to come is less than what came last.
+        total = scores.agg(F.sum("score")).first()[0] or 0.0
+        if total - before < tolerance:
             break
+        before = total
     of = lambda kind: F.sum(F.when(F.col("kind") == kind, F.col("score")).otherwise(0)).alias(kind)
     return scores.groupBy("host").agg(of("trust"), of("distrust"))
 
