@@ -32,9 +32,7 @@ RULES = (
 )
 
 # Chance of following one more link, and the part of all scores that may be missing in the end.
-DAMPING, TOLERANCE = 0.85, 1e-4
-# Links followed between two looks at how much the scores have grown.
-STEPS = 5
+DAMPING, TOLERANCE = 0.85, 1e-3
 # A host is blocked if its distrust less its trust exceeds this multiple of its share of all pages:
 # what a host of average standing would have from its own pages alone.
 THRESHOLD = 1 - DAMPING
@@ -96,15 +94,13 @@ def spread(edges: DataFrame, seeds: DataFrame, tolerance: float = TOLERANCE) ->
     start = frames.checkpointed(seeds.select("kind", "host", (F.col("score") * (1 - DAMPING)).alias("score")))
     scores, before = start, 0.0
     while True:
-        for _ in range(STEPS):
-            passed = scores.join(flows, ["kind", "host"]).select(
-                "kind", F.col("to").alias("host"), (F.col("score") * F.col("share") * DAMPING).alias("score")
-            )
-            scores = passed.union(start).groupBy("kind", "host").agg(F.sum("score").alias("score"))
-        scores = frames.checkpointed(scores)
-        # Scores only grow, and by less each time: what is still to come is less than what came last.
+        passed = scores.join(flows, ["kind", "host"]).select(
+            "kind", F.col("to").alias("host"), (F.col("score") * F.col("share") * DAMPING).alias("score")
+        )
+        scores = frames.checkpointed(passed.union(start).groupBy("kind", "host").agg(F.sum("score").alias("score")))
         total = scores.agg(F.sum("score")).first()[0] or 0.0
-        if total - before < tolerance:
+        # Scores only grow, and each time by DAMPING of the last growth at most.
+        if (total - before) * DAMPING / (1 - DAMPING) < tolerance:
             break
         before = total
     of = lambda kind: F.sum(F.when(F.col("kind") == kind, F.col("score")).otherwise(0)).alias(kind)
