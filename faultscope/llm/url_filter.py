@@ -33,6 +33,8 @@ RULES = (
 
 # Chance of following one more link, and the part of all scores that may be missing in the end.
 DAMPING, TOLERANCE = 0.85, 1e-3
+# Links between hosts for each part of the scores.
+PART_LINKS = 1_000_000
 # A host is blocked if its distrust less its trust exceeds this multiple of its share of all pages:
 # what a host of average standing would have from its own pages alone.
 THRESHOLD = 1 - DAMPING
@@ -91,13 +93,17 @@ def spread(edges: DataFrame, seeds: DataFrame, tolerance: float = TOLERANCE) ->
     flows = edges.select(ways.alias("way"), "n").select("way.*", "n")
     total = flows.groupBy("kind", "host").agg(F.sum("n").alias("total"))
     flows = frames.checkpointed(flows.join(total, ["kind", "host"]).select("kind", "host", "to", (F.col("n") / F.col("total")).alias("share")))
-    start = frames.checkpointed(seeds.select("kind", "host", (F.col("score") * (1 - DAMPING)).alias("score")))
+    # Many small steps follow: without this each would write as many files as the first one has tasks.
+    parts = 1 + flows.count() // PART_LINKS
+    start = seeds.select("kind", "host", (F.col("score") * (1 - DAMPING)).alias("score"))
+    start = frames.checkpointed(start.coalesce(parts))
     scores, before = start, 0.0
     while True:
         passed = scores.join(flows, ["kind", "host"]).select(
             "kind", F.col("to").alias("host"), (F.col("score") * F.col("share") * DAMPING).alias("score")
         )
-        scores = frames.checkpointed(passed.union(start).groupBy("kind", "host").agg(F.sum("score").alias("score")))
+        scores = passed.union(start).groupBy("kind", "host").agg(F.sum("score").alias("score"))
+        scores = frames.checkpointed(scores.coalesce(parts))
         total = scores.agg(F.sum("score")).first()[0] or 0.0
         # Scores only grow, and each time by DAMPING of the last growth at most.
         if (total - before) * DAMPING / (1 - DAMPING) < tolerance:
