@@ -291,12 +291,10 @@ def core_transcript_gaps(listing: DataFrame, transcripts: DataFrame, sidecars: D
     )
 
 
-def core_crash_sites(transcripts: DataFrame, depth: int = 3) -> DataFrame:
-    """Cores that crashed at the same place: cores, hosts, first and last time for each ``site``.
+def crash_site(transcript: Column, depth: int = 3) -> Column:
+    """The first ``depth`` named functions of the crashing thread's backtrace; null without a named frame.
 
-    A site is the first ``depth`` named functions of the crashing thread's
-    backtrace.  Further backtraces in a transcript start where the frame
-    numbers stop rising.  Transcripts without a named frame have no site.
+    Further backtraces in a transcript start where the frame numbers stop rising.
     """
 
     def top_names(frames: Column) -> Column:
@@ -306,10 +304,32 @@ def core_crash_sites(transcripts: DataFrame, depth: int = 3) -> DataFrame:
         first = F.slice(frames, F.lit(1), F.coalesce(F.get(restarts, F.lit(0)), F.size(frames)))
         return F.slice(F.filter(F.transform(first, lambda f: f["function"]), lambda name: name != "??"), 1, depth)
 
-    # The one-element array makes Spark find the frames once, not once for each use.
-    names = F.get(F.transform(F.array(stack.frames(F.col("transcript"))), top_names), F.lit(0))
-    sites = transcripts.select("host", "modified_at", names.alias("names")).where(F.size("names") > 0)
-    return sites.groupBy(F.array_join("names", " ").alias("site")).agg(
+    # The one-element arrays make Spark find the frames and names once, not once for each use.
+    site = lambda names: F.when(F.size(names) > 0, F.array_join(names, " "))
+    return F.get(F.transform(F.transform(F.array(stack.frames(transcript)), top_names), site), F.lit(0))
+
+
+def core_crash_sites(transcripts: DataFrame, depth: int = 3) -> DataFrame:
+    """Cores that crashed at the same place: cores, hosts, first and last time for each ``site``."""
+    sites = transcripts.select("host", "modified_at", crash_site(F.col("transcript"), depth).alias("site")).where("site is not null")
+    return sites.groupBy("site").agg(
         F.count(F.lit(1)).alias("cores"), F.countDistinct("host").alias("hosts"),
         F.min("modified_at").alias("first_at"), F.max("modified_at").alias("last_at"),
     )
+
+
+def program_crash_report(listing: DataFrame, transcripts: DataFrame) -> DataFrame:
+    """Core dumps, devices and disk space of each crashing program, and the place in its code that crashes most.
+
+    The program is read from core names like ``core.<program>.<pid>.<time>``;
+    other files are left out.  Equally frequent sites rank by name.
+    """
+    program = F.regexp_extract("basename", r"(?s)^core\.(.+)\.[0-9]+\.[0-9]+\z", 1)
+    dumps = scan_core_files(listing).select("path", "directory", "length", program.alias("program")).where("program <> ''")
+    sites = transcripts.select(F.col("core_path").alias("path"), crash_site(F.col("transcript")).alias("site")).where("site is not null")
+    space = dumps.groupBy("program").agg(
+        F.count(F.lit(1)).alias("cores"), F.countDistinct("directory").alias("devices"), F.sum("length").alias("bytes"))
+    counts = dumps.join(sites, "path").groupBy("program", "site").agg(F.count(F.lit(1)).alias("n"))
+    top = counts.groupBy("program").agg(F.min(F.struct((-F.col("n")).alias("less"), "site")).alias("top"))
+    return space.join(top, "program", "left").select(
+        "program", "cores", "devices", "bytes", F.col("top.site").alias("top_site"), F.coalesce(-F.col("top.less"), F.lit(0)).alias("top_site_cores"))

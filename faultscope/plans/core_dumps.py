@@ -97,3 +97,8 @@ def core_transcript_gaps(spark: SparkSession, folder: str) -> DataFrame:
 def core_crash_sites(spark: SparkSession, folder: str) -> DataFrame:
     """Core dumps grouped by the top named functions of their backtrace."""
     return cores.core_crash_sites(read_table(spark, folder, TRANSCRIPTS))
+
+
+def program_crash_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Which program to fix first."""
+    return cores.program_crash_report(read_table(spark, folder, "core_files"), read_table(spark, folder, "transcripts"))

@@ -135,3 +135,12 @@ def test_bodies_that_close_a_list_are_not_one_object(spark):
     rows = spark.createDataFrame([(str(i), b) for i, b in enumerate(bodies)], "path string, body string")
     read = cores.read_sidecars(rows.selectExpr("path", "body", "timestamp'2026-01-01' AS modified_at")).collect()
     assert {bodies[int(r.core_path)]: (r.parsed, r.pid) for r in read} == {b: (False, None) for b in bodies[:-1]} | {bodies[-1]: (True, 1)}
+
+
+def test_programs_are_ranked_by_their_cores(spark):
+    files = [("/a/core.app.1.10", 5), ("/a/core.app.2.10", 0), ("/b/core.app.3.10", 7), ("/b/core.my.app.4.10", 1), ("/b/core.app", 1), ("/b/core..1.2", 1), ("/b/core.x.1.2.json", 9)]
+    frame = lambda name: f"#0  0x00000000004011d6 in {name} (x=1) at main.c:1\n"
+    texts = [("/a/core.app.1.10", frame("write")), ("/a/core.app.2.10", frame("read")), ("/b/core.my.app.4.10", "")]
+    listing = spark.createDataFrame(files, "path string, length long").selectExpr("*", "timestamp'2026-01-01' AS modified_at")
+    report = cores.program_crash_report(listing, spark.createDataFrame(texts, "core_path string, transcript string"))
+    assert sorted(map(tuple, report.collect())) == [("app", 3, 2, 12, "read", 1), ("my.app", 1, 1, 1, None, 0)]

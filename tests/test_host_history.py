@@ -80,3 +80,44 @@ def test_loops_equal_one_pass_over_each_host(spark):
         rows = host_history.crash_loops(table, gap, least).collect()
         assert {(*r[:4], tuple(r[4])) for r in map(tuple, rows)} == loops(crashes, gap, least)
         assert len(rows) == len(loops(crashes, gap, least))
+
+
+def test_cascades_equal_a_look_around_every_crash(spark):
+    rng = random.Random(9)
+    crashes = [(s, h, t, f) for s, h, t, f in busy_crashes(rng, 300)]
+    hour = timedelta(hours=1)
+    crashes += [(9000, "edge", START, "First"), (9001, "edge", START + hour, "Second"), (9002, "edge", START + 2 * hour + timedelta(microseconds=1), "First")]
+    got = host_history.fault_cascades(spark.createDataFrame(crashes, "record_seq long, host string, event_time timestamp_ntz, fault_type string"), hour, 1)
+    single = {c[1:] for c in crashes if c[2] is not None and c[3]}
+    want = {}
+    for host, time, fault in single:
+        near = [(t - time, f) for h, t, f in single if h == host and f != fault and abs(t - time) <= hour]
+        for other in {f for _, f in near}:
+            pair = want.setdefault((fault, other), [0, 0])
+            pair[0] += any(f == other and d > timedelta(0) for d, f in near)
+            pair[1] += any(f == other and d < timedelta(0) for d, f in near)
+    total = lambda fault: sum(f == fault for _, _, f in single)
+    assert {tuple(r) for r in got.collect()} == {(a, b, total(a), *n) for (a, b), n in want.items() if n[0] >= 1}
+
+
+def test_cores_are_linked_to_the_crash_right_before_them(spark):
+    rng = random.Random(10)
+    at = lambda: START + timedelta(seconds=rng.randrange(0, 6 * 3600, 30))
+    crashes = [(i, rng.choice(["busy", "busy", "busy", "b"]), rng.choice([at(), at(), at(), None]), f"type {i}") for i in range(200)]
+    cores = [(f"core.{i}", rng.choice(["busy", "busy", "b", "c"]), at(), "SIGSEGV", rng.choice(["main", None])) for i in range(150)]
+    got = host_history.link_cores(
+        spark.createDataFrame(crashes, "record_seq long, host string, event_time timestamp_ntz, fault_type string"),
+        spark.createDataFrame(cores, "core_path string, host string, modified_at timestamp, fault_type string, top_function string"),
+    ).collect()
+    want, used = set(), set()
+    for path, host, time, fault, function in cores:
+        earlier = [c for c in crashes if c[1] == host and c[2] is not None and c[2] <= time]
+        crash = max(earlier, key=lambda c: (c[2], c[0]), default=None)
+        first = crash and min((c for c in cores if c[1] == host and c[2] >= crash[2]), key=lambda c: (c[2], c[0]))
+        if crash and first[0] == path and time - crash[2] <= timedelta(minutes=5):
+            used.add(crash[0])
+            want.add((crash[0], path, host, crash[3], function, int((time - crash[2]).total_seconds())))
+        else:
+            want.add((None, path, host, fault, function, None))
+    want |= {(c[0], None, c[1], c[3], None, None) for c in crashes if c[0] not in used}
+    assert len(used) > 20 and len(got) == len(want) and {tuple(r) for r in got} == want
