@@ -16,6 +16,8 @@ paths the caller chooses:
 * :func:`triage_all_sources` is the nightly run: it triages logged,
   fault-injection and core-dump crashes by the same rules, keeps them in one
   store and reports on all of them.
+* :func:`retriage_history` judges the stored crashes anew when the fleet
+  team's own rules change.
 * :func:`ingest_crash_csv` reads crash CSV files by header name, with the
   fallback header names, and appends the typed rows to a store.
 * :func:`train_and_save` keeps the trained cause model as a table for later
@@ -31,7 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultscope.functions import risk, text
-from faultscope.operators import cores, ingest, similarity, triage
+from faultscope.operators import cores, ingest, similarity, team_rules, triage
 from faultscope.operators import snapshots as devices_op
 from faultscope.plans.core_dumps import parsed_transcripts
 from faultscope.plans.crash_log import crash_rows
@@ -139,6 +141,29 @@ def triage_all_sources(spark: SparkSession, folder: str, store_path: str, report
     return history
 
 
+def retriage_history(spark: SparkSession, rules: DataFrame, store_path: str, replaced_path: str) -> DataFrame:
+    """Bring the stored history in line with the fleet team's present ``rules``.
+
+    Every analysed crash is judged anew: by the first rule that matches it,
+    else by the built-in signatures.  Returns the crashes that have a rule,
+    with their diagnosis before and after.  Replaced diagnoses are kept at
+    ``replaced_path`` (see :func:`faultscope.sources.store.replace_diagnoses`).
+    """
+    history = store.read_store(spark, store_path).where(F.col("stage") == store.ANALYSED)
+    crashes = history.withColumnRenamed("proposed_solution", "solution").drop("signature")
+    ruled = team_rules.triage_with_rules(crashes.drop("record_seq").withColumnRenamed("id", "record_seq"), rules)
+    ruled = ruled.where("rule_id is not null").select(
+        F.col("record_seq").alias("id"), "rule_id", F.struct("severity", "confidence", "probable_cause", F.col("solution").alias("proposed_solution")).alias("by_rule"))
+    built_in = triage.analyze(crashes).withColumnRenamed("solution", "proposed_solution").join(ruled, "id", "left")
+    diagnosed = built_in.select("id", "rule_id", *(
+        F.when(F.col("rule_id").isNotNull(), F.col("by_rule")[c]).otherwise(F.col(c)).alias(c) for c in store.DIAGNOSIS))
+    diagnosed = materialize(diagnosed)
+    before = history.select("id", "record_seq", F.col("severity").alias("old_severity"), F.col("confidence").alias("old_confidence"))
+    judged = materialize(before.join(diagnosed.where("rule_id is not null"), "id"))
+    store.replace_diagnoses(spark, store_path, diagnosed, replaced_path)
+    return judged.select("id", "record_seq", "rule_id", "old_severity", "severity", "old_confidence", "confidence")
+
+
 # Upload columns a crash CSV may lack; they are empty when the files do not carry them.
 _UPLOAD_COLUMNS = {"host": "string", "received_at": "timestamp"}
 

@@ -20,6 +20,7 @@ from faultscope import catalogs
 from faultscope.functions import text as TX
 from faultscope.operators.ids import RANGE_BITS, assign_ids
 from faultscope.operators.ordering import positions
+from faultscope.session import materialize
 from faultscope.sources import batches
 from faultscope.sources.reports import read_report_csv
 
@@ -33,6 +34,9 @@ STORE_SCHEMA = (
 )
 _STORED = [field.split()[0] for field in STORE_SCHEMA.split(", ")]
 _KEY = ["source", "record_key"]
+_DIAGNOSIS_SCHEMA = "severity string, confidence double, probable_cause string, proposed_solution string"
+# What a new judgement of a stored crash may change.
+DIAGNOSIS = [field.split()[0] for field in _DIAGNOSIS_SCHEMA.split(", ")]
 
 
 def keyed_rows(crashes: DataFrame, source: str, stage: str) -> DataFrame:
@@ -106,6 +110,35 @@ def append_batch(crashes: DataFrame, path: str, key: str, source: str = "log", s
     return _add(fresh, path, key, last_stored_id(spark, path), by_number="record_seq" in crashes.columns)
 
 
+def replace_diagnoses(spark: SparkSession, path: str, diagnosed: DataFrame, replaced_path: str) -> None:
+    """Give stored analysed crashes new diagnoses and keep the old ones.
+
+    ``diagnosed`` has the ``id`` of every analysed crash and its ``DIAGNOSIS``.
+    Diagnoses that change are first kept in the table at ``replaced_path``.
+    Then the rewritten history takes the place of the old one as a whole, so
+    a run that stops before leaves the store as it was.  Nothing is
+    written if all diagnoses stay the same.
+    """
+    stored = read_store(spark, path)
+    new = diagnosed.select("id", F.struct(*DIAGNOSIS).alias("new"))
+    judged = materialize(stored.join(new, "id", "left"))
+    changed = F.col("new").isNotNull() & ~F.struct(*DIAGNOSIS).eqNullSafe(F.col("new"))
+    old = judged.where(changed).select("id", *_KEY, *DIAGNOSIS)
+    if old.isEmpty():
+        return
+    newest = batches.listed(spark, path)[-1]
+    # A run that starts over replaces what it kept before.
+    batches.add(spark, replaced_path, newest.folder, batches.write(old, replaced_path))
+    kept = [c for c in _STORED if c not in DIAGNOSIS]
+    rewritten = judged.select(*kept, *(F.when(changed, F.col("new")[c]).otherwise(F.col(c)).alias(c) for c in DIAGNOSIS))
+    batches.add(spark, path, newest.key, batches.write(_arranged(rewritten), path, _FOLDERS), newest.facts, alone=True)
+
+
+def replaced_diagnoses(spark: SparkSession, replaced_path: str) -> DataFrame | None:
+    """Diagnoses that :func:`replace_diagnoses` replaced so far; None if there are none."""
+    return batches.read(spark, replaced_path, "id long, source string, record_key string, " + _DIAGNOSIS_SCHEMA)
+
+
 def store_crashes(analysed: DataFrame, path: str, mode: str = "append", key: str = "append") -> DataFrame:
     """Add analysed crashes to the store at ``path`` and return all analysed rows in it.
 

@@ -6,7 +6,8 @@ import os
 
 import pytest
 
-from faultscope.plans import core_dumps, pipeline
+from faultscope.operators import triage
+from faultscope.plans import core_dumps, crash_log, pipeline
 from faultscope.sources import batches, reports, store
 from helpers import assert_same_rows
 
@@ -71,6 +72,38 @@ def test_many_batches_leave_few_to_read_and_lose_nothing(spark, scratch_dir, mon
     assert sorted(r.n for r in batches.read(spark, path, NUMBERS).collect()) == list(range(20))
 
 
+def test_new_rules_change_the_history_once_and_keep_what_they_replace(spark, small_tables, scratch_dir, monkeypatch):
+    path, replaced = os.path.join(scratch_dir, "store"), os.path.join(scratch_dir, "replaced")
+    store.store_crashes(triage.analyze(crash_log.crash_rows(spark, small_tables)), path)
+    columns = ["id", "record_seq", *store.DIAGNOSIS]
+    stored = lambda: {r.id: tuple(r) for r in store.read_store(spark, path).select(*columns).collect()}
+    before, rules = stored(), spark.read.parquet(f"{small_tables}/crash_rules.parquet")
+    with monkeypatch.context() as patch:
+        stop_at(patch, store, "_arranged", False)
+        with pytest.raises(Stopped):
+            pipeline.retriage_history(spark, rules, path, replaced)
+    assert stored() == before
+    shown = {r.id: r for r in pipeline.retriage_history(spark, rules, path, replaced).collect()}
+    after = stored()
+    ruled = {r.record_seq: r for r in crash_log.triage_with_own_rules(spark, small_tables).where("rule_id is not null").collect()}
+    assert {r.record_seq for r in shown.values()} == set(ruled) and set(after) == set(before)
+    for i, (_, seq, severity, confidence, cause, solution) in after.items():
+        if i in shown:
+            rule = ruled[seq]
+            assert (severity, confidence, cause, solution) == (rule.severity, rule.confidence, rule.probable_cause, rule.solution)
+            assert (shown[i].old_severity, shown[i].severity, shown[i].rule_id) == (before[i][2], severity, rule.rule_id)
+        else:
+            assert after[i] == before[i]
+    kept = {r.id: (r.id, after[r.id][1], *(r[c] for c in store.DIAGNOSIS)) for r in store.replaced_diagnoses(spark, replaced).collect()}
+    assert kept == {i: row for i, row in before.items() if after[i] != row}
+    # The same rules again change nothing; without rules the built-in diagnoses return.
+    versions = len(os.listdir(os.path.join(path, batches.LIST)))
+    pipeline.retriage_history(spark, rules, path, replaced)
+    assert len(os.listdir(os.path.join(path, batches.LIST))) == versions
+    pipeline.retriage_history(spark, rules.limit(0), path, replaced)
+    assert stored() == before
+
+
 def test_nightly_run_numbers_all_sources_in_order_and_reruns_add_nothing(spark, small_tables, scratch_dir):
     paths = [os.path.join(scratch_dir, name) for name in ("store", "csv", "json", "failures")]
     history = pipeline.triage_all_sources(spark, small_tables, *paths, "1780272000")
