@@ -27,6 +27,8 @@ LEAST_SCORE = 0.5
 LEAST_WORDS = 8
 # Items are searched in blocks of about this many bytes, one after the other, so any number of them fits in memory.
 BLOCK_BYTES = 16 << 20
+# Up to this many leaking documents (two numbers each) are sent to all tasks; more are joined by a shuffle.
+BROADCAST_ROWS = 500_000
 
 _FOUND = "array<struct<item_id:long,score:double,first_word:long,last_word:long>>"
 
@@ -173,6 +175,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def remove_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the rows that contain a benchmark item; columns unchanged."""
     leaking = _leaks(docs, benchmark).select(F.col("doc_id").alias("_doc_id"), F.col("text_hash").alias("_text_hash")).distinct()
+    leaking = frames.checkpointed(leaking)
+    if leaking.count() <= BROADCAST_ROWS:
+        leaking = F.broadcast(leaking)
     same = docs["doc_id"].eqNullSafe(F.col("_doc_id")) & (F.xxhash64(docs["text"]) == F.col("_text_hash"))
     return docs.join(leaking, same, "left_anti")
 
