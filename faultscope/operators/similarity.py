@@ -5,11 +5,10 @@ library; training adds one key per distinct keyword string of the labelled
 examples, the latest example of a key setting its cause.
 
 Scoring is exact Jaccard similarity between keyword sets, computed without
-comparing every crash with every key: both sides are exploded into
-(token, set) rows and equi-joined on the token, so only pairs that share a
-token are counted; a pair sharing none scores 0 and can never win.  The
-best match scores each distinct set of known words once and keeps only the
-keys that can still win (see :func:`best_match`).  Model
+comparing every crash with every key: only pairs that share a rare word are
+made, and common words just add to their scores.  The best match scores
+each distinct set of known words once and keeps only the keys that can still
+win (see :func:`best_match`).  Model
 keys with identical word sets are scored once, through the smallest key of
 the set, which is also the tie-break winner.  Adaptive
 execution chooses each join by the measured size of its sides and splits
@@ -99,22 +98,30 @@ def key_sets(model: DataFrame) -> DataFrame:
     )
 
 
-def _token_table(sets: DataFrame) -> DataFrame:
-    return sets.select("model_key", "cause", "b", F.explode("kw").alias("token"))
+# A word that more keys hold is common: it adds to scores but does not make pairs on its own.
+COMMON_KEYS = 10_000
 
 
-def shared_token_pairs(queries: DataFrame, id_col: str, words: Column, tokens: DataFrame) -> DataFrame:
-    """Per (query, key) pair sharing a token: shared count ``i``, sizes ``a`` and ``b``, score.
+def similar_pairs(queries: DataFrame, keys: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of ``queries`` (qid, qw) and ``keys`` (model_key, kw) whose word sets are more alike than ``threshold``.
 
-    ``tokens`` has one row per (model key, word) with ``model_key``, ``b``
-    (the key's set size) and any payload columns, which are carried along.
+    Sets that alike share one of their rarest words: all but
+    ``threshold`` times their size, less one.  Only those words are joined on,
+    and only sets of fitting sizes are compared.
     """
-    q = queries.select(F.col(id_col).alias("qid"), F.array_distinct(words).alias("qw"))
-    q = q.select("qid", F.size("qw").alias("a"), F.explode("qw").alias("token"))
-    payload = [c for c in tokens.columns if c != "token"]
-    pairs = q.join(tokens, "token").groupBy("qid", "a", *payload).agg(F.count(F.lit(1)).alias("i"))
-    score = F.col("i") / (F.col("a") + F.col("b") - F.col("i"))
-    return pairs.withColumn("score", score.cast("double"))
+    uses = keys.select(F.explode("kw").alias("token")).groupBy("token").agg(F.count(F.lit(1)).alias("uses"))
+
+    def rarest(sets: DataFrame, name: str, words: str) -> DataFrame:
+        held = sets.select(name, words, F.explode(words).alias("token")).join(uses, "token", "left")
+        ranked = F.sort_array(F.collect_list(F.struct(F.coalesce("uses", F.lit(0)).alias("uses"), "token")))
+        first = F.slice(ranked, 1, (F.size(ranked) - F.ceil(threshold * F.size(ranked) - 1e-9) + 1).cast("int"))
+        return held.groupBy(name, words).agg(first.alias("first")).select(name, words, F.explode("first.token").alias("token"))
+
+    a, b = F.size("qw"), F.size("kw")
+    near = rarest(queries, "qid", "qw").join(rarest(keys, "model_key", "kw"), "token").where((a >= threshold * b - 1e-9) & (b >= threshold * a - 1e-9))
+    shared = F.size(F.array_intersect("qw", "kw"))
+    pairs = near.dropDuplicates(["qid", "model_key"]).select("qid", "model_key", (shared / (a + b - shared)).alias("score"))
+    return pairs.where(F.col("score") > threshold)
 
 
 def best_match(queries: DataFrame, id_col: str, words: Column, model: DataFrame) -> DataFrame:
@@ -131,9 +138,14 @@ def best_match(queries: DataFrame, id_col: str, words: Column, model: DataFrame)
     ``i / (a + b - i)`` falls as the key size ``b`` grows, so only the
     smallest key of each (``m``, ``i``) can win, whatever ``a`` is: at most
     ``|m|`` candidates per query remain, scored exactly per query.
+
+    Common words would pair nearly every ``m`` with every key.  Pairs that
+    share a rare word are made by that word.  Among keys that share only common words
+    with ``m``, those with the same common words differ in size alone, so the
+    smallest stands for all of them.
     """
     sets = materialize(key_sets(model))
-    tokens = _token_table(sets)
+    tokens = sets.select("model_key", "cause", "b", F.explode("kw").alias("token"))
     vocab = tokens.select("token").distinct()
     q = queries.select(F.col(id_col).alias("qid"), F.array_distinct(words).alias("qw"))
     q = q.select("qid", F.size("qw").alias("a"), F.explode("qw").alias("token"))
@@ -141,17 +153,31 @@ def best_match(queries: DataFrame, id_col: str, words: Column, model: DataFrame)
     per_query = materialize(
         known.groupBy("qid", "a").agg(F.array_sort(F.collect_list("token")).alias("m"))
     )
-    shapes = per_query.select("m").distinct()
-    shared = (
-        shapes.select("m", F.explode("m").alias("token"))
-        .join(tokens, "token")
-        .groupBy("m", "model_key", "cause", "b")
-        .agg(F.count(F.lit(1)).alias("i"))
-    )
+    uses = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("uses"))
+    common = materialize(uses.where(F.col("uses") > COMMON_KEYS).select("token", F.lit(True).alias("common")))
+
+    def split(rows: DataFrame, keys: list[str]) -> DataFrame:
+        """Rows of sets and their words as one row for each set: its rare and its common words."""
+        marked = rows.join(common, "token", "left")
+        of = lambda kind: F.array_sort(F.collect_list(F.when(kind, F.col("token"))))
+        return marked.groupBy(*keys).agg(of(F.col("common").isNull()).alias("rare"), of(F.col("common").isNotNull()).alias("often"))
+
+    shapes = per_query.select("m").distinct().select("m", F.explode("m").alias("token"))
+    shapes = materialize(split(shapes, ["m"]))
+    keys = materialize(split(tokens, ["model_key", "cause", "b"]).withColumnRenamed("often", "key_often"))
+    by_rare = shapes.select("m", "often", F.explode("rare").alias("token")).join(
+        keys.select("model_key", "cause", "b", "key_often", F.explode("rare").alias("token")), "token"
+    ).groupBy("m", "often", "model_key", "cause", "b", "key_often").agg(F.count(F.lit(1)).alias("rare"))
+    smallest = F.min(F.struct("b", "model_key", "cause")).alias("c")
+    shared = by_rare.select("m", (F.col("rare") + F.size(F.array_intersect("often", "key_often"))).alias("i"), F.struct("b", "model_key", "cause").alias("c"))
+    kinds = keys.where(F.size("key_often") > 0).groupBy("key_often").agg(smallest)
+    by_common = shapes.select("often").distinct().select("often", F.explode("often").alias("token")).join(
+        kinds.select("key_often", "c", F.explode("key_often").alias("token")), "token"
+    ).groupBy("often", "key_often", "c").agg(F.count(F.lit(1)).alias("i"))
+    by_common = by_common.groupBy("often", "i").agg(F.min("c").alias("c"))
+    shared = shared.union(shapes.join(by_common, "often").select("m", "i", "c"))
     candidates = materialize(
-        shared.groupBy("m", "i")
-        .agg(F.min(F.struct("b", "model_key", "cause")).alias("c"))
-        .select("m", "i", "c.b", "c.model_key", "c.cause")
+        shared.groupBy("m", "i").agg(F.min("c").alias("c")).select("m", "i", "c.b", "c.model_key", "c.cause")
     )
     scored = per_query.join(candidates, "m").select(
         "qid", "model_key", "cause",
@@ -230,8 +256,8 @@ def similar_causes(crashes: DataFrame, model: DataFrame,
         .agg(F.min("model_key").alias("model_key"), F.collect_list("cause").alias("causes"))
     )
     per_set = materialize(per_set)
-    tokens = per_set.select("model_key", F.size("kw").alias("b"), F.explode("kw").alias("token"))
-    pairs = shared_token_pairs(types, "fault_type", words, tokens).filter(F.col("score") > F.lit(threshold))
+    asked = types.select(F.col("fault_type").alias("qid"), F.array_distinct(words).alias("qw"))
+    pairs = similar_pairs(asked, per_set.select("model_key", "kw"), threshold)
     hits = pairs.join(per_set.select("model_key", "causes"), "model_key").groupBy("qid").agg(
         F.sort_array(F.flatten(F.collect_list("causes"))).alias("causes")
     )

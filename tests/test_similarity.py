@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 
 from pyspark.sql import functions as F
 
@@ -109,3 +110,21 @@ def test_odd_tables_run(spark, odd_tables):
     if not os.path.isdir(odd_tables):
         return
     assert cause_model.predict_cause(spark, odd_tables).count() >= 0
+
+
+def test_a_word_in_every_key_changes_no_result_and_makes_no_pairs(spark, monkeypatch):
+    # Made-up keys that all hold one word, some of them two more common ones.
+    rng = random.Random(21)
+    monkeypatch.setattr(similarity, "COMMON_KEYS", 12)
+    word = lambda: f"word{rng.randrange(60)}"
+    make = lambda: " ".join(dict.fromkeys(["always", *rng.sample(["often", "mostly"], rng.randint(0, 2)), *(word() for _ in range(rng.randint(0, 6)))]))
+    keys = sorted({make() + " " for _ in range(150)})
+    model = spark.createDataFrame([(k, f"cause of {k}", True, 1) for k in keys], similarity.MODEL_SCHEMA)
+    texts = sorted({make() for _ in range(80)} | {"always", "unknown words", "often mostly", "word1 unknown"})
+    queries = spark.createDataFrame([(t,) for t in texts], "fault_type string")
+    score = lambda t, k: len(set(t.split()) & set(k.split())) / len(set(t.split()) | set(k.split()))
+    best = {t: min(((-score(t, k), k) for k in keys if score(t, k) > 0), default=None) for t in texts}
+    got = similarity.score_fault_types(queries, model).collect()
+    assert {r.fault_type: (-r.score, r.model_key) for r in got} == {t: b for t, b in best.items() if b}
+    alike = {r.fault_type: r.causes for r in similarity.similar_causes(queries, model).collect()}
+    assert alike == {t: sorted(f"cause of {k}" for k in keys if score(t, k) > 0.3) for t in texts}
