@@ -39,15 +39,28 @@ def checkpoint_folder(spark: SparkSession) -> str | None:
     return spark.sparkContext.getCheckpointDir()
 
 
+def new_checkpoint_folder(spark: SparkSession) -> str:
+    """A folder for checkpoints that all machines of the session can read.
+
+    That is the one named by ``spark.checkpoint.dir``, else one beside the
+    tables of the warehouse, or a temporary one if there is only this machine.
+    """
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    if named:
+        return named
+    if spark.sparkContext.master.startswith("local"):
+        return tempfile.mkdtemp(prefix="faultscope-")
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Cut the lineage of ``df`` with a reliable checkpoint in the shared folder.
 
-    A session without a checkpoint folder (one machine) gets a new temporary
-    one, so rows are fixed the same way everywhere.  Set
+    A session without a checkpoint folder gets one.  Set
     ``spark.cleaner.referenceTracking.cleanCheckpoints`` to let Spark delete
     checkpoints that are no longer used.
     """
     context = df.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(checkpoint_folder(df.sparkSession) or tempfile.mkdtemp(prefix="faultscope-"))
+        context.setCheckpointDir(new_checkpoint_folder(df.sparkSession))
     return df.checkpoint(eager=True)
