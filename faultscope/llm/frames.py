@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import tempfile
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from faultscope.session import new_checkpoint_folder
+
 # A word is a run of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -22,14 +22,10 @@ def word_count(text: Column | str) -> Column:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """Folder that the driver and all executors see, as named by ``spark.checkpoint.dir``.
-
-    A session without that setting (a test on one machine) gets a new
-    temporary folder.
-    """
+    """Folder that the driver and all executors see (see :func:`faultscope.session.new_checkpoint_folder`)."""
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="corpus-"))
+        context.setCheckpointDir(new_checkpoint_folder(spark))
     return context.getCheckpointDir()
 
 
