@@ -28,9 +28,11 @@ def draw(quality: Column, *keys: Column | str) -> Column:
 
     The waiting time ``-ln(u) / quality`` is exponential, so taking documents
     in this order draws them without replacement in proportion to quality.
-    The result is that waiting time brought to the range 0 to 1.
+    The result is that waiting time brought to the range 0 to 1, so that
+    documents of low quality still spread over many different places.
     """
-    return 1 - F.exp(F.log(frames.uniform(*keys, seed=SEED)) / quality)
+    waiting = -F.log(frames.uniform(*keys, seed=SEED)) / quality
+    return waiting / (1 + waiting)
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...], max_epochs: int) -> DataFrame:

@@ -2,8 +2,9 @@
 
 Under each permutation both the smallest and the largest shingle are kept,
 so a signature needs half the hash evaluations.  Bands of the signature
-gather similar documents into families.  Inside a family every link is then
-confirmed on the full shingle sets, so the signatures only decide which
+gather similar documents into families.  Large families are split where
+their documents share only common passages.  Inside a family every link is
+then confirmed on the full shingle sets, so the signatures only decide which
 documents are compared.
 """
 
@@ -25,6 +26,9 @@ SHINGLE = 5
 BANDS, PERMUTATIONS_PER_BAND = 24, 3
 # A comparison task holds two blocks of at most this many sets and shingles.
 BLOCK_SETS, BLOCK_SHINGLES = 512, 1_000_000
+# Counters for the shingles of large families.  Shingles that share a counter seem more frequent than they are,
+# which can leave a family larger than it has to be but loses no link.
+COUNTER_BITS = 18
 
 _random = np.random.default_rng(5)
 _FACTORS = _random.integers(0, 1 << 63, BANDS * PERMUTATIONS_PER_BAND, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -89,6 +93,36 @@ def _load_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield rows.assign(shingles=[s.tobytes() for s in shingle_sets(texts)])
 
 
+def _family_shingles(block: pd.DataFrame) -> list[np.ndarray]:
+    """The shingles of each set, hashed together with its family."""
+    families = block["family"].to_numpy(np.int64).view(np.uint64)
+    return [words.mixed(np.frombuffer(s, np.uint64) ^ f) for s, f in zip(block["shingles"], families, strict=True)]
+
+
+def _counter(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
+
+
+def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for block in batches:
+        counter, n = np.unique(_counter(np.concatenate([np.zeros(0, np.uint64), *_family_shingles(block)])), return_counts=True)
+        yield pd.DataFrame({"counter": counter, "n": n})
+
+
+def _rarest(counts: np.ndarray, percent: int):
+    """Per set, so many of its rarest shingles that a similar set must have one of its own rarest among them."""
+
+    def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for block in batches:
+            for set_id, shingles in zip(block["set_id"], _family_shingles(block), strict=True):
+                in_common = -(-percent * len(shingles) // 100)
+                order = np.lexsort((shingles, counts[_counter(shingles)]))
+                rare = shingles[order[: len(shingles) - in_common + 1]]
+                yield pd.DataFrame({"set_id": set_id, "key": rare.view(np.int64)})
+
+    return choose
+
+
 def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
     """Number of common shingles of every two sets."""
     members = np.concatenate(sets)
@@ -136,35 +170,56 @@ def _confirm(percent: int):
     return compare
 
 
-def _families(sets: DataFrame) -> DataFrame:
-    """``sets`` that share a band with another set, directly or through others, with their family."""
-    banded = sets.select("set_id", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"))
-    # A band links its sets to the smallest of them: one edge for each set, not one for each pair.
-    edges = banded.join(shared.where("low <> high").drop("high"), "band").select(
+def _connected(keyed: DataFrame) -> DataFrame:
+    """Sets of ``keyed`` (set_id, key) that share a key with another, directly or through others, with their family."""
+    shared = keyed.groupBy("key").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"))
+    # A key links its sets to the smallest of them: one edge for each set, not one for each pair.
+    edges = keyed.join(shared.where("low <> high").drop("high"), "key").select(
         F.col("set_id").alias("a"), F.col("low").alias("b")
     )
     found = frames.checkpointed(components(edges))
     rooted = found.union(found.select(F.col("root").alias("node"), "root").distinct())
-    return sets.join(rooted, sets["set_id"] == rooted["node"]).select(
-        "set_id", "doc_id", "text_hash", "n_shingles", F.col("root").alias("family")
-    )
+    return rooted.select(F.col("node").alias("set_id"), F.col("root").alias("family"))
 
 
-def _confirmed_links(docs: DataFrame, families: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) between sets of one family that are similar enough, or connected by such sets."""
+def _with_blocks(families: DataFrame) -> DataFrame:
+    """``families`` with the number of ``blocks`` that each family is compared in."""
     size = families.groupBy("family").agg(
         F.greatest(
             F.ceil(F.count(F.lit(1)) / BLOCK_SETS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)
         ).alias("blocks")
     )
-    wanted = families.join(size, "family").select(
+    return families.join(size, "family")
+
+
+def _split(large: DataFrame, percent: int) -> DataFrame:
+    """The sets of large families in smaller families, without losing a link.
+
+    Two linked sets have ``percent`` of each one's shingles in common, so
+    they share one of the few rarest.  Sets that have only common passages
+    in common fall apart; those left alone have no link and are dropped.
+    """
+    found = large.mapInPandas(_count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(1 << COUNTER_BITS, np.int64)
+    counts[found["counter"].to_numpy()] = found["n"].to_numpy()
+    families = _connected(large.mapInPandas(_rarest(counts, percent), "set_id long, key long"))
+    sizes = large.select("set_id", (F.octet_length("shingles") / 8).alias("n_shingles")).dropDuplicates(["set_id"])
+    placed = _with_blocks(sizes.join(families, "set_id")).drop("n_shingles")
+    return large.select("set_id", "shingles").join(placed, "set_id").select("set_id", "family", "blocks", "shingles")
+
+
+def _confirmed_links(docs: DataFrame, families: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between sets of one family that are similar enough, or connected by such sets."""
+    wanted = _with_blocks(families).select(
         F.col("doc_id").alias("_doc_id"), F.col("text_hash").alias("_text_hash"), "set_id", "family", "blocks"
     )
     same_row = F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("text_hash") == F.col("_text_hash"))
     texts = docs.join(wanted, same_row).select("set_id", "family", "blocks", "text")
-    sets = texts.mapInPandas(_load_sets, "set_id long, family long, blocks long, shingles binary")
-    # A large family is cut into blocks, and each pair of blocks is a task of its own.
+    sets = frames.checkpointed(texts.mapInPandas(_load_sets, "set_id long, family long, blocks long, shingles binary"))
+    large = sets.where("blocks > 1")
+    if not large.isEmpty():
+        sets = sets.where("blocks = 1").union(_split(large, percent))
+    # A family that is still large is cut into blocks, and each pair of blocks is a task of its own.
     own = F.pmod(F.xxhash64("set_id"), F.col("blocks"))
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     tiles = sets.withColumn("own", own).withColumn("other", other)
@@ -193,7 +248,8 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
         first, F.first("bands").alias("bands"), F.first("n_shingles").alias("n_shingles")
     )
     sets = frames.checkpointed(sets.select("set_id", "first.doc_id", "first.text_hash", "n_shingles", "bands"))
-    families = frames.checkpointed(_families(sets))
+    banded = sets.select("set_id", F.explode("bands").alias("key"))
+    families = frames.checkpointed(sets.drop("bands").join(_connected(banded), "set_id"))
     linked = components(_confirmed_links(docs, families, percent))
     nodes = sets.join(linked, sets["set_id"] == linked["node"], "left").select(
         "set_id", "doc_id", F.coalesce("root", "set_id").alias("root")
