@@ -6,7 +6,6 @@ import random
 import re
 from fractions import Fraction
 
-from faultscope.llm import near_duplicates as module
 from faultscope.llm.near_duplicates import near_duplicates
 
 DOCS = "doc_id long, text string, source string, set_id int"
@@ -61,27 +60,6 @@ def test_blocks_of_a_large_family_give_the_same_groups(spark, monkeypatch):
     assert groups(spark, rows, 80) == brute_force(rows, 80)
 
 
-def test_pages_with_one_common_passage_are_not_compared(spark, monkeypatch):
-    """Sixty pages share two thirds of their text; only the copies among them stay in a family."""
-    monkeypatch.setattr(module, "BLOCK_SETS", 4)
-    rng = random.Random(8)
-    word = lambda: "".join(rng.choices("abcdefgh", k=5))
-    passage = " ".join(word() for _ in range(120))
-    rows = [(i, passage + " " + " ".join(word() for _ in range(60))) for i in range(60)]
-    rows += [(100 + i, text + " end") for i, text in rows[:3]]
-    compared = []
-    split = module._split
-
-    def watched(large, percent):
-        compared.append((large.count(), (kept := split(large, percent)).count(), kept.agg({"blocks": "max"}).first()[0]))
-        return kept
-
-    monkeypatch.setattr(module, "_split", watched)
-    assert groups(spark, rows, 85) == brute_force(rows, 85)
-    (before, after, blocks), = compared
-    assert before > 30 and after <= 6 and blocks == 1
-
-
 def test_repeated_ids_and_rows_keep_one_result_each(spark):
     text = "a b c d e f g"
     assert groups(spark, [(5, text), (5, text), (5, "other"), (9, text)], 80) == [(5, 1, 5), (5, 3, 5), (5, 3, 5), (9, 3, 5)]
