@@ -46,8 +46,8 @@ def fault_distribution(crashes: DataFrame) -> DataFrame:
 def severity_distribution(graded: DataFrame) -> DataFrame:
     """Count and share of each severity value present."""
     counts = graded.groupBy("severity").agg(F.count(F.lit(1)).alias("n"))
-    total = graded.select(F.count(F.lit(1))).scalar()
-    return counts.select("severity", "n", (F.col("n") / total).alias("share"))
+    # One row per severity, so this window is small by construction.
+    return counts.select("severity", "n", (F.col("n") / F.sum("n").over(Window.partitionBy())).alias("share"))
 
 
 def summary_stats(graded: DataFrame) -> DataFrame:
@@ -244,7 +244,7 @@ def triage_digest(graded: DataFrame, top: int = 5, first: int = 20) -> DataFrame
     ).select(F.array_join(F.transform("rows", lambda r: r.getField("line")), "\n").alias("text"),
              F.size("rows").alias("n"))
     return spark.range(1).select(
-        graded.select(F.count(F.lit(1))).scalar().alias("total"),
+        F.coalesce(counts.agg(F.sum("n")).scalar(), F.lit(0)).alias("total"),
         F.coalesce(top_text.scalar(), F.lit("")).alias("top_types"),
         lines.select("n").scalar().cast("int").alias("n_lines"),
         F.coalesce(lines.select("text").scalar(), F.lit("")).alias("first_rows"),
@@ -269,11 +269,12 @@ def repeated_uploads(raw: DataFrame, content: tuple[str, ...] = UPLOAD_CONTENT)
     """Per host: uploads, distinct contents and re-sent uploads (same content under a new sequence).
 
     Every upload after the first of the same host and content counts as a
-    re-send; no row is dropped from the counts.  Grouping on the full
-    content (not a hash) keeps the count exact, and partial aggregation
-    pre-combines a host that sends a large share of all uploads.
+    re-send; no row is dropped from the counts.  Contents are told apart by
+    their SHA-256, so that long backtraces are not shuffled, and partial
+    aggregation pre-combines a host that sends a large share of all uploads.
     """
-    per_content = raw.groupBy("host", *content).agg(F.count(F.lit(1)).alias("n"))
+    digest = F.sha2(F.to_json(F.struct(*content)), 256)
+    per_content = raw.groupBy("host", digest.alias("content")).agg(F.count(F.lit(1)).alias("n"))
     return per_content.groupBy("host").agg(
         F.sum("n").cast("long").alias("uploads"),
         F.count(F.lit(1)).alias("distinct_contents"),

@@ -273,8 +273,8 @@ def cause_counts(examples: DataFrame, label_col: str = "cause") -> DataFrame:
 
 def cause_probabilities(examples: DataFrame, label_col: str = "cause") -> DataFrame:
     """Each trained cause's share of all examples."""
-    total = examples.select(F.count(F.lit(1))).scalar()
-    return cause_counts(examples, label_col).select("cause", "n", (F.col("n") / total).alias("probability"))
+    counts = cause_counts(examples, label_col)
+    return counts.select("cause", "n", (F.col("n") / counts.agg(F.sum("n")).scalar()).alias("probability"))
 
 
 def common_causes(examples: DataFrame, label_col: str = "cause") -> DataFrame:

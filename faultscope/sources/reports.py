@@ -3,15 +3,15 @@
 The CSV report has a header, doubled quotes, newlines kept inside quoted
 fields and surrounding spaces kept, so it reads back unchanged.  JSON
 reports are documents ``{"crash_analysis_report": {generated_at,
-total_crashes, crashes}}``; rows are split into shards of bounded size by
-their record sequence, so no document (and no task building one) grows
-with the whole table.
+total_crashes, crashes}}``; rows are split into shards by their record
+sequence and their size in bytes, so no document (and no task building one)
+grows with the whole table or with the length of backtraces.
 """
 
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,6 +26,10 @@ _TEXT_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in REPORT_CO
 
 # Largest number of crashes in one JSON report document.
 DEFAULT_SHARD_ROWS = 10_000
+# Largest size of one JSON report document, unless a single crash is larger.
+DEFAULT_DOCUMENT_BYTES = 64 << 20
+# Room for the fields around the list of crashes.
+_ENVELOPE_BYTES = 200
 
 
 def write_report_csv(analysed: DataFrame, path: str) -> None:
@@ -68,37 +72,40 @@ def read_report_csv(spark: SparkSession, path: str) -> DataFrame:
     return typed_report(text_rows)
 
 
-def report_documents(analysed: DataFrame, generated_at: str,
-                     shard_rows: int = DEFAULT_SHARD_ROWS) -> DataFrame:
-    """One JSON report document per shard of at most ``shard_rows`` record sequences.
+def report_documents(analysed: DataFrame, generated_at: str, shard_rows: int = DEFAULT_SHARD_ROWS,
+                     max_bytes: int = DEFAULT_DOCUMENT_BYTES) -> DataFrame:
+    """JSON report documents (column ``document``) of at most ``max_bytes`` and ``shard_rows`` record sequences.
 
-    Shards are ranges of ``record_seq``; as record sequences are unique,
-    a shard never holds more than ``shard_rows`` crashes.
+    A range of ``record_seq`` makes one document, or several where its
+    crashes are long.  A crash that takes more than half of ``max_bytes``
+    gets a document of its own, the only kind that can be larger.
     """
     crash = F.struct(
         "record_seq",
         *[F.col(c).alias("proposed_solution" if c == "solution" else c) for c in catalogs.CRASH_COLUMNS],
     )
-    shards = analysed.select(
-        F.floor(F.col("record_seq") / F.lit(int(shard_rows))).cast("int").alias("shard"), crash.alias("c")
-    ).groupBy("shard").agg(F.sort_array(F.collect_list("c")).alias("crashes"))
+    half = (max_bytes - _ENVELOPE_BYTES) // 2
+    rows = analysed.select(F.floor(F.col("record_seq") / F.lit(int(shard_rows))).alias("range"), crash.alias("c"))
+    rows = rows.withColumn("bytes", F.octet_length(F.to_json("c")) + 1)
+    # A range holds at most shard_rows crashes, which bounds these windows.
+    ordered = Window.partitionBy("range").orderBy("c.record_seq")
+    short = F.when(F.col("bytes") <= half, F.col("bytes")).otherwise(0)
+    before = F.sum(short).over(ordered.rowsBetween(Window.unboundedPreceding, 0)) - short
+    alone = F.when(F.col("bytes") > half, F.row_number().over(ordered))
+    pieces = rows.select("range", F.floor(before / half).alias("piece"), alone.alias("alone"), "c")
+    shards = pieces.groupBy("range", "piece", "alone").agg(F.sort_array(F.collect_list("c")).alias("crashes"))
     report = F.struct(
         F.lit(generated_at).alias("generated_at"),
         F.size("crashes").cast("long").alias("total_crashes"),
         F.col("crashes"),
     )
-    return shards.select(
-        "shard", F.to_json(F.struct(report.alias("crash_analysis_report"))).alias("document"),
-        F.size("crashes").cast("long").alias("total_crashes"),
-        F.col("crashes")[0].getField("record_seq").alias("first_record_seq"),
-    )
+    return shards.select(F.to_json(F.struct(report.alias("crash_analysis_report"))).alias("document"))
 
 
-def write_report_json(analysed: DataFrame, path: str, generated_at: str,
-                      shard_rows: int = DEFAULT_SHARD_ROWS) -> DataFrame:
-    """Write one JSON document per line (one per shard) under ``path``; return the shard summary."""
-    docs = report_documents(analysed, generated_at, shard_rows)
-    docs.select("document").write.mode("overwrite").text(path)
+def write_report_json(analysed: DataFrame, path: str, generated_at: str, shard_rows: int = DEFAULT_SHARD_ROWS,
+                      max_bytes: int = DEFAULT_DOCUMENT_BYTES) -> DataFrame:
+    """Write one JSON document per line under ``path``; return one row per document, numbered from 0."""
+    report_documents(analysed, generated_at, shard_rows, max_bytes).write.mode("overwrite").text(path)
     spark = analysed.sparkSession
     written = spark.read.text(path).select(F.get_json_object("value", "$.crash_analysis_report").alias("r"))
     return written.select(
@@ -106,7 +113,8 @@ def write_report_json(analysed: DataFrame, path: str, generated_at: str,
         F.get_json_object("r", "$.generated_at").alias("generated_at"),
         F.get_json_object("r", "$.total_crashes").cast("long").alias("total_crashes"),
     ).select(
-        F.floor(F.col("first_record_seq") / F.lit(int(shard_rows))).cast("int").alias("shard"),
+        # One short row per document, not per crash.
+        (F.row_number().over(Window.orderBy("first_record_seq", "total_crashes")) - 1).alias("shard"),
         "generated_at", "total_crashes", "first_record_seq",
     )
 
