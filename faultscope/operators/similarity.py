@@ -5,8 +5,9 @@ library; training adds one key per distinct keyword string of the labelled
 examples, the latest example of a key setting its cause.
 
 Scoring is exact Jaccard similarity between keyword sets, computed without
-comparing every crash with every key: only pairs that share a rare word are
-made, and common words just add to their scores.  The best match scores
+making a row for every crash and key: only pairs that share a rare word are
+made.  Sets that share common words alone are counted in blocks, which
+return just the keys that can win.  The best match scores
 each distinct set of known words once and keeps only the keys that can still
 win (see :func:`best_match`).  Model
 keys with identical word sets are scored once, through the smallest key of
@@ -17,7 +18,9 @@ skewed token partitions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from faultscope import catalogs
@@ -99,7 +102,11 @@ def key_sets(model: DataFrame) -> DataFrame:
 
 
 # A word that more keys hold is common: it adds to scores but does not make pairs on its own.
-COMMON_KEYS = 10_000
+COMMON_KEYS = 1_000
+# Sets of common words that one task compares: about so many of the queries with so many of the keys.
+ASKED_BLOCK, KEY_BLOCK = 25_000, 100_000
+# A block is compared in pieces of so many sets of either side, which bounds its memory.
+_ASKED_PIECE, _KEY_PIECE = 512, 2_048
 
 
 def similar_pairs(queries: DataFrame, keys: DataFrame, threshold: float) -> DataFrame:
@@ -124,6 +131,64 @@ def similar_pairs(queries: DataFrame, keys: DataFrame, threshold: float) -> Data
     return pairs.where(F.col("score") > threshold)
 
 
+def _word_bits(sets: list[np.ndarray], words: np.ndarray) -> np.ndarray:
+    """One row of bits for each set, 64 to a number: bit ``n`` says whether it holds the ``n``-th of the sorted ``words``."""
+    table = np.zeros((len(sets), -(-len(words) // 64) * 64), bool)
+    held = np.concatenate(sets)
+    column = np.minimum(np.searchsorted(words, held), len(words) - 1)
+    known = words[column] == held
+    table[np.repeat(np.arange(len(sets)), [len(s) for s in sets])[known], column[known]] = True
+    return np.packbits(table, axis=1).view(np.uint64)
+
+
+def _first_sharing(asked: pd.DataFrame, keys: pd.DataFrame) -> pd.DataFrame:
+    """For each asked set and each number of shared words, the first place of a key set that shares as many.
+
+    Places that come later than that of a key with more shared words are left out.
+    """
+    found = []
+    keys = keys.sort_values("place")
+    key_sets, places = keys["key_often"].to_list(), keys["place"].to_numpy()
+    none = np.iinfo(np.int64).max
+    for start in range(0, len(asked) if len(keys) else 0, _ASKED_PIECE):
+        sets = asked["often"].iloc[start:start + _ASKED_PIECE].to_list()
+        words = np.unique(np.concatenate(sets))
+        bits, rows = _word_bits(sets, words), np.arange(len(sets))
+        first = np.full((max(map(len, sets)) + 2, len(sets)), none)
+        for at in range(0, len(keys), _KEY_PIECE):
+            key_bits = _word_bits(key_sets[at:at + _KEY_PIECE], words)
+            shared = np.bitwise_count(bits[:, :1] & key_bits[:, 0])
+            for n in range(1, bits.shape[1]):
+                shared = np.add(shared, np.bitwise_count(bits[:, n:n + 1] & key_bits[:, n]), dtype=np.uint16)
+            for i in range(1, int(shared.max()) + 1):
+                # Keys come in order of their places, so a place once found stays.
+                if first[i].max() == none:
+                    enough = shared >= i
+                    place = enough.argmax(axis=1)
+                    first[i] = np.minimum(first[i], np.where(enough[rows, place], places[at + place], none))
+        i, row = np.nonzero(first[:-1] < first[1:])
+        i, row = i[i > 0], row[i > 0]
+        found.append(pd.DataFrame({"often": [sets[r] for r in row], "i": i, "place": first[i, row]}))
+    return pd.concat(found) if found else pd.DataFrame({"often": [], "i": [], "place": []})
+
+
+def smallest_sharing(asked: DataFrame, keys: DataFrame) -> DataFrame:
+    """The smallest ``c`` of the ``keys`` (key_often, c) that share ``i`` words with each set ``often`` of ``asked``.
+
+    Every set is compared with every key, block by block, but only keys
+    that no smaller one with more shared words beats become rows.
+    """
+    placed = positions(keys, [F.col("c")], "place")
+    asked_blocks, key_blocks = asked.count() // ASKED_BLOCK + 1, keys.count() // KEY_BLOCK + 1
+    numbers = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    left = asked.select("often", F.pmod(F.xxhash64("often"), F.lit(asked_blocks)).cast("int").alias("a"), numbers(key_blocks).alias("b"))
+    right = placed.select("key_often", "place", F.pmod("place", F.lit(key_blocks)).cast("int").alias("b"), numbers(asked_blocks).alias("a"))
+    first = left.groupBy("a", "b").cogroup(right.groupBy("a", "b")).applyInPandas(
+        _first_sharing, "often array<int>, i int, place long")
+    first = first.groupBy("often", "i").agg(F.min("place").alias("place"))
+    return first.join(placed.select("place", "c"), "place").select("often", "i", "c")
+
+
 def best_match(queries: DataFrame, id_col: str, words: Column, model: DataFrame) -> DataFrame:
     """Best model key per query: highest score above 0, ties to the smallest key.
 
@@ -142,7 +207,7 @@ def best_match(queries: DataFrame, id_col: str, words: Column, model: DataFrame)
     Common words would pair nearly every ``m`` with every key.  Pairs that
     share a rare word are made by that word.  Among keys that share only common words
     with ``m``, those with the same common words differ in size alone, so the
-    smallest stands for all of them.
+    smallest stands for all of them (see :func:`smallest_sharing`).
     """
     sets = materialize(key_sets(model))
     tokens = sets.select("model_key", "cause", "b", F.explode("kw").alias("token"))
@@ -154,13 +219,14 @@ def best_match(queries: DataFrame, id_col: str, words: Column, model: DataFrame)
         known.groupBy("qid", "a").agg(F.array_sort(F.collect_list("token")).alias("m"))
     )
     uses = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("uses"))
-    common = materialize(uses.where(F.col("uses") > COMMON_KEYS).select("token", F.lit(True).alias("common")))
+    # Common words are few, so this window is small.
+    common = materialize(uses.where(F.col("uses") > COMMON_KEYS).select("token", F.row_number().over(Window.orderBy("token")).alias("common")))
 
     def split(rows: DataFrame, keys: list[str]) -> DataFrame:
-        """Rows of sets and their words as one row for each set: its rare and its common words."""
+        """Rows of sets and their words as one row for each set: its rare words and the numbers of its common ones."""
         marked = rows.join(common, "token", "left")
-        of = lambda kind: F.array_sort(F.collect_list(F.when(kind, F.col("token"))))
-        return marked.groupBy(*keys).agg(of(F.col("common").isNull()).alias("rare"), of(F.col("common").isNotNull()).alias("often"))
+        rare = F.collect_list(F.when(F.col("common").isNull(), F.col("token")))
+        return marked.groupBy(*keys).agg(F.array_sort(rare).alias("rare"), F.array_sort(F.collect_list("common")).alias("often"))
 
     shapes = per_query.select("m").distinct().select("m", F.explode("m").alias("token"))
     shapes = materialize(split(shapes, ["m"]))
@@ -170,12 +236,10 @@ def best_match(queries: DataFrame, id_col: str, words: Column, model: DataFrame)
     ).groupBy("m", "often", "model_key", "cause", "b", "key_often").agg(F.count(F.lit(1)).alias("rare"))
     smallest = F.min(F.struct("b", "model_key", "cause")).alias("c")
     shared = by_rare.select("m", (F.col("rare") + F.size(F.array_intersect("often", "key_often"))).alias("i"), F.struct("b", "model_key", "cause").alias("c"))
-    kinds = keys.where(F.size("key_often") > 0).groupBy("key_often").agg(smallest)
-    by_common = shapes.select("often").distinct().select("often", F.explode("often").alias("token")).join(
-        kinds.select("key_often", "c", F.explode("key_often").alias("token")), "token"
-    ).groupBy("often", "key_often", "c").agg(F.count(F.lit(1)).alias("i"))
-    by_common = by_common.groupBy("often", "i").agg(F.min("c").alias("c"))
-    shared = shared.union(shapes.join(by_common, "often").select("m", "i", "c"))
+    if not common.isEmpty():
+        kinds = materialize(keys.where(F.size("key_often") > 0).groupBy("key_often").agg(smallest))
+        asked = materialize(shapes.where(F.size("often") > 0).select("often").distinct())
+        shared = shared.union(shapes.join(smallest_sharing(asked, kinds), "often").select("m", "i", "c"))
     candidates = materialize(
         shared.groupBy("m", "i").agg(F.min("c").alias("c")).select("m", "i", "c.b", "c.model_key", "c.cause")
     )

@@ -128,3 +128,28 @@ def test_a_word_in_every_key_changes_no_result_and_makes_no_pairs(spark, monkeyp
     assert {r.fault_type: (-r.score, r.model_key) for r in got} == {t: b for t, b in best.items() if b}
     alike = {r.fault_type: r.causes for r in similarity.similar_causes(queries, model).collect()}
     assert alike == {t: sorted(f"cause of {k}" for k in keys if score(t, k) > 0.3) for t in texts}
+
+
+def test_common_words_make_few_rows_however_many_texts_and_keys_share_them(spark, monkeypatch):
+    # Made-up word sets over a small vocabulary, so that nearly every text shares a word with every key.
+    rng = random.Random(5)
+    monkeypatch.setattr(similarity, "COMMON_KEYS", 20)
+    words = [f"word{i}" for i in range(90)]
+    make = lambda: " ".join(rng.sample(words[:30] if rng.random() < 0.7 else words, rng.randint(4, 9)))
+    keys, texts = sorted({make() + " " for _ in range(600)}), sorted({make() for _ in range(500)})
+    model = spark.createDataFrame([(k, f"cause of {k}", True, 1) for k in keys], similarity.MODEL_SCHEMA)
+    queries = spark.createDataFrame([(t,) for t in texts], "fault_type string")
+    made = []
+    keep = similarity.materialize
+    monkeypatch.setattr(similarity, "materialize", lambda df: made.append(keep(df)) or made[-1])
+    got = {r.fault_type: (-r.score, r.model_key) for r in similarity.score_fault_types(queries, model).collect()}
+    score = lambda t, k: len(set(t.split()) & set(k.split())) / len(set(t.split()) | set(k.split()))
+    assert got == {t: min((-score(t, k), k) for k in keys if score(t, k) > 0) for t in texts}
+    asked, kinds = (next(df for df in made if df.columns == names) for names in (["often"], ["key_often", "c"]))
+    rows = similarity.smallest_sharing(asked, kinds).count()
+    assert rows < 6 * asked.count()
+    # Blocks of any size give the same rows.
+    monkeypatch.setattr(similarity, "ASKED_BLOCK", 150)
+    monkeypatch.setattr(similarity, "KEY_BLOCK", 130)
+    monkeypatch.setattr(similarity, "_KEY_PIECE", 17)
+    assert got == {r.fault_type: (-r.score, r.model_key) for r in similarity.score_fault_types(queries, model).collect()}
