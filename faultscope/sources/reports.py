@@ -5,7 +5,8 @@ fields and surrounding spaces kept, so it reads back unchanged.  JSON
 reports are documents ``{"crash_analysis_report": {generated_at,
 total_crashes, crashes}}``; rows are split into shards by their record
 sequence and their size in bytes, so no document (and no task building one)
-grows with the whole table or with the length of backtraces.
+grows with the whole table or with the length of backtraces.  The files of
+both reports are compressed with gzip, as their texts repeat a lot.
 """
 
 from __future__ import annotations
@@ -35,7 +36,7 @@ _ENVELOPE_BYTES = 200
 def write_report_csv(analysed: DataFrame, path: str) -> None:
     """Overwrite ``path`` with the headed CSV report (record_seq first)."""
     out = analysed.select(*[F.col(c).cast("string").alias(c) for c in REPORT_COLUMNS])
-    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path, compression="gzip")
 
 
 def typed_report(text_rows: DataFrame) -> DataFrame:
@@ -105,7 +106,8 @@ def report_documents(analysed: DataFrame, generated_at: str, shard_rows: int = D
 def write_report_json(analysed: DataFrame, path: str, generated_at: str, shard_rows: int = DEFAULT_SHARD_ROWS,
                       max_bytes: int = DEFAULT_DOCUMENT_BYTES) -> DataFrame:
     """Write one JSON document per line under ``path``; return one row per document, numbered from 0."""
-    report_documents(analysed, generated_at, shard_rows, max_bytes).write.mode("overwrite").text(path)
+    documents = report_documents(analysed, generated_at, shard_rows, max_bytes)
+    documents.write.mode("overwrite").text(path, compression="gzip")
     spark = analysed.sparkSession
     written = spark.read.text(path).select(F.get_json_object("value", "$.crash_analysis_report").alias("r"))
     return written.select(
