@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Bits of the sequence number inside one range: a million values.
-RANGE_BITS = 20
+# Bits of the sequence number inside one range: few enough values to sort whole crashes in memory.
+RANGE_BITS = 17
 
 
 def assign_ids(df: DataFrame, seq_col: str = "record_seq", start_after: int = 0, name: str = "id",
@@ -28,7 +28,7 @@ def assign_ids(df: DataFrame, seq_col: str = "record_seq", start_after: int = 0,
     unnumbered = F.pmod(F.xxhash64(key), F.lit(1 << 12)) - F.lit((1 << 62) + (1 << 12))
     ranged = df.withColumn("_range", F.coalesce(F.shiftright(seq, RANGE_BITS), unnumbered))
     counts = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per million sequence numbers.
+    # One row per range of sequence numbers.
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
     place = F.row_number().over(Window.partitionBy("_range").orderBy(seq, key))

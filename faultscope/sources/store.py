@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from faultscope import catalogs
 from faultscope.functions import text as TX
-from faultscope.operators.ids import RANGE_BITS, assign_ids
+from faultscope.operators.ids import assign_ids
 from faultscope.operators.ordering import positions
 from faultscope.session import materialize
 from faultscope.sources import batches
@@ -71,11 +71,13 @@ def last_stored_id(spark: SparkSession, path: str) -> int:
 
 
 _FOLDERS = ("stage", "event_date")
+# Bits of an id inside one file of a date: a million ids.
+_FILE_BITS = 20
 
 
 def _arranged(rows: DataFrame) -> DataFrame:
     """Store rows so that a date gets one file for each million ids, not one for each task."""
-    return rows.select(*_STORED).repartition("event_date", F.shiftright("id", RANGE_BITS)).sortWithinPartitions(*_FOLDERS, "id")
+    return rows.select(*_STORED).repartition("event_date", F.shiftright("id", _FILE_BITS)).sortWithinPartitions(*_FOLDERS, "id")
 
 
 def _add(rows: DataFrame, path: str, key: str, last_id: int, by_number: bool = True, alone: bool = False) -> int:
