@@ -29,6 +29,9 @@ CSV_OPTIONS = {
     "mode": "PERMISSIVE",
 }
 
+# A file with values over several lines is read by one task, so files are kept short.
+CSV_WRITE_OPTIONS = {**CSV_OPTIONS, "maxRecordsPerFile": "20000"}
+
 # Reading keeps empty text apart from missing values: the writer quotes an
 # empty string ("") and leaves a null unquoted and empty, and the reader
 # maps only the unquoted empty field to null (through a marker that no

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from faultscope import catalogs
 from faultscope.functions import text as TX
-from faultscope.sources.crash_csv import CSV_OPTIONS
+from faultscope.sources.crash_csv import CSV_OPTIONS, CSV_WRITE_OPTIONS
 
 REPORT_COLUMNS = ("record_seq",) + catalogs.CRASH_COLUMNS
 
@@ -29,6 +29,8 @@ _TEXT_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in REPORT_CO
 DEFAULT_SHARD_ROWS = 10_000
 # Largest size of one JSON report document, unless a single crash is larger.
 DEFAULT_DOCUMENT_BYTES = 64 << 20
+# JSON report documents in one file, which one task reads.
+_FILE_DOCUMENTS = 16
 # Room for the fields around the list of crashes.
 _ENVELOPE_BYTES = 200
 
@@ -36,7 +38,7 @@ _ENVELOPE_BYTES = 200
 def write_report_csv(analysed: DataFrame, path: str) -> None:
     """Overwrite ``path`` with the headed CSV report (record_seq first)."""
     out = analysed.select(*[F.col(c).cast("string").alias(c) for c in REPORT_COLUMNS])
-    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path, compression="gzip")
+    out.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path, compression="gzip")
 
 
 def typed_report(text_rows: DataFrame) -> DataFrame:
@@ -107,7 +109,7 @@ def write_report_json(analysed: DataFrame, path: str, generated_at: str, shard_r
                       max_bytes: int = DEFAULT_DOCUMENT_BYTES) -> DataFrame:
     """Write one JSON document per line under ``path``; return one row per document, numbered from 0."""
     documents = report_documents(analysed, generated_at, shard_rows, max_bytes)
-    documents.write.mode("overwrite").text(path, compression="gzip")
+    documents.write.mode("overwrite").option("maxRecordsPerFile", _FILE_DOCUMENTS).text(path, compression="gzip")
     spark = analysed.sparkSession
     written = spark.read.text(path).select(F.get_json_object("value", "$.crash_analysis_report").alias("r"))
     return written.select(

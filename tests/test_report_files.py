@@ -31,3 +31,12 @@ def test_reports_are_compressed(spark, scratch_dir):
     assert size(csv_path) < text / 5 and size(json_path) < text / 5
     for back in (reports.read_report_csv(spark, csv_path), reports.read_report_json(spark, json_path)):
         assert back.count() == back.join(crashes, ["record_seq", "backtrace"]).count() == 5_000
+
+
+def test_no_report_file_grows_with_the_report(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "csv")
+    reports.write_report_csv(analysed(spark, 90_000), path)
+    back = reports.read_report_csv(spark, path)
+    rows = back.groupBy(F.input_file_name()).count().collect()
+    assert max(r["count"] for r in rows) <= 20_000 and sum(r["count"] for r in rows) == 90_000
+    assert back.where(F.col("backtrace") != F.format_string("#0 main\n#1 \"f%d\"", "record_seq")).isEmpty()
