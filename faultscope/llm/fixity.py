@@ -74,10 +74,20 @@ def _faults(leaves: DataFrame) -> DataFrame:
     """What happened to the records of differing ``leaves`` (file, place, ours, theirs)."""
     side = lambda name: F.when(F.col(name).isNotNull(), F.struct(F.lit(name).alias("side"), F.col(name).alias("digest")))
     records = leaves.select("file", "place", F.explode(F.array_compact(F.array(side("ours"), side("theirs")))).alias("of")).select("file", "place", "of.*")
-    # The first of equal records here is the first of them there, and so on.
-    number = F.row_number().over(Window.partitionBy("file", "digest", "side").orderBy("place"))
-    place = lambda name: F.max(F.when(F.col("side") == name, F.col("place"))).alias(name)
-    records = records.withColumn("number", number).groupBy("file", "digest", "number").agg(place("ours"), place("theirs"))
+    # Of equal records, those belong together that lie as far apart as the last record before them that is there
+    # just once; of the others the first here is the first there, and so on.
+    equal = Window.partitionBy("file", "digest")
+    of = lambda name: F.when(F.col("side") == name, F.col("place"))
+    once = (F.count(of("ours")).over(equal) == 1) & (F.count(of("theirs")).over(equal) == 1)
+    records = records.withColumn("shift", F.when(once, F.max(of("theirs")).over(equal) - F.max(of("ours")).over(equal)))
+    shift = F.last("shift", ignorenulls=True).over(Window.partitionBy("file", "side").orderBy("place"))
+    records = records.withColumn("due", F.when(F.col("side") == "ours", F.col("place") + F.coalesce(shift, F.lit(0))).otherwise(F.col("place")))
+    here = Window.partitionBy("file", "digest", "due")
+    first = F.row_number().over(Window.partitionBy("file", "digest", "due", "side").orderBy("place")) == 1
+    records = records.withColumn("met", first & (F.size(F.collect_set("side").over(here)) == 2))
+    number = F.row_number().over(Window.partitionBy("file", "digest", "side", "met").orderBy("due", "place"))
+    place = lambda name: F.max(of(name)).alias(name)
+    records = records.withColumn("number", number).groupBy("file", "digest", "met", "number").agg(place("ours"), place("theirs"))
     # A file's other records keep their order when one is cut out or put in.
     before = Window.partitionBy("file").orderBy("ours").rowsBetween(Window.unboundedPreceding, -1)
     both = records.where("ours is not null and theirs is not null").withColumn("reach", F.max("theirs").over(before))
