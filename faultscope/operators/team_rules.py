retriage_history: judge stored crashes where they are read

Symptom: Rewriting the history of 1,000,000 crashes (0.05 GB) wrote 774 MB to shuffles.
Evidence: New diagnoses were worked out apart from the crashes and joined back by id, which moved every whole crash (186 MB) before the rewrite moved it again. The joins that made the diagnoses took 66 MB more.
Fix: Triage with a team's rules passes the other columns along, so each crash gets its new diagnosis in the task that reads it. The fault types that have a rule go to all tasks only up to 8 MB; more of them are joined by a shuffle.
Effect: at 1 GB of input CPU 1353 -> 1039 s, shuffle 7.94 -> 5.31 GB, spill 0.00 -> 0.00 GB, read 1.97 -> 1.99 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 336 -> 285 MB; at 6 GB of input CPU 5231 -> 4220 s, shuffle 47.13 -> 31.24 GB, spill 0.79 -> 0.00 GB, read 11.82 -> 11.98 GB, longest task 30 -> 27 s, peak JVM execution memory of a task 1174 -> 570 MB; with hot keys, at 1 GB of input CPU 1396 -> 850 s, shuffle 7.89 -> 5.29 GB, spill 0.00 -> 0.00 GB, read 1.95 -> 1.96 GB, longest task 20 -> 13 s, peak JVM execution memory of a task 336 -> 285 MB.

@@ -7,6 +7,8 @@ however many crashes share it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ from faultscope.session import materialize
 _TEXTS = ("cause", "category")
 # Characters of a pattern that the index files it under.
 FRAGMENT = 5
+# Decided fault types are sent to all tasks only up to this size; a larger table is joined by a shuffle.
+BROADCAST_BYTES = 8 << 20
 
 
 def problem() -> Column:
@@ -77,20 +81,24 @@ def first_rules(types: DataFrame, rules: DataFrame) -> DataFrame:
     return rule_matches(types, rules).groupBy("fault_type").agg(F.min("rule_id").alias("rule_id"))
 
 
-def triage_with_rules(crashes: DataFrame, rules: DataFrame) -> DataFrame:
+def triage_with_rules(crashes: DataFrame, rules: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per crash with the first of ``rules`` that matches its fault type.
 
     A high load raises the confidence and is named in the cause, as with the
     built-in signatures.  Without a matching rule, ``rule_id`` is null and
-    the severity LOW.
+    the severity LOW.  ``keep`` names more columns of ``crashes`` to return.
     """
     text = lambda c: F.coalesce(c, F.lit("")).alias(c)
     advice = rules.select(
         "rule_id", *map(text, _TEXTS), F.col("severity").cast("int").alias("rule_severity"), F.col("confidence").alias("rule_confidence"),
         F.coalesce(F.get("actions", F.lit(0)), F.lit("")).alias("action"),
     )
-    decided = first_rules(crashes.select("fault_type").distinct(), rules).join(advice, "rule_id")
-    matched = crashes.select("record_seq", "fault_type", "cpu_usage", "mem_usage").join(decided, "fault_type", "left")
+    decided = materialize(first_rules(crashes.select("fault_type").distinct(), rules).join(advice, "rule_id"))
+    size = decided.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    if size <= BROADCAST_BYTES:
+        decided = F.broadcast(decided)
+    used = dict.fromkeys(("record_seq", "fault_type", "cpu_usage", "mem_usage", *keep))
+    matched = crashes.select(*used).join(decided, "fault_type", "left")
     added, suffix = F.lit(0.0), F.lit("")
     for category, load, limit, more, note in (catalogs.MEMORY_BOOST, catalogs.SYSTEM_BOOST):
         applies = (F.col("category") == category) & (F.col(load) > limit)
@@ -103,6 +111,7 @@ def triage_with_rules(crashes: DataFrame, rules: DataFrame) -> DataFrame:
         risk.severity_label("rule_severity").alias("severity"),
         F.when(found, F.least(F.lit(1.0), F.col("rule_confidence") + added)).otherwise(0.30).alias("confidence"),
         F.when(found, F.col("action")).otherwise("").alias("solution"),
+        *(c for c in keep if c != "record_seq"),
     )
 
 

@@ -150,18 +150,19 @@ def retriage_history(spark: SparkSession, rules: DataFrame, store_path: str, rep
     ``replaced_path`` (see :func:`faultscope.sources.store.replace_diagnoses`).
     """
     history = store.read_store(spark, store_path).where(F.col("stage") == store.ANALYSED)
-    crashes = history.withColumnRenamed("proposed_solution", "solution").drop("signature")
-    ruled = team_rules.triage_with_rules(crashes.drop("record_seq").withColumnRenamed("id", "record_seq"), rules)
-    ruled = ruled.where("rule_id is not null").select(
-        F.col("record_seq").alias("id"), "rule_id", F.struct("severity", "confidence", "probable_cause", F.col("solution").alias("proposed_solution")).alias("by_rule"))
-    built_in = triage.analyze(crashes).withColumnRenamed("solution", "proposed_solution").join(ruled, "id", "left")
-    diagnosed = built_in.select("id", "rule_id", *(
-        F.when(F.col("rule_id").isNotNull(), F.col("by_rule")[c]).otherwise(F.col(c)).alias(c) for c in store.DIAGNOSIS))
-    diagnosed = materialize(diagnosed)
-    before = history.select("id", "record_seq", F.col("severity").alias("old_severity"), F.col("confidence").alias("old_confidence"))
-    judged = materialize(before.join(diagnosed.where("rule_id is not null"), "id"))
-    store.replace_diagnoses(spark, store_path, diagnosed, replaced_path)
-    return judged.select("id", "record_seq", "rule_id", "old_severity", "severity", "old_confidence", "confidence")
+    # Both kinds of triage add columns of these names, so what is stored steps aside.
+    stored = {c: f"stored_{c}" for c in ("signature", "solution_hint", "ml_prediction", *store.DIAGNOSIS)}
+    crashes = history.withColumnsRenamed(stored)
+    added = {c: "solution" if c == "proposed_solution" else c for c in store.DIAGNOSIS}
+    ruled = team_rules.triage_with_rules(crashes, rules, keep=crashes.columns)
+    judged = triage.analyze(ruled.withColumnsRenamed({c: f"rule_{c}" for c in added.values()}))
+    new = (F.when(F.col("rule_id").isNotNull(), F.col(f"rule_{c}")).otherwise(F.col(c)).alias(name) for name, c in added.items())
+    judged = judged.select("rule_id", *(F.col(stored.get(c, c)).alias(c) for c in history.columns), F.struct(*new).alias("new"))
+    shown = materialize(judged.where("rule_id is not null").select(
+        "id", "record_seq", "rule_id", F.col("severity").alias("old_severity"), "new.severity",
+        F.col("confidence").alias("old_confidence"), "new.confidence"))
+    store.replace_diagnoses(spark, store_path, judged, replaced_path)
+    return shown
 
 
 # Upload columns a crash CSV may lack; they are empty when the files do not carry them.

@@ -112,28 +112,26 @@ def append_batch(crashes: DataFrame, path: str, key: str, source: str = "log", s
     return _add(fresh, path, key, last_stored_id(spark, path), by_number="record_seq" in crashes.columns)
 
 
-def replace_diagnoses(spark: SparkSession, path: str, diagnosed: DataFrame, replaced_path: str) -> None:
+def replace_diagnoses(spark: SparkSession, path: str, judged: DataFrame, replaced_path: str) -> None:
     """Give stored analysed crashes new diagnoses and keep the old ones.
 
-    ``diagnosed`` has the ``id`` of every analysed crash and its ``DIAGNOSIS``.
+    ``judged`` has every analysed crash as it is stored, and beside it the
+    struct ``new`` with its ``DIAGNOSIS`` from now on.
     Diagnoses that change are first kept in the table at ``replaced_path``.
     Then the rewritten history takes the place of the old one as a whole, so
     a run that stops before leaves the store as it was.  Nothing is
     written if all diagnoses stay the same.
     """
-    stored = read_store(spark, path)
-    new = diagnosed.select("id", F.struct(*DIAGNOSIS).alias("new"))
-    judged = materialize(stored.join(new, "id", "left"))
-    changed = F.col("new").isNotNull() & ~F.struct(*DIAGNOSIS).eqNullSafe(F.col("new"))
-    old = judged.where(changed).select("id", *_KEY, *DIAGNOSIS)
+    changed = ~F.struct(*DIAGNOSIS).eqNullSafe(F.col("new"))
+    old = materialize(judged.where(changed).select("id", *_KEY, *DIAGNOSIS))
     if old.isEmpty():
         return
     newest = batches.listed(spark, path)[-1]
     # A run that starts over replaces what it kept before.
     batches.add(spark, replaced_path, newest.folder, batches.write(old, replaced_path))
-    kept = [c for c in _STORED if c not in DIAGNOSIS]
-    rewritten = judged.select(*kept, *(F.when(changed, F.col("new")[c]).otherwise(F.col(c)).alias(c) for c in DIAGNOSIS))
-    batches.add(spark, path, newest.key, batches.write(_arranged(rewritten), path, _FOLDERS), newest.facts, alone=True)
+    rewritten = judged.select(*(F.col(f"new.{c}") if c in DIAGNOSIS else F.col(c) for c in _STORED))
+    others = read_store(spark, path).where(F.col("stage") != ANALYSED)
+    batches.add(spark, path, newest.key, batches.write(_arranged(rewritten.union(others)), path, _FOLDERS), newest.facts, alone=True)
 
 
 def replaced_diagnoses(spark: SparkSession, replaced_path: str) -> DataFrame | None:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from faultscope.operators import triage
 from faultscope.plans import core_dumps, crash_log, pipeline
@@ -104,6 +105,26 @@ def test_new_rules_change_the_history_once_and_keep_what_they_replace(spark, sma
     assert stored() == before
 
 
+def test_rejudged_history_keeps_crashes_that_wait_for_triage_and_missing_values(spark, scratch_dir):
+    path, replaced = os.path.join(scratch_dir, "store"), os.path.join(scratch_dir, "replaced")
+    kinds = ("record_seq long, timestamp string, fault_type string, file string, line int, cpu_usage double, mem_usage double, probable_cause string, "
+             "severity string, solution_hint string, confidence double, backtrace string, solution string, ml_prediction string, signature string")
+    row = lambda seq, kind, severity: (seq, None, kind, None, None, None, None, None, severity, "own hint", None, None, None, "own note", "own name")
+    rows = [row(1, "Timeout", None), row(1, "Timeout", None), row(2, None, "HIGH"), row(None, "other", "LOW")]
+    store.append_batch(spark.createDataFrame(rows, kinds), path, "analysed")
+    store.append_batch(spark.createDataFrame(rows[:1], kinds), path, "waiting", stage=store.UPLOADED)
+    unchanged = [c for c in store.read_store(spark, path).columns if c not in store.DIAGNOSIS]
+    stored = lambda *columns: sorted(map(str, store.read_store(spark, path).select(*columns).collect()))
+    before, waiting = stored(*unchanged), store.read_store(spark, path).where(F.col("stage") == store.UPLOADED).collect()
+    rules = spark.createDataFrame([(7, "time", "slow", 3, 0.5, "Logic", ["wait"])],
+                                  "rule_id long, pattern string, cause string, severity int, confidence double, category string, actions array<string>")
+    shown = pipeline.retriage_history(spark, rules, path, replaced).collect()
+    assert [(r.record_seq, r.rule_id, r.old_severity, r.severity, r.old_confidence, r.confidence) for r in shown] == [(1, 7, None, "HIGH", None, 0.5)] * 2
+    assert stored(*unchanged) == before
+    assert store.read_store(spark, path).where(F.col("stage") == store.UPLOADED).collect() == waiting
+    assert store.replaced_diagnoses(spark, replaced).count() == 4
+
+
 def test_nightly_run_numbers_all_sources_in_order_and_reruns_add_nothing(spark, small_tables, scratch_dir):
     paths = [os.path.join(scratch_dir, name) for name in ("store", "csv", "json", "failures")]
     history = pipeline.triage_all_sources(spark, small_tables, *paths, "1780272000")

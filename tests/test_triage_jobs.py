@@ -94,6 +94,24 @@ def test_many_rules_need_no_larger_plan_than_few(spark):
     assert plan(rules) < 1.2 * plan(rules.where("rule_id < 60"))
 
 
+def test_crashes_stay_in_place_unless_many_types_have_a_rule(spark, monkeypatch):
+    kinds = "rule_id long, pattern string, cause string, severity int, confidence double, category string, actions array<string>"
+    rules = spark.createDataFrame([(1, "dead", "waits", 3, 0.5, "System", ["x"]), (2, "else", "late", 1, 0.5, "Logic", None)], kinds)
+    rows = crashes(spark).union(spark.createDataFrame([(2, "Deadlock", "again", 1.0, 1.0), (6, None, None, None, None)], CRASH))
+    found = {}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for limit in (team_rules.BROADCAST_BYTES, 0):
+            monkeypatch.setattr(team_rules, "BROADCAST_BYTES", limit)
+            triaged = team_rules.triage_with_rules(rows, rules, keep=["backtrace"])
+            moved = "Exchange hashpartitioning(fault_type" in triaged._jdf.queryExecution().executedPlan().toString()
+            found[moved] = sorted(map(str, triaged.collect()))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert set(found) == {False, True} and found[False] == found[True]
+    assert len(found[False]) == 7 and sum("rule_id=1," in row for row in found[False]) == 2
+
+
 def test_cores_are_grouped_by_their_crash_site(spark):
     frame = lambda n, name: f"#{n}  0x00000000004011d6 in {name} (x=1) at main.c:{n}\n"
     first = frame(0, "??") + frame(1, "read") + frame(2, "parse") + frame(3, "main") + frame(4, "start")
