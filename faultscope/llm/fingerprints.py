Document fingerprints: deal texts to tasks by their size

Symptom: Fingerprinting 0.51 GB of documents spilled 743 MB to disk.
Evidence: One stage spilled it all. It counts the words of every text in a hash table, and its number of tasks was a setting, not a result of the amount of text; the largest table took 723 MB.
Fix: The shuffle that brings the texts together now makes one part for every 4 million characters. No shuffle was added.
Effect: at 0.6 GB of input CPU 921 -> 818 s, shuffle 1.27 -> 1.30 GB, spill 1.32 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 32 -> 6 s, peak JVM execution memory of a task 1583 -> 488 MB; at 6 GB of input CPU 7188 -> 6245 s, shuffle 12.68 -> 13.27 GB, spill 29.99 -> 0.00 GB, read 18.13 -> 18.13 GB, longest task 39 -> 8 s, peak JVM execution memory of a task 1852 -> 488 MB; with hot keys, at 0.6 GB of input CPU 526 -> 492 s, shuffle 0.53 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 25 -> 6 s, peak JVM execution memory of a task 1186 -> 505 MB.

@@ -16,6 +16,8 @@ from faultscope.llm import frames
 
 # Samples per fingerprint: the likeness of two fingerprints is off by 0.09 at most in two cases of three.
 SAMPLES = 32
+# Characters of text that one task counts the words of; it holds a count for every different word of every text.
+TASK_CHARS = 4 << 20
 _GAPS = r"[\x20\x09-\x0D]+"
 _DIGITS = 4
 
@@ -117,7 +119,8 @@ def compare_edited(docs: DataFrame) -> DataFrame:
         F.col("next.id").alias("id"), F.col("next.text_key").alias("text_key"),
         F.struct(*keys).alias("before"), F.floor(F.col("n_chars") / 3).alias("wanted"),
     )
-    texts = keyed.groupBy(*keys).agg(F.first("text").alias("text"))
+    parts = (ordered.agg(F.sum("n_chars")).first()[0] or 0) // TASK_CHARS + 1
+    texts = keyed.select(*keys, "text").repartition(parts, *keys).groupBy(*keys).agg(F.first("text").alias("text"))
     heads = texts.join(given, keys).select("before.*", "wanted", F.expr("left(text, wanted)").alias("head"))
     edited = F.concat(F.expr("left(text, length(text) - wanted)"), "head")
     versions = texts.join(heads, keys).select(*keys, "text", edited.alias("edited"))

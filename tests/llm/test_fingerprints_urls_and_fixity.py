@@ -47,6 +47,24 @@ def test_edited_texts_follow_the_order_of_ids(spark):
     assert fingerprints.compare_edited(docs.limit(0)).count() == 0
 
 
+def test_more_text_is_dealt_to_more_tasks(spark, monkeypatch):
+    rows = [(i, f"word{i} and some more words {i % 7}") for i in range(60)] + [(3, "word3 and some more words 3"), (None, None), (None, "no id"), (61, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    counted, work = [], fingerprints.fingerprints
+
+    def noted(texts, *args):
+        counted.append(texts.rdd.getNumPartitions())
+        return work(texts, *args)
+
+    monkeypatch.setattr(fingerprints, "fingerprints", noted)
+    found = []
+    for chars in (fingerprints.TASK_CHARS, 100):
+        monkeypatch.setattr(fingerprints, "TASK_CHARS", chars)
+        found.append(sorted(map(str, fingerprints.compare_edited(docs).collect())))
+    assert found[0] == found[1] and len(found[0]) == len(rows)
+    assert counted[0] == 1 and counted[1] == sum(len(text or "") for text in dict(rows).values()) // 100 + 1
+
+
 def test_urls_are_judged_by_rule_and_by_links(spark):
     link = lambda *hosts: "".join(f'<a class="x" href="https://{h}/p">x</a>' for h in hosts)
     pages = [
